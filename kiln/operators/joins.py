@@ -60,3 +60,16 @@ def distinct_set(df: DataFrame, keys: Sequence[str], value: str, name: str,
     return (pairs.groupBy(*keys)
             .agg(F.sort_array(F.collect_list(value)).alias(name))
             .withColumn(size_name, F.size(name)))
+
+
+def cross_product(small: DataFrame, large: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+    """All pairs of rows of ``small`` and ``large`` (a cartesian product).
+
+    Only for results that are a full grid by definition. The row count of
+    ``small`` is measured first; under the limit it is broadcast so each
+    partition of ``large`` pairs locally, otherwise Spark's cartesian product
+    is used.
+    """
+    if small.count() <= broadcast_limit:
+        return F.broadcast(small).crossJoin(large)
+    return small.crossJoin(large)
