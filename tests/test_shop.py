@@ -100,3 +100,15 @@ def test_shop_jobs_run_on_odd_rows(spark, odd):
     for name in ORACLES + ["association_rules"]:
         fn = getattr(shop, name)
         assert_same(fn(spark, odd), odd, getattr(shop, name.upper() + "_SQL"))
+
+
+def test_export_user_homes_replaces_folder(spark, sf, tmp_path):
+    from kiln.plans.exports import export_user_homes
+    out = tmp_path / "homes"
+    out.mkdir()
+    (out / "stale.csv").write_text("old\trow\n")
+    got = export_user_homes(spark, sf, str(out))
+    assert not (out / "stale.csv").exists()
+    rows = spark.read.parquet(sf + "/user_homes.parquet").collect()
+    want = sorted((r.user_id, r.location_id if r.location_id != "" else None) for r in rows)
+    assert sorted(tuple(r) for r in got.collect()) == want
