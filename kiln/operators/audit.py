@@ -1,17 +1,24 @@
-"""Batch forms of the two log-audit state machines.
-
-Both machines walk one key's events in time order. An event gap longer than
-the machine's horizon always flushes whatever is pending, so a key's events
-split at such gaps into independent runs. Runs are numbered with window
-functions, and each run is folded by a small pandas function in its own
-group (``applyInPandas``), so the work spreads over keys *and* over time.
-
-Metastore reads (per table, horizon 1000 ms): a read with nothing pending
-becomes pending; a later read more than 1000 ms after the pending one emits it
-and takes its place, a closer one is dropped; a skipped partition add emits
-the pending read only if it is more than 1000 ms older, and clears it.
-
-Catalog spans (per thread, horizon 600 s): see ``fold_catalog_run``.
+"""The two log-audit state machines, in batch form and as reusable steppers.
+
+Metastore reads (per table): a read with nothing pending becomes pending; a
+later read more than 1000 ms after the pending one emits it and takes its
+place, a closer one is dropped; a skipped partition add emits the pending read
+only if it is more than 1000 ms older, and clears it. At the end (or after
+an idle gap) the pending read is emitted.
+
+Catalog spans (per thread): an event more than 600 s after the thread's
+previous event first emits any open span unfinished. A load start emits any
+open span unfinished and opens a span; a load end closes the open span (and
+is ignored with none open); any other event with none open opens a span
+without a load start. A fetch start sets the span's fetch start; a fetch end
+sets its end and duration (0 without a start). Only spans with a load start
+are reported.
+
+Batch form: an event gap longer than the machine's horizon always flushes
+whatever is pending, so a key's events split at such gaps into independent
+runs. Runs are numbered with window functions, and each run is folded by the
+stepper in its own group (``applyInPandas``), so work spreads over keys and
+over time. The streaming job drives the same steppers from keyed state.
 """
 
 from __future__ import annotations
@@ -25,132 +32,197 @@ from pyspark.sql import functions as F
 READ_GAP_US = 1_000_000
 IDLE_GAP_US = 600_000_000
 
+ACCESS_COLUMNS = ["cmd_type", "ugi", "db_name", "tbl_name", "load_time", "day"]
 ACCESS_SCHEMA = ("cmd_type int, ugi string, db_name string, tbl_name string, load_time timestamp, "
                  "day date")
+LOAD_COLUMNS = ["thread_id", "cmd_type", "db_name", "tbl_name", "start_load", "end_load", "load_dura",
+                "start_fetch", "end_fetch", "fetch_dura", "day"]
 LOAD_SCHEMA = ("thread_id string, cmd_type int, db_name string, tbl_name string, start_load timestamp, "
                "end_load timestamp, load_dura bigint, start_fetch timestamp, end_fetch timestamp, "
                "fetch_dura bigint, day date")
 
 
+def _ms(t_us: int) -> int:
+    return t_us // 1000
+
+
+class MetastoreReads:
+    """Stepper for one table's read and partition events (times in microseconds)."""
+
+    def __init__(self, pending: dict | None = None):
+        self.pending = pending
+
+    def step(self, e: dict) -> list[dict]:
+        out = []
+        p = self.pending
+        if e["cmd_type"] == 1:
+            if p is None:
+                self.pending = e
+            elif e["t"] - p["t"] > READ_GAP_US:
+                out.append(p)
+                self.pending = e
+        elif e["cmd_type"] == 2:
+            if p is not None and e["t"] - p["t"] > READ_GAP_US:
+                out.append(p)
+            self.pending = None
+        return out
+
+    def flush(self) -> list[dict]:
+        out = [self.pending] if self.pending is not None else []
+        self.pending = None
+        return out
+
+    def busy(self) -> bool:
+        return self.pending is not None
+
+
+class CatalogSpans:
+    """Stepper for one thread's catalog events (times in microseconds)."""
+
+    def __init__(self, span: dict | None = None, last_t: int | None = None):
+        self.span = span
+        self.last_t = last_t
+
+    @staticmethod
+    def _open(e: dict, start: int | None) -> dict:
+        return {"thread_id": e["thread_id"], "cmd_type": e["cmd_type"], "db_name": e["db_name"],
+                "tbl_name": e["tbl_name"], "start_load": start, "end_load": None, "start_fetch": None,
+                "end_fetch": None, "fetch_dura": 0}
+
+    def step(self, e: dict) -> list[dict]:
+        out = []
+        if self.last_t is not None and e["t"] - self.last_t > IDLE_GAP_US:
+            out += self.flush()
+        self.last_t = e["t"]
+        kind = e["kind"]
+        if kind == "start_load":
+            out += self.flush()
+            self.span = self._open(e, e["t"])
+            return out
+        if self.span is None:
+            if kind == "end_load":
+                return out
+            self.span = self._open(e, None)
+        s = self.span
+        if kind == "end_load":
+            s["end_load"] = e["t"]
+            out.append(s)
+            self.span = None
+        elif kind == "start_fetch":
+            s["start_fetch"] = e["t"]
+        elif kind == "end_fetch":
+            s["end_fetch"] = e["t"]
+            s["fetch_dura"] = _ms(e["t"]) - _ms(s["start_fetch"]) if s["start_fetch"] is not None else 0
+        return out
+
+    def flush(self) -> list[dict]:
+        out = [self.span] if self.span is not None else []
+        self.span = None
+        return out
+
+    def busy(self) -> bool:
+        return self.span is not None
+
+
+def _ts(t_us):
+    return pd.NaT if t_us is None else pd.Timestamp(int(t_us), unit="us")
+
+
+def access_rows(emitted: list[dict]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "cmd_type": pd.Series([e["cmd_type"] for e in emitted], dtype="int32"),
+        "ugi": pd.Series([e["ugi"] for e in emitted], dtype="object"),
+        "db_name": pd.Series([e["db_name"] for e in emitted], dtype="object"),
+        "tbl_name": pd.Series([e["tbl_name"] for e in emitted], dtype="object"),
+        "load_time": pd.Series([_ts(e["t"]) for e in emitted], dtype="datetime64[ns]"),
+        "day": pd.Series([_ts(e["t"]).date() for e in emitted], dtype="object"),
+    })
+
+
+def load_rows(spans: list[dict]) -> pd.DataFrame:
+    spans = [s for s in spans if s["start_load"] is not None]
+    return pd.DataFrame({
+        "thread_id": pd.Series([s["thread_id"] for s in spans], dtype="object"),
+        "cmd_type": pd.Series([s["cmd_type"] for s in spans], dtype="int32"),
+        "db_name": pd.Series([s["db_name"] for s in spans], dtype="object"),
+        "tbl_name": pd.Series([s["tbl_name"] for s in spans], dtype="object"),
+        "start_load": pd.Series([_ts(s["start_load"]) for s in spans], dtype="datetime64[ns]"),
+        "end_load": pd.Series([_ts(s["end_load"]) for s in spans], dtype="datetime64[ns]"),
+        "load_dura": pd.Series([_ms(s["end_load"]) - _ms(s["start_load"]) if s["end_load"] is not None else 0
+                                for s in spans], dtype="int64"),
+        "start_fetch": pd.Series([_ts(s["start_fetch"]) for s in spans], dtype="datetime64[ns]"),
+        "end_fetch": pd.Series([_ts(s["end_fetch"]) for s in spans], dtype="datetime64[ns]"),
+        "fetch_dura": pd.Series([s["fetch_dura"] for s in spans], dtype="int64"),
+        "day": pd.Series([_ts(s["start_load"]).date() for s in spans], dtype="object"),
+    })
+
+
+EVENT_FIELDS = ["t", "kafka_partition", "kafka_offset", "cmd_type", "ugi", "db_name", "tbl_name", "kind",
+                "thread_id"]
+
+
+def events_of(pdf: pd.DataFrame) -> list[dict]:
+    """Event dicts from a pandas batch, in (time, partition, offset) order."""
+    cols = {c: pdf[c].tolist() if c in pdf else [None] * len(pdf) for c in EVENT_FIELDS}
+    evs = [{c: cols[c][i] for c in EVENT_FIELDS} for i in range(len(pdf))]
+    for e in evs:
+        e["t"] = int(e["t"])
+        e["cmd_type"] = int(e["cmd_type"])
+    evs.sort(key=lambda e: (e["t"], e["kafka_partition"], e["kafka_offset"]))
+    return evs
+
+
 def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], time_us: Column,
               gap_us: int) -> DataFrame:
-    """Add ``_run``: the time of the first event of the run the event belongs to.
+    """Add ``run_start``: the time of the first event of the run the event belongs to.
 
     A new run starts at a key's first event and after every gap > ``gap_us``.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     prev = F.lag(time_us).over(w)
-    starts = events.withColumn("t_us", time_us).withColumn(
-        "_start", F.when(prev.isNull() | (F.col("t_us") - prev > gap_us), F.col("t_us")))
+    starts = events.withColumn("t", time_us).withColumn(
+        "_start", F.when(prev.isNull() | (F.col("t") - prev > gap_us), F.col("t")))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("_run", F.max("_start").over(running)).drop("_start")
+    return starts.withColumn("run_start", F.max("_start").over(running)).drop("_start")
 
 
 def fold_metastore_run(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Emit the surviving reads of one table's run of read and partition events."""
-    pdf = pdf.sort_values(["t_us", "kafka_partition", "kafka_offset"], kind="mergesort")
-    kept = []
-    pending = None
-    for row in pdf.itertuples(index=False):
-        if row.cmd_type == 1:
-            if pending is None:
-                pending = row
-            elif row.t_us - pending.t_us > READ_GAP_US:
-                kept.append(pending)
-                pending = row
-        elif row.cmd_type == 2:
-            if pending is not None and row.t_us - pending.t_us > READ_GAP_US:
-                kept.append(pending)
-            pending = None
-    if pending is not None:
-        kept.append(pending)
-    out = pd.DataFrame(kept, columns=pdf.columns) if kept else pdf.iloc[0:0]
-    return pd.DataFrame({
-        "cmd_type": out["cmd_type"].astype("int32"), "ugi": out["ugi"], "db_name": out["db_name"],
-        "tbl_name": out["tbl_name"], "load_time": out["event_time"], "day": out["day"]})
+    machine = MetastoreReads()
+    out = []
+    for e in events_of(pdf):
+        out += machine.step(e)
+    return access_rows(out + machine.flush())
+
+
+def fold_catalog_run(pdf: pd.DataFrame) -> pd.DataFrame:
+    machine = CatalogSpans()
+    out = []
+    for e in events_of(pdf):
+        out += machine.step(e)
+    return load_rows(out + machine.flush())
 
 
 def metastore_access_audit(events: DataFrame) -> DataFrame:
     """Audited metastore accesses from parsed metastore events.
 
     List-database events pass through; reads and partition events are folded
-    per (db_name, tbl_name) as described in the module docstring.
+    per (db_name, tbl_name).
     """
     listing = events.filter(F.col("cmd_type") == 0).select(
         "cmd_type", "ugi", "db_name", "tbl_name", F.col("event_time").alias("load_time"), "day")
     table_events = events.filter(F.col("cmd_type").isin(1, 2))
     order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
     runs = with_runs(table_events, ["db_name", "tbl_name"], order, F.unix_micros("event_time"), READ_GAP_US)
-    folded = (runs.select("db_name", "tbl_name", "_run", "t_us", "kafka_partition", "kafka_offset", "cmd_type",
-                          "ugi", "event_time", "day")
-              .groupBy("db_name", "tbl_name", "_run").applyInPandas(fold_metastore_run, ACCESS_SCHEMA))
+    folded = (runs.select("db_name", "tbl_name", "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type",
+                          "ugi")
+              .groupBy("db_name", "tbl_name", "run_start").applyInPandas(fold_metastore_run, ACCESS_SCHEMA))
     return listing.unionByName(folded)
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-def fold_catalog_run(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pair load and fetch starts with their ends within one thread's run.
-
-    A load start emits any open span unfinished and opens a span; a load end
-    closes the open span (and is ignored when none is open); any other event
-    with no open span opens one without a load start. A fetch start sets the
-    span's fetch start; a fetch end sets its end and duration (0 with no
-    start). The run's open span is emitted unfinished at its end.
-    """
-    pdf = pdf.sort_values(["t_us", "kafka_partition", "kafka_offset"], kind="mergesort")
-    spans = []
-    span = None
-
-    def close(s):
-        if s is not None:
-            spans.append(s)
-
-    for row in pdf.itertuples(index=False):
-        if row.kind == "start_load":
-            close(span)
-            span = {"thread_id": row.thread_id, "cmd_type": row.cmd_type, "db_name": row.db_name,
-                    "tbl_name": row.tbl_name, "start_load": row.event_time, "end_load": None,
-                    "start_fetch": None, "end_fetch": None, "fetch_dura": 0}
-            continue
-        if span is None:
-            if row.kind == "end_load":
-                continue
-            span = {"thread_id": row.thread_id, "cmd_type": row.cmd_type, "db_name": row.db_name,
-                    "tbl_name": row.tbl_name, "start_load": None, "end_load": None,
-                    "start_fetch": None, "end_fetch": None, "fetch_dura": 0}
-        if row.kind == "end_load":
-            span["end_load"] = row.event_time
-            close(span)
-            span = None
-        elif row.kind == "start_fetch":
-            span["start_fetch"] = row.event_time
-        elif row.kind == "end_fetch":
-            span["end_fetch"] = row.event_time
-            start = span["start_fetch"]
-            span["fetch_dura"] = _ms(row.event_time) - _ms(start) if start is not None else 0
-    close(span)
-    rows = [s for s in spans if s["start_load"] is not None]
-    for s in rows:
-        s["load_dura"] = _ms(s["end_load"]) - _ms(s["start_load"]) if s["end_load"] is not None else 0
-        s["day"] = pd.Timestamp(s["start_load"]).date()
-    cols = ["thread_id", "cmd_type", "db_name", "tbl_name", "start_load", "end_load", "load_dura",
-            "start_fetch", "end_fetch", "fetch_dura", "day"]
-    out = pd.DataFrame(rows, columns=cols)
-    out["cmd_type"] = out["cmd_type"].astype("int32")
-    out["load_dura"] = out["load_dura"].astype("int64")
-    out["fetch_dura"] = out["fetch_dura"].astype("int64")
-    for c in ["start_load", "end_load", "start_fetch", "end_fetch"]:
-        out[c] = pd.to_datetime(out[c])
-    return out
-
-
 def catalog_load_audit(events: DataFrame) -> DataFrame:
     """Catalog load spans per thread from parsed catalog events."""
     order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
     runs = with_runs(events, ["thread_id"], order, F.unix_micros("event_time"), IDLE_GAP_US)
-    return (runs.select("thread_id", "_run", "t_us", "kafka_partition", "kafka_offset", "cmd_type", "kind",
-                        "db_name", "tbl_name", "event_time")
-            .groupBy("thread_id", "_run").applyInPandas(fold_catalog_run, LOAD_SCHEMA))
+    return (runs.select("thread_id", "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "kind",
+                        "db_name", "tbl_name")
+            .groupBy("thread_id", "run_start").applyInPandas(fold_catalog_run, LOAD_SCHEMA))

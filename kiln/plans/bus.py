@@ -203,3 +203,21 @@ def topic_partition_assignment(spark: SparkSession, data_dir: str, n: int = 8) -
     recs = bus_records(spark, data_dir, topic="chat_msgs")
     key = F.when(F.col("msg_key").isNotNull(), decoded("msg_key"))
     return recs.select("kafka_partition", "kafka_offset", key_partition(key, n).alias("target_partition"))
+
+
+def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat words (split at single spaces) per one-second tumbling window of bus time."""
+    from kiln.streaming.counts import messages, tumbling_word_count as tumbling
+    return tumbling(messages(bus_records(spark, data_dir, topic="chat_msgs")))
+
+
+def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat words (split at white space) per five-second window sliding by one second."""
+    from kiln.streaming.counts import messages, sliding_word_count as sliding
+    return sliding(messages(bus_records(spark, data_dir, topic="chat_msgs")))
+
+
+def running_match_count(spark: SparkSession, data_dir: str, target: str = "Hello World") -> DataFrame:
+    """Chat messages equal to ``target``, and all chat messages read."""
+    from kiln.streaming.counts import messages, running_match_count as matches
+    return matches(messages(bus_records(spark, data_dir, topic="chat_msgs")), target)
