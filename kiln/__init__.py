@@ -13,3 +13,15 @@ The package is a set of functions from DataFrames (or paths) to DataFrames:
 """
 
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers need no installed copy."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
