@@ -16,9 +16,11 @@ are reported.
 
 Batch form: an event gap longer than the machine's horizon always flushes
 whatever is pending, so a key's events split at such gaps into independent
-runs. Runs are numbered with window functions, and each run is folded by the
-stepper in its own group (``applyInPandas``), so work spreads over keys and
-over time. The streaming job drives the same steppers from keyed state.
+runs. Runs are numbered with window functions, hash-partitioned by (key,
+run), sorted within partitions, and folded by the stepper in one pass over
+each partition (``mapInPandas``), so work spreads over keys and over time
+and no group is ever materialized. The streaming job drives the same
+steppers from keyed state.
 """
 
 from __future__ import annotations
@@ -161,14 +163,15 @@ EVENT_FIELDS = ["t", "kafka_partition", "kafka_offset", "cmd_type", "ugi", "db_n
                 "thread_id"]
 
 
-def events_of(pdf: pd.DataFrame) -> list[dict]:
+def events_of(pdf: pd.DataFrame, presorted: bool = False) -> list[dict]:
     """Event dicts from a pandas batch, in (time, partition, offset) order."""
-    cols = {c: pdf[c].tolist() if c in pdf else [None] * len(pdf) for c in EVENT_FIELDS}
-    evs = [{c: cols[c][i] for c in EVENT_FIELDS} for i in range(len(pdf))]
-    for e in evs:
-        e["t"] = int(e["t"])
-        e["cmd_type"] = int(e["cmd_type"])
-    evs.sort(key=lambda e: (e["t"], e["kafka_partition"], e["kafka_offset"]))
+    n = len(pdf)
+    cols = {c: pdf[c].tolist() if c in pdf else [None] * n for c in EVENT_FIELDS}
+    cols["t"] = [int(x) for x in cols["t"]]
+    cols["cmd_type"] = [int(x) for x in cols["cmd_type"]]
+    evs = [dict(zip(EVENT_FIELDS, row)) for row in zip(*[cols[c] for c in EVENT_FIELDS])]
+    if not presorted:
+        evs.sort(key=lambda e: (e["t"], e["kafka_partition"], e["kafka_offset"]))
     return evs
 
 
@@ -186,20 +189,36 @@ def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], t
     return starts.withColumn("run_start", F.max("_start").over(running)).drop("_start")
 
 
-def fold_metastore_run(pdf: pd.DataFrame) -> pd.DataFrame:
-    machine = MetastoreReads()
-    out = []
-    for e in events_of(pdf):
-        out += machine.step(e)
-    return access_rows(out + machine.flush())
+def _fold_sorted(batches, keys: Sequence[str], make_machine, to_rows):
+    """Fold consecutive runs of a partition sorted by (keys, run_start, t, partition, offset).
+
+    A run may continue across Arrow batches, so the machine and the current
+    run key are carried from one batch to the next.
+    """
+    machine = None
+    current = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        run_keys = list(zip(*[pdf[k].tolist() for k in keys], pdf["run_start"].tolist()))
+        events = events_of(pdf, presorted=True)
+        out = []
+        for rk, e in zip(run_keys, events):
+            if rk != current:
+                if machine is not None:
+                    out += machine.flush()
+                machine, current = make_machine(), rk
+            out += machine.step(e)
+        yield to_rows(out)
+    if machine is not None:
+        yield to_rows(machine.flush())
 
 
-def fold_catalog_run(pdf: pd.DataFrame) -> pd.DataFrame:
-    machine = CatalogSpans()
-    out = []
-    for e in events_of(pdf):
-        out += machine.step(e)
-    return load_rows(out + machine.flush())
+def _sorted_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition runs (not whole keys, so a busy key spreads out) and sort them in place."""
+    n = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (runs.repartition(n, *keys, "run_start")
+            .sortWithinPartitions(*keys, "run_start", "t", "kafka_partition", "kafka_offset"))
 
 
 def metastore_access_audit(events: DataFrame) -> DataFrame:
@@ -212,17 +231,20 @@ def metastore_access_audit(events: DataFrame) -> DataFrame:
         "cmd_type", "ugi", "db_name", "tbl_name", F.col("event_time").alias("load_time"), "day")
     table_events = events.filter(F.col("cmd_type").isin(1, 2))
     order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    runs = with_runs(table_events, ["db_name", "tbl_name"], order, F.unix_micros("event_time"), READ_GAP_US)
-    folded = (runs.select("db_name", "tbl_name", "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type",
-                          "ugi")
-              .groupBy("db_name", "tbl_name", "run_start").applyInPandas(fold_metastore_run, ACCESS_SCHEMA))
+    keys = ["db_name", "tbl_name"]
+    runs = with_runs(table_events, keys, order, F.unix_micros("event_time"), READ_GAP_US)
+    runs = runs.select(*keys, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "ugi")
+    folded = _sorted_runs(runs, keys).mapInPandas(
+        lambda it: _fold_sorted(it, keys, MetastoreReads, access_rows), ACCESS_SCHEMA)
     return listing.unionByName(folded)
 
 
 def catalog_load_audit(events: DataFrame) -> DataFrame:
     """Catalog load spans per thread from parsed catalog events."""
     order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    runs = with_runs(events, ["thread_id"], order, F.unix_micros("event_time"), IDLE_GAP_US)
-    return (runs.select("thread_id", "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "kind",
-                        "db_name", "tbl_name")
-            .groupBy("thread_id", "run_start").applyInPandas(fold_catalog_run, LOAD_SCHEMA))
+    keys = ["thread_id"]
+    runs = with_runs(events, keys, order, F.unix_micros("event_time"), IDLE_GAP_US)
+    runs = runs.select(*keys, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "kind",
+                       "db_name", "tbl_name")
+    return _sorted_runs(runs, keys).mapInPandas(
+        lambda it: _fold_sorted(it, keys, CatalogSpans, load_rows), LOAD_SCHEMA)

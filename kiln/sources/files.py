@@ -9,6 +9,7 @@ on it prune files before they are opened.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,8 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], schema: Struc
     Empty fields read as null. Fields are not quoted.
     """
     reader = (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
-              .option("quote", "\u0000").option("mode", "FAILFAST"))
+              .option("quote", "\u0000").option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     return reader.csv(path)
 
 
@@ -106,11 +108,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _listing(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
-    """(uri, name, length) of every file under ``path``, hidden and empty ones included."""
+    """(path, name, length) of every file under ``path``, hidden and empty ones included.
+
+    Listing is metadata only. ``pyarrow.fs`` lists local, S3, GCS and HDFS
+    folders in bulk; where it cannot open the path, the Hadoop file system of
+    the session is walked instead.
+    """
+    try:
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
+        infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+        return [(i.path, i.base_name, int(i.size)) for i in infos if i.type == pafs.FileType.File]
+    except (ImportError, OSError, ValueError):
+        pass
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
+    it = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
     out = []
     while it.hasNext():
         st = it.next()
@@ -145,7 +159,7 @@ def pack_files(spark: SparkSession, src: str, dst: str, max_skipped_bytes: int =
         for uri, name, n in skipped:
             data = b""
             if n:
-                p = jvm.org.apache.hadoop.fs.Path(uri)
+                p = jvm.org.apache.hadoop.fs.Path(uri if "://" in uri else "file://" + uri)
                 stream = p.getFileSystem(conf).open(p)
                 try:
                     data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
@@ -162,7 +176,8 @@ def pack_files(spark: SparkSession, src: str, dst: str, max_skipped_bytes: int =
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace the folder at ``path`` with the rows as delimited text; nulls as empty fields."""
     (df.write.mode("overwrite").option("sep", sep).option("nullValue", "").option("emptyValue", "")
-     .option("quote", "\u0000").csv(path))
+     .option("quote", "\u0000").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def pipe_lines(df: DataFrame, col: str, command: str) -> DataFrame:
