@@ -175,18 +175,48 @@ def events_of(pdf: pd.DataFrame, presorted: bool = False) -> list[dict]:
     return evs
 
 
+CHUNK_US = 3_600_000_000
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Equi-join on ``on`` where null keys match each other; the right key columns are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond).drop(*[f"_r_{c}" for c in on])
+
+
 def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], time_us: Column,
-              gap_us: int) -> DataFrame:
-    """Add ``run_start``: the time of the first event of the run the event belongs to.
+              gap_us: int, chunk_us: int = CHUNK_US) -> DataFrame:
+    """Add ``t`` and ``run_start``: the time of the first event of the event's run.
 
     A new run starts at a key's first event and after every gap > ``gap_us``.
+    The windows are partitioned by (key, time chunk), never by key alone, so
+    a key holding a large share of all events still spreads over many tasks.
+    What crosses a chunk border is carried by small per-chunk summaries: the
+    last event time of the previous non-empty chunk (for the first gap of a
+    chunk) and the latest run start before the chunk.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(time_us).over(w)
-    starts = events.withColumn("t", time_us).withColumn(
-        "_start", F.when(prev.isNull() | (F.col("t") - prev > gap_us), F.col("t")))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("run_start", F.max("_start").over(running)).drop("_start")
+    ev = events.withColumn("t", time_us).withColumn("_chunk", F.floor(F.col("t") / chunk_us))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    ev = ev.withColumn("_prev", F.lag("t").over(in_chunk))
+    chunks = ev.groupBy(*keys, "_chunk").agg(F.max("t").alias("_last"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    chunks = chunks.withColumn("_carry_t", F.lag("_last").over(by_chunk))
+    ev = _join_null_safe(ev, chunks.select(*keys, "_chunk", "_carry_t"), [*keys, "_chunk"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carry_t"))
+    ev = ev.withColumn("_start", F.when(prev.isNull() | (F.col("t") - prev > gap_us), F.col("t")))
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = ev.withColumn("_run_in", F.max("_start").over(running))
+    starts = ev.groupBy(*keys, "_chunk").agg(F.max("_start").alias("_chunk_start"))
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("_carry_run", F.max("_chunk_start").over(earlier))
+    ev = _join_null_safe(ev, starts.select(*keys, "_chunk", "_carry_run"), [*keys, "_chunk"])
+    return (ev.withColumn("run_start", F.coalesce(F.col("_run_in"), F.col("_carry_run")))
+            .drop("_chunk", "_prev", "_carry_t", "_start", "_run_in", "_carry_run"))
 
 
 def _fold_sorted(batches, keys: Sequence[str], make_machine, to_rows):

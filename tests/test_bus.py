@@ -245,3 +245,17 @@ def test_java_hash_edge_cases(spark):
     got = [r.h for r in df.select(java_string_hash(F.col("k")).alias("h")).collect()]
     assert got == [java_hash(s) for s in samples]
     assert java_hash("polygenelubricants") == -2147483648
+
+
+def test_runs_cross_chunk_borders_and_null_keys(spark):
+    from pyspark.sql import functions as F
+    from kiln.operators.audit import with_runs
+    # Made-up event times (seconds) for two keys, one of them null, spread over chunk borders of 10 s.
+    rows = [("a", 1), ("a", 9), ("a", 10.5), ("a", 30), ("a", 31), (None, 5), (None, 20), (None, 20.5), ("a", 59.9),
+            ("a", 60.1)]
+    df = spark.createDataFrame([(k, int(t * 1e6), i) for i, (k, t) in enumerate(rows)], "k string, t_in long, i long")
+    got = with_runs(df, ["k"], [F.col("t_in"), F.col("i")], F.col("t_in"), 1_500_000, chunk_us=10_000_000)
+    runs = {(r.k, r.t_in / 1e6): r.run_start / 1e6 for r in got.collect()}
+    assert runs[("a", 10.5)] == 9 and runs[("a", 9)] == 9 and runs[("a", 1)] == 1
+    assert runs[("a", 31)] == 30 and runs[("a", 60.1)] == 59.9
+    assert runs[(None, 20.5)] == 20 and runs[(None, 5)] == 5
