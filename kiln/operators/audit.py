@@ -194,29 +194,33 @@ def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], t
     """Add ``t`` and ``run_start``: the time of the first event of the event's run.
 
     A new run starts at a key's first event and after every gap > ``gap_us``.
-    The windows are partitioned by (key, time chunk), never by key alone, so
-    a key holding a large share of all events still spreads over many tasks.
-    What crosses a chunk border is carried by small per-chunk summaries: the
-    last event time of the previous non-empty chunk (for the first gap of a
-    chunk) and the latest run start before the chunk.
+    The window over events is partitioned by (key, time chunk), never by key
+    alone, so a key holding a large share of all events still spreads over
+    many tasks. Only a one-row-per-chunk summary is ordered per key: it says
+    whether a chunk's first event opens a run (gap from the previous
+    non-empty chunk's last event) and which run is still open when the chunk
+    begins.
     """
     ev = events.withColumn("t", time_us).withColumn("_chunk", F.floor(F.col("t") / chunk_us))
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    ev = ev.withColumn("_prev", F.lag("t").over(in_chunk))
-    chunks = ev.groupBy(*keys, "_chunk").agg(F.max("t").alias("_last"))
+    prev = F.lag("t").over(in_chunk)
+    ev = ev.withColumn("_inner", F.when(prev.isNotNull() & (F.col("t") - prev > gap_us), F.col("t")))
+    ev = ev.withColumn("_run_in", F.max("_inner").over(in_chunk.rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)))
+    chunks = ev.groupBy(*keys, "_chunk").agg(F.min("t").alias("_first"), F.max("t").alias("_last"),
+                                             F.max("_inner").alias("_inner_max"))
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
-    chunks = chunks.withColumn("_carry_t", F.lag("_last").over(by_chunk))
-    ev = _join_null_safe(ev, chunks.select(*keys, "_chunk", "_carry_t"), [*keys, "_chunk"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry_t"))
-    ev = ev.withColumn("_start", F.when(prev.isNull() | (F.col("t") - prev > gap_us), F.col("t")))
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_run_in", F.max("_start").over(running))
-    starts = ev.groupBy(*keys, "_chunk").agg(F.max("_start").alias("_chunk_start"))
-    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carry_run", F.max("_chunk_start").over(earlier))
-    ev = _join_null_safe(ev, starts.select(*keys, "_chunk", "_carry_run"), [*keys, "_chunk"])
-    return (ev.withColumn("run_start", F.coalesce(F.col("_run_in"), F.col("_carry_run")))
-            .drop("_chunk", "_prev", "_carry_t", "_start", "_run_in", "_carry_run"))
+    carry_t = F.lag("_last").over(by_chunk)
+    chunks = chunks.withColumn("_first_opens", carry_t.isNull() | (F.col("_first") - carry_t > gap_us))
+    chunks = chunks.withColumn("_best", F.greatest(F.col("_inner_max"),
+                                                   F.when(F.col("_first_opens"), F.col("_first"))))
+    chunks = chunks.withColumn("_carry_run", F.max("_best").over(by_chunk.rowsBetween(Window.unboundedPreceding,
+                                                                                       -1)))
+    lead_run = F.when(F.col("_first_opens"), F.col("_first")).otherwise(F.col("_carry_run"))
+    summary = chunks.select(*keys, "_chunk", lead_run.alias("_lead_run"))
+    ev = _join_null_safe(ev, summary, [*keys, "_chunk"])
+    return (ev.withColumn("run_start", F.coalesce(F.col("_run_in"), F.col("_lead_run")))
+            .drop("_chunk", "_inner", "_run_in", "_lead_run"))
 
 
 def _fold_sorted(batches, keys: Sequence[str], make_machine, to_rows):
