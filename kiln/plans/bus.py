@@ -221,3 +221,26 @@ def running_match_count(spark: SparkSession, data_dir: str, target: str = "Hello
     """Chat messages equal to ``target``, and all chat messages read."""
     from kiln.streaming.counts import messages, running_match_count as matches
     return matches(messages(bus_records(spark, data_dir, topic="chat_msgs")), target)
+
+
+def audit_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metastore user and day: audited table reads and the distinct tables they touched.
+
+    Built on the access audit, so a burst of reads counts once and reads
+    cancelled by a skipped partition add do not count.
+    """
+    reads = metastore_access_audit(spark, data_dir).filter(F.col("cmd_type") == 1)
+    return (reads.groupBy("ugi", "day")
+            .agg(F.count(F.lit(1)).alias("n_reads"),
+                 F.count_distinct("db_name", "tbl_name").alias("n_tables")))
+
+
+def table_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: catalog metadata loads, how many finished, and their load and fetch times in ms."""
+    spans = catalog_load_audit(spark, data_dir).filter(F.col("cmd_type") == 1)
+    finished = F.col("end_load").isNotNull()
+    return (spans.groupBy("db_name", "tbl_name")
+            .agg(F.count(F.lit(1)).alias("n_loads"), F.count_if(finished).alias("n_finished"),
+                 F.max(F.when(finished, F.col("load_dura"))).alias("max_load_ms"),
+                 F.sum(F.when(finished, F.col("load_dura"))).alias("total_load_ms"),
+                 F.sum("fetch_dura").alias("total_fetch_ms")))

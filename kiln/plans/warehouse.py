@@ -155,3 +155,24 @@ FROM t JOIN meta_tbls m ON m.tbl_id = t.tbl_id LEFT JOIN pt ON pt.tbl_id = t.tbl
 PARTITION_USAGE_REPORT_SQL = """
 SELECT DATE '2024-04-01' AS day, * FROM (""" + PARTITION_USAGE_SQL + """)
 """
+
+
+def storage_by_database(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """The day's table report rolled up per database and table type, with database and grand totals.
+
+    ``rollup`` adds one subtotal row per database (tbl_type null) and one
+    grand-total row (both null); ``grouping_id`` tells them apart.
+    """
+    report = table_usage(spark, data_dir, day)
+    return (report.rollup("db_name", "tbl_type")
+            .agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n_tables"),
+                 F.sum("load_part_num").alias("n_partitions"),
+                 F.sum("disk_usage_kb").cast("decimal(38,3)").alias("disk_usage_kb")))
+
+
+STORAGE_BY_DATABASE_SQL = """
+WITH r AS (""" + TABLE_USAGE_REPORT_SQL + """)
+SELECT db_name, tbl_type, CAST(grouping(db_name, tbl_type) AS INTEGER) AS level, count(*) AS n_tables,
+       CAST(sum(load_part_num) AS BIGINT) AS n_partitions, CAST(sum(disk_usage_kb) AS DECIMAL(38, 3)) AS disk_usage_kb
+FROM r GROUP BY ROLLUP (db_name, tbl_type)
+"""

@@ -259,3 +259,36 @@ def test_runs_cross_chunk_borders_and_null_keys(spark):
     assert runs[("a", 10.5)] == 9 and runs[("a", 9)] == 9 and runs[("a", 1)] == 1
     assert runs[("a", 31)] == 30 and runs[("a", 60.1)] == 59.9
     assert runs[(None, 20.5)] == 20 and runs[(None, 5)] == 5
+
+
+def test_audit_rollups_match_models(spark, sf):
+    evs, cat = [], []
+    for r in M.records(sf, prefix="hive"):
+        p = M.parse_metastore(r["text"])
+        if p:
+            evs.append(p + (r["kafka_partition"], r["kafka_offset"]))
+    users = {}
+    for cmd, ugi, db, tbl, ts, day in M.metastore_audit(evs):
+        if cmd == 1:
+            u = users.setdefault((ugi, day), [0, set()])
+            u[0] += 1
+            u[1].add((db, tbl))
+    want = [(k[0], k[1], v[0], len(v[1])) for k, v in users.items()]
+    assert rows(bus.audit_user_activity(spark, sf)) == Counter(tuple(norm(x) for x in w) for w in want)
+    for r in M.records(sf, prefix="impala"):
+        p = M.parse_catalog(r["text"])
+        if p:
+            cat.append(p + (r["kafka_partition"], r["kafka_offset"]))
+    stats = {}
+    for th, cmd, db, tb, sl, el, ld, sfe, efe, fd, day in M.catalog_audit(cat):
+        if cmd != 1:
+            continue
+        s = stats.setdefault((db, tb), [0, 0, None, None, 0])
+        s[0] += 1
+        s[4] += fd
+        if el is not None:
+            s[1] += 1
+            s[2] = ld if s[2] is None else max(s[2], ld)
+            s[3] = ld if s[3] is None else s[3] + ld
+    want = [(k[0], k[1], *v) for k, v in stats.items()]
+    assert rows(bus.table_load_stats(spark, sf)) == Counter(tuple(norm(x) for x in w) for w in want)

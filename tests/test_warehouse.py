@@ -40,3 +40,9 @@ def test_only_tables_and_analyze_flags(spark, sf):
     some = warehouse.partition_usage(spark, sf, only_tables=["ods.app_event_log"])
     other = some.filter(F.concat_ws(".", "db_name", "tbl_name") != "ods.app_event_log")
     assert other.filter(F.col("disk_usage_kb") != -1).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_storage_by_database_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert assert_same(warehouse.storage_by_database(spark, d), d, warehouse.STORAGE_BY_DATABASE_SQL) > 0
