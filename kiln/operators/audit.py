@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import join_null_safe
+
 READ_GAP_US = 1_000_000
 IDLE_GAP_US = 600_000_000
 
@@ -178,17 +180,6 @@ def events_of(pdf: pd.DataFrame, presorted: bool = False) -> list[dict]:
 CHUNK_US = 3_600_000_000
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Equi-join on ``on`` where null keys match each other; the right key columns are dropped."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
-                     *[c for c in right.columns if c not in on])
-    cond = None
-    for c in on:
-        eq = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond).drop(*[f"_r_{c}" for c in on])
-
-
 def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], time_us: Column,
               gap_us: int, chunk_us: int = CHUNK_US) -> DataFrame:
     """Add ``t`` and ``run_start``: the time of the first event of the event's run.
@@ -218,7 +209,7 @@ def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], t
                                                                                        -1)))
     lead_run = F.when(F.col("_first_opens"), F.col("_first")).otherwise(F.col("_carry_run"))
     summary = chunks.select(*keys, "_chunk", lead_run.alias("_lead_run"))
-    ev = _join_null_safe(ev, summary, [*keys, "_chunk"])
+    ev = join_null_safe(ev, summary, [*keys, "_chunk"])
     return (ev.withColumn("run_start", F.coalesce(F.col("_run_in"), F.col("_lead_run")))
             .drop("_chunk", "_inner", "_run_in", "_lead_run"))
 

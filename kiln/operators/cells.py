@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.joins import join_null_safe
+
 CELL = ["row_key", "family", "qualifier"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -60,11 +62,20 @@ def _probes(ops: DataFrame, cells: DataFrame) -> DataFrame:
     return out
 
 
-def timeline_states(ops: DataFrame, with_gets: bool = False) -> DataFrame:
+CHUNK_SEQ = 1_000_000
+
+
+def timeline_states(ops: DataFrame, with_gets: bool = False, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """The state of each cell right after each event on its timeline.
 
     Columns: seq, row_key, family, qualifier, kind, delta, present, value,
     last_seq (seq of the put or increment that last set the cell).
+
+    The running state is a prefix scan over each cell's events. Windows are
+    partitioned by (cell, chunk of ``chunk_seq`` log positions) rather than by
+    cell, so one cell that takes a large share of all operations still
+    spreads over tasks; a one-row-per-chunk summary carries the sums, the
+    last reset and the last writer across chunk borders.
     """
     cells = known_cells(ops)
     writes = ops.filter(F.col("op").isin("put", "incr")).select("seq", *CELL, F.col("op").alias("kind"), "value")
@@ -77,15 +88,37 @@ def timeline_states(ops: DataFrame, with_gets: bool = False) -> DataFrame:
     is_reset = F.col("kind").isin("put", "delete")
     # An increment without a value adds nothing but still writes the counter.
     delta = F.when(is_incr, F.coalesce(F.col("value").cast("bigint"), F.lit(0).cast("bigint")))
-    events = events.withColumn("delta", delta)
-    w = Window.partitionBy(*CELL).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    s = F.coalesce(F.sum("delta").over(w), F.lit(0).cast("bigint"))
-    c = F.count("delta").over(w)
-    staged = events.withColumns({"_s": s, "_c": c})
-    reset = F.when(is_reset, F.struct((F.col("kind") == "put").alias("is_put"), F.col("value").alias("v"),
-                                      F.col("_s").alias("s"), F.col("_c").alias("c")))
-    setter = F.when(F.col("kind").isin("put", "incr"), F.col("seq"))
-    staged = staged.withColumns({"_r": F.last(reset, ignorenulls=True).over(w), "_set": F.max(setter).over(w)})
+    events = events.withColumns({"delta": delta, "_chunk": F.floor(F.col("seq") / chunk_seq)})
+    # Prefix scan per (cell, chunk of the log): running sums and the last reset inside the chunk.
+    w = (Window.partitionBy(*CELL, "_chunk").orderBy("seq")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = events.withColumns({
+        "_ls": F.coalesce(F.sum("delta").over(w), F.lit(0).cast("bigint")),
+        "_lc": F.count("delta").over(w),
+        "_lset": F.max(F.when(F.col("kind").isin("put", "incr"), F.col("seq"))).over(w)})
+    local_reset = F.when(is_reset, F.struct((F.col("kind") == "put").alias("is_put"), F.col("value").alias("v"),
+                                            F.col("_ls").alias("s"), F.col("_lc").alias("c")))
+    local = local.withColumn("_lr", F.last(local_reset, ignorenulls=True).over(w))
+    # One row per (cell, chunk) carries what earlier chunks leave behind.
+    summary = local.groupBy(*CELL, "_chunk").agg(
+        F.sum("delta").alias("_tot_s"), F.count("delta").alias("_tot_c"), F.max("_lset").alias("_max_set"),
+        F.max_by(local_reset, F.when(is_reset, F.col("seq"))).alias("_last_reset"))
+    before = Window.partitionBy(*CELL).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumns({
+        "_s0": F.coalesce(F.sum("_tot_s").over(before), F.lit(0).cast("bigint")),
+        "_c0": F.coalesce(F.sum("_tot_c").over(before), F.lit(0).cast("bigint")),
+        "_set0": F.max("_max_set").over(before)})
+    summary = summary.withColumn("_global_reset", F.when(F.col("_last_reset").isNotNull(), F.struct(
+        F.col("_last_reset.is_put").alias("is_put"), F.col("_last_reset.v").alias("v"),
+        (F.col("_s0") + F.col("_last_reset.s")).alias("s"), (F.col("_c0") + F.col("_last_reset.c")).alias("c"))))
+    summary = summary.withColumn("_r0", F.last("_global_reset", ignorenulls=True).over(before))
+    staged = join_null_safe(local, summary.select(*CELL, "_chunk", "_s0", "_c0", "_set0", "_r0"), [*CELL, "_chunk"])
+    carried = F.when(F.col("_lr").isNotNull(), F.struct(
+        F.col("_lr.is_put").alias("is_put"), F.col("_lr.v").alias("v"), (F.col("_s0") + F.col("_lr.s")).alias("s"),
+        (F.col("_c0") + F.col("_lr.c")).alias("c"))).otherwise(F.col("_r0"))
+    staged = staged.withColumns({"_s": F.col("_s0") + F.col("_ls"), "_c": F.col("_c0") + F.col("_lc"),
+                                 "_set": F.greatest(F.col("_lset"), F.col("_set0"))})
+    staged = staged.withColumn("_r", carried)
     since_s = F.col("_s") - F.coalesce(F.col("_r.s"), F.lit(0).cast("bigint"))
     since_c = F.col("_c") - F.coalesce(F.col("_r.c"), F.lit(0).cast("bigint"))
     # A put without a value leaves a counter at 0; any other non-integer text is an error.
@@ -105,9 +138,9 @@ def timeline_states(ops: DataFrame, with_gets: bool = False) -> DataFrame:
                          F.when(present, value).alias("value"), F.col("_set").alias("last_seq"))
 
 
-def replay(ops: DataFrame) -> DataFrame:
+def replay(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """Every live cell after the whole log: value and seq of the op that last set it."""
-    states = timeline_states(ops)
+    states = timeline_states(ops, chunk_seq=chunk_seq)
     last = states.groupBy(*CELL).agg(F.max_by(F.struct("present", "value", "last_seq"), F.col("seq")).alias("s"))
     return (last.filter(F.col("s.present"))
             .select(*CELL, F.col("s.value").alias("value"), F.col("s.last_seq").cast("bigint").alias("last_seq")))
@@ -120,19 +153,19 @@ def latest_puts(ops: DataFrame) -> DataFrame:
             .select(*CELL, "p.value", "p.seq"))
 
 
-def counter_values(ops: DataFrame) -> DataFrame:
+def counter_values(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """The value each increment returns: the counter right after it."""
-    states = timeline_states(ops).filter(F.col("kind") == "incr")
+    states = timeline_states(ops, chunk_seq=chunk_seq).filter(F.col("kind") == "incr")
     return states.select("seq", *CELL, "delta", F.col("value").cast("bigint").alias("new_value"))
 
 
-def get_results(ops: DataFrame) -> DataFrame:
+def get_results(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
     """Answers of every get as of its position in the log.
 
     Whole-row and family gets return the present cells; a named-column get
     returns exactly one row, with a null value when the cell is absent.
     """
-    states = timeline_states(ops, with_gets=True).filter(F.col("kind").startswith("get"))
+    states = timeline_states(ops, with_gets=True, chunk_seq=chunk_seq).filter(F.col("kind").startswith("get"))
     keep = (F.col("kind") == "get_column") | F.col("present")
     return (states.filter(keep)
             .select(F.col("seq").alias("get_seq"), *CELL, F.when(F.col("present"), F.col("value")).alias("value")))

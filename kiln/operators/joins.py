@@ -73,3 +73,13 @@ def cross_product(small: DataFrame, large: DataFrame, broadcast_limit: int = 100
     if small.count() <= broadcast_limit:
         return F.broadcast(small).crossJoin(large)
     return small.crossJoin(large)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` where null keys match each other; the right key columns are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        eq = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])

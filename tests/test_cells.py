@@ -93,3 +93,14 @@ def test_delete_levels_and_gets(spark):
     assert c(C.counter_values(ops).collect()) == c(counters)
     assert c(C.get_results(ops).collect()) == c(gets)
     assert (14, "r2", "x", "y", None) in gets
+
+
+@pytest.mark.parametrize("chunk", [1, 37, 1000])
+def test_chunked_timelines_match_replay(spark, sf, chunk):
+    ops_df = spark.read.parquet(f"{sf}/cell_ops.parquet").select("seq", "op", "row_key", "family", "qualifier",
+                                                                 "value")
+    ops = pq.read_table(f"{sf}/cell_ops.parquet").to_pylist()
+    final, counters, gets = replay_model(ops)
+    assert c(C.replay(ops_df, chunk).collect()) == c(final)
+    assert c(C.counter_values(ops_df, chunk).collect()) == c(counters)
+    assert c(C.get_results(ops_df, chunk).collect()) == c(gets)
