@@ -40,12 +40,12 @@ def catalog_events(records: DataFrame, as_of: dt.date = CATALOG_AS_OF) -> DataFr
 
 def parse_metastore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metastore audit records (topics starting 'hive') parsed into typed events."""
-    return metastore_events(bus_records(spark, data_dir, prefix="hive"))
+    return metastore_events(bus_records(spark, data_dir, prefix="hive", columns=("value",)))
 
 
 def parse_catalog_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog daemon records (topics starting 'impala') parsed into typed events."""
-    return catalog_events(bus_records(spark, data_dir, prefix="impala"))
+    return catalog_events(bus_records(spark, data_dir, prefix="impala", columns=("value",)))
 
 
 def metastore_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading time text of metastore log lines, strictly parsed, as 'yyyyMMddHHmmss'."""
-    recs = bus_records(spark, data_dir, topic="hive_metastore_audit")
+    recs = bus_records(spark, data_dir, topic="hive_metastore_audit", columns=("value",))
     raw = F.substring(decoded("value"), 1, 23)
     stamp = F.date_format(F.try_to_timestamp(raw, F.lit(METASTORE_TIME_FORMAT)), "yyyyMMddHHmmss")
     return recs.select("kafka_partition", "kafka_offset", raw.alias("raw_time"), stamp.alias("stamp"))
@@ -78,7 +78,8 @@ def click_columns(records: DataFrame) -> DataFrame:
 
 def click_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click messages as (uid, event_time, os_type, click_count) columns."""
-    return click_columns(bus_records(spark, data_dir, topic="app_click")).drop("produced_ts")
+    recs = bus_records(spark, data_dir, topic="app_click", columns=("value", "produced_ts"))
+    return click_columns(recs).drop("produced_ts")
 
 
 def click_epoch_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def click_epoch_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from a click to its arrival on the bus, in ms, whole seconds and whole minutes."""
-    c = click_columns(bus_records(spark, data_dir, topic="app_click"))
+    c = click_columns(bus_records(spark, data_dir, topic="app_click", columns=("value", "produced_ts")))
     end, start = F.col("produced_ts"), F.col("event_time")
     return c.select("kafka_partition", "kafka_offset", D.elapsed(end, start, 1).alias("lag_ms"),
                     D.elapsed(end, start, 1000).alias("lag_s"), D.elapsed(end, start, 60000).alias("lag_min"))
@@ -112,12 +113,13 @@ def click_totals(clicks: DataFrame) -> DataFrame:
 
 def click_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click totals and counted events per uid over the whole click topic."""
-    return click_totals(click_columns(bus_records(spark, data_dir, topic="app_click")))
+    recs = bus_records(spark, data_dir, topic="app_click", columns=("value", "produced_ts"))
+    return click_totals(click_columns(recs))
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat records once each, with their text decoded."""
-    recs = bus_records(spark, data_dir, topic="chat_msgs")
+    recs = bus_records(spark, data_dir, topic="chat_msgs", columns=("msg_key", "value", "produced_ts"))
     return recs.select("kafka_partition", "kafka_offset", "msg_key", "produced_ts", decoded("value").alias("text"))
 
 
@@ -200,7 +202,7 @@ def split_chat_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_assignment(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Target partition of each chat record when published with its key to n partitions."""
-    recs = bus_records(spark, data_dir, topic="chat_msgs")
+    recs = bus_records(spark, data_dir, topic="chat_msgs", columns=("msg_key",))
     key = F.when(F.col("msg_key").isNotNull(), decoded("msg_key"))
     return recs.select("kafka_partition", "kafka_offset", key_partition(key, n).alias("target_partition"))
 
@@ -208,19 +210,22 @@ def topic_partition_assignment(spark: SparkSession, data_dir: str, n: int = 8) -
 def tumbling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat words (split at single spaces) per one-second tumbling window of bus time."""
     from kiln.streaming.counts import messages, tumbling_word_count as tumbling
-    return tumbling(messages(bus_records(spark, data_dir, topic="chat_msgs")))
+    recs = bus_records(spark, data_dir, topic="chat_msgs", columns=("msg_key", "value", "produced_ts"))
+    return tumbling(messages(recs))
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat words (split at white space) per five-second window sliding by one second."""
     from kiln.streaming.counts import messages, sliding_word_count as sliding
-    return sliding(messages(bus_records(spark, data_dir, topic="chat_msgs")))
+    recs = bus_records(spark, data_dir, topic="chat_msgs", columns=("msg_key", "value", "produced_ts"))
+    return sliding(messages(recs))
 
 
 def running_match_count(spark: SparkSession, data_dir: str, target: str = "Hello World") -> DataFrame:
     """Chat messages equal to ``target``, and all chat messages read."""
     from kiln.streaming.counts import messages, running_match_count as matches
-    return matches(messages(bus_records(spark, data_dir, topic="chat_msgs")), target)
+    recs = bus_records(spark, data_dir, topic="chat_msgs", columns=("msg_key", "value", "produced_ts"))
+    return matches(messages(recs), target)
 
 
 def audit_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:

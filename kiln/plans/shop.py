@@ -50,7 +50,7 @@ def purchase_home_join(spark: SparkSession, data_dir: str) -> DataFrame:
     A matched home keeps its location as stored, null included, so the
     default applies only to lines without a match.
     """
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "product_id", "user_id")
+    lines = purchase_lines(spark, data_dir, "product_id", "user_id")
     homes = user_homes(spark, data_dir).withColumn("_matched", F.lit(True))
     joined = lines.join(homes, "user_id", "left")
     location = F.when(F.col("_matched").isNull(), F.lit(UNKNOWN)).otherwise(F.col("location_id"))
@@ -68,8 +68,7 @@ LEFT JOIN (SELECT DISTINCT user_id, location_id FROM user_homes) h ON p.user_id
 
 def purchase_home_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner equi-join of purchase lines with user homes (null users match nothing)."""
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "product_id",
-                                                   "user_id", "amount")
+    lines = purchase_lines(spark, data_dir, "product_id", "user_id", "amount")
     return (lines.join(user_homes(spark, data_dir), "user_id", "inner")
             .select("transaction_id", "line_no", "product_id", "user_id", "amount", "location_id"))
 
@@ -98,7 +97,7 @@ WHERE p.user_id IS NULL OR NOT EXISTS (SELECT 1 FROM user_homes h WHERE h.user_i
 
 def user_activity_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: home locations, bought lines and returned lines, as sorted lists."""
-    lines = purchase_lines(spark, data_dir).filter(F.col("user_id").isNotNull())
+    lines = purchase_lines(spark, data_dir, "user_id", "quantity").filter(F.col("user_id").isNotNull())
     homes = user_homes(spark, data_dir).filter(F.col("user_id").isNotNull())
     grouped = cogroup({
         "homes": homes.select("user_id", F.col("location_id").alias("v")),
@@ -132,7 +131,7 @@ def location_product_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     count first; the grid is then formed by replicating the (small) location
     list to every product partition, and the counts are joined onto it.
     """
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "product_id", "user_id")
+    lines = purchase_lines(spark, data_dir, "product_id", "user_id")
     homes = user_homes(spark, data_dir).filter(F.col("location_id").isNotNull())
     counts = (lines.join(homes, "user_id")
               .groupBy("location_id", "product_id").agg(F.count(F.lit(1)).alias("n_lines")))
@@ -214,7 +213,7 @@ WHERE shared >= 2 AND shared / (sa.n + sb.n - shared) >= 0.5
 def top_lines_by_amount(spark: SparkSession, data_dir: str, n: int = 10,
                         direction: str = "top") -> DataFrame:
     """The n purchase lines with the largest (or smallest) amounts, ranked."""
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "product_id", "amount")
+    lines = purchase_lines(spark, data_dir, "product_id", "amount")
     return top_n(lines, "amount", ["transaction_id", "line_no"], n, direction).select(
         "rank", "transaction_id", "line_no", "product_id", "amount")
 
@@ -230,7 +229,7 @@ ORDER BY amount DESC, transaction_id, line_no LIMIT 10
 def top_distinct_product_totals(spark: SparkSession, data_dir: str, n: int = 10,
                                 direction: str = "top") -> DataFrame:
     """The n best distinct per-product amount totals, each with the greatest product."""
-    lines = purchase_lines(spark, data_dir).select("product_id", "amount")
+    lines = purchase_lines(spark, data_dir, "product_id", "amount")
     return top_n_distinct_totals(lines, "product_id", "amount", n, direction).select(
         "rank", F.col("total").cast("bigint"), "product_id")
 
@@ -248,7 +247,7 @@ FROM d ORDER BY total DESC LIMIT 10
 def top_product_totals(spark: SparkSession, data_dir: str, n: int = 10,
                        direction: str = "top") -> DataFrame:
     """The n products with the largest amount totals; tied products take separate ranks."""
-    lines = purchase_lines(spark, data_dir).select("product_id", "amount")
+    lines = purchase_lines(spark, data_dir, "product_id", "amount")
     return top_n_totals(lines, "product_id", "amount", n, direction).select(
         "rank", "product_id", F.col("total").cast("bigint"))
 
@@ -268,7 +267,7 @@ def monthly_amounts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     The result holds a whole group in one value by definition;
     ``partition_and_sort`` is the form that keeps groups out of single rows.
     """
-    lines = purchase_lines(spark, data_dir).filter(F.col("user_id").isNotNull())
+    lines = purchase_lines(spark, data_dir, "user_id", "amount", "purchase_ts").filter(F.col("user_id").isNotNull())
     return (lines.groupBy("user_id", F.date_format("purchase_ts", "yyyy-MM").alias("month"))
             .agg(F.sort_array(F.collect_list("amount")).alias("amounts")))
 
@@ -281,7 +280,7 @@ FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL GROUP BY 1, 2
 
 def ranked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase line with its 1-based place by amount desc, transaction, line."""
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "amount")
+    lines = purchase_lines(spark, data_dir, "amount")
     order = [F.col("amount").desc(), F.col("transaction_id").asc(), F.col("line_no").asc()]
     return with_global_position(lines, order).select("transaction_id", "line_no", "amount", "position")
 
@@ -310,8 +309,7 @@ def partition_and_sort_lines(spark: SparkSession, data_dir: str, n: int = 8) ->
 
 def sample_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Repeatable Bernoulli sample of purchase lines, keyed by (transaction, line)."""
-    lines = purchase_lines(spark, data_dir).select("transaction_id", "line_no", "product_id",
-                                                   "user_id", "amount")
+    lines = purchase_lines(spark, data_dir, "product_id", "user_id", "amount")
     return keyed_sample(lines, fraction, seed, ["transaction_id", "line_no"])
 
 
@@ -330,7 +328,7 @@ def purchases_with_partition_index(spark: SparkSession, data_dir: str) -> DataFr
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: summed quantity (nulls skipped), summed amount and line count."""
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "product_id", "quantity", "amount")
     return lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("amount").cast("bigint").alias("total_amount"),
@@ -346,7 +344,7 @@ FROM (SELECT DISTINCT * FROM purchases) GROUP BY product_id
 
 def line_counts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct purchase lines per user; null users form one group."""
-    return purchase_lines(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    return purchase_lines(spark, data_dir, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 LINE_COUNTS_BY_USER_SQL = """
@@ -356,7 +354,7 @@ SELECT user_id, count(*) AS n_lines FROM (SELECT DISTINCT * FROM purchases) GROU
 
 def amounts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line amount grouped under its UTC purchase day, repeats kept, ascending."""
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "amount", "purchase_ts")
     return (lines.groupBy(F.to_date("purchase_ts").alias("day"))
             .agg(F.sort_array(F.collect_list("amount")).alias("amounts")))
 
@@ -387,7 +385,7 @@ def product_daily_peak_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     The day is an explicit bucket column, so the result does not depend on how
     rows happen to be partitioned.
     """
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "product_id", "quantity", "purchase_ts")
     daily = (lines.groupBy("product_id", F.to_date("purchase_ts").alias("day"))
              .agg(F.greatest(F.coalesce(F.max("quantity"), F.lit(0)), F.lit(0)).alias("peak")))
     return daily.groupBy("product_id").agg(F.sum("peak").cast("bigint").alias("peak_sum"))
@@ -402,7 +400,7 @@ SELECT product_id, CAST(sum(peak) AS BIGINT) AS peak_sum FROM (
 
 def product_return_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: sold and returned quantity and the return share as '1,234.50%'."""
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "product_id", "quantity")
     totals = lines.groupBy("product_id").agg(
         F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint").alias("sold"),
         F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned"))
@@ -427,7 +425,7 @@ UNION ALL SELECT product_id, sold, returned, NULL FROM t WHERE sold = 0
 
 def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large sales (quantity > 0, amount >= 100.00) with unit price and UTC day."""
-    lines = purchase_lines(spark, data_dir)
+    lines = purchase_lines(spark, data_dir, "product_id", "quantity", "amount", "purchase_ts")
     return (lines.filter((F.col("quantity") > 0) & (F.col("amount") >= 10000))
             .select("transaction_id", "line_no", "product_id", F.to_date("purchase_ts").alias("day"),
                     "quantity",

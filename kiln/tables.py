@@ -18,13 +18,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase lines, each (transaction_id, line_no) once.
+LINE_KEY = ["transaction_id", "line_no"]
+RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
-    Rows that share that key are identical delivery copies, so any one of them
-    stands for the line.
+
+def _unique(df: DataFrame, key: list[str], columns) -> DataFrame:
+    """Rows once per key, when rows sharing a key are identical copies.
+
+    Projecting first and taking ``distinct`` keeps column pruning at the scan
+    and plans a hash aggregate with map-side partial de-duplication.
+    """
+    if columns:
+        df = df.select(*key, *[c for c in columns if c not in key])
+    return df.distinct()
+
+
+def purchase_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Purchase lines, each (transaction_id, line_no) once, with the given columns (all by default).
+
+    Rows that share that key are identical delivery copies.
     """
-    return read_table(spark, data_dir, "purchases").dropDuplicates(["transaction_id", "line_no"])
+    return _unique(read_table(spark, data_dir, "purchases"), LINE_KEY, columns)
 
 
 def user_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +47,8 @@ def user_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bus_records(spark: SparkSession, data_dir: str, topic: str | None = None,
-                prefix: str | None = None) -> DataFrame:
-    """Message-bus records, each (topic, partition, offset) once.
+                prefix: str | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Message-bus records, each (topic, partition, offset) once, with the given columns (all by default).
 
     A redelivered record is an identical copy of the first delivery.
     """
@@ -43,7 +57,7 @@ def bus_records(spark: SparkSession, data_dir: str, topic: str | None = None,
         df = df.filter(F.col("topic") == topic)
     if prefix is not None:
         df = df.filter(F.col("topic").startswith(prefix))
-    return df.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    return _unique(df, RECORD_KEY, columns)
 
 
 def decoded(value: Column | str) -> Column:
