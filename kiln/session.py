@@ -52,6 +52,8 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
         root = tempfile.mkdtemp(prefix="kiln-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
