@@ -176,3 +176,22 @@ SELECT db_name, tbl_type, CAST(grouping(db_name, tbl_type) AS INTEGER) AS level,
        CAST(sum(load_part_num) AS BIGINT) AS n_partitions, CAST(sum(disk_usage_kb) AS DECIMAL(38, 3)) AS disk_usage_kb
 FROM r GROUP BY ROLLUP (db_name, tbl_type)
 """
+
+
+def idle_tables(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """Tables that hold storage but saw no audited metastore read and no catalog load in the logs.
+
+    Joins the day's storage report with the distinct tables named by the
+    access audit (reads) and the catalog audit (loads) through anti joins, so
+    only one row per active table is shuffled, never the log itself.
+    """
+    from kiln.plans import bus
+
+    report = table_usage(spark, data_dir, day).filter(F.col("disk_usage_kb") > 0)
+    read = (bus.metastore_access_audit(spark, data_dir).filter(F.col("cmd_type") == 1)
+            .select("db_name", "tbl_name").distinct())
+    loaded = (bus.catalog_load_audit(spark, data_dir).filter(F.col("cmd_type") == 1)
+              .select("db_name", "tbl_name").distinct())
+    idle = (report.join(read, ["db_name", "tbl_name"], "left_anti")
+            .join(loaded, ["db_name", "tbl_name"], "left_anti"))
+    return idle.select("tbl_id", "db_name", "tbl_name", "tbl_type", "disk_usage_kb", "load_part_num")

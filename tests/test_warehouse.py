@@ -46,3 +46,17 @@ def test_only_tables_and_analyze_flags(spark, sf):
 def test_storage_by_database_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert assert_same(warehouse.storage_by_database(spark, d), d, warehouse.STORAGE_BY_DATABASE_SQL) > 0
+
+
+def test_idle_tables_have_no_reads_or_loads(spark, sf):
+    from pyspark.sql import functions as F
+    from kiln.plans import bus
+    idle = warehouse.idle_tables(spark, sf)
+    rows = idle.collect()
+    report = warehouse.table_usage(spark, sf).filter(F.col("disk_usage_kb") > 0)
+    active = {(r.db_name, r.tbl_name) for r in bus.metastore_access_audit(spark, sf)
+              .filter("cmd_type = 1").collect()}
+    active |= {(r.db_name, r.tbl_name) for r in bus.catalog_load_audit(spark, sf).filter("cmd_type = 1").collect()}
+    want = {r.tbl_id for r in report.collect() if (r.db_name, r.tbl_name) not in active}
+    assert {r.tbl_id for r in rows} == want
+    assert len(rows) == len(want)
