@@ -17,7 +17,6 @@ from kiln.llm.common import ascii_lower, let
 from kiln.tables import read_table
 
 LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 
 
 @dataclass(frozen=True)
@@ -57,24 +56,23 @@ NOTICES = (
 
 
 def licence_words(text: Column) -> Column:
-    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(LICENCE_WORD), F.lit(0))
+    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 
-
-def spaced_words(text: Column) -> Column:
-    """The licence words of a text in lower case, each with one blank before it, and a blank at the end."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS, " ")
-    return F.concat(F.lit(" "), F.btrim(spaced), F.when(F.btrim(spaced) == "", "").otherwise(" "))
+    ``lower`` is faster and differs only in non-ASCII letters, which no template
+    has; two of those become ASCII letters and are kept out of it.
+    """
+    text = F.coalesce(text, F.lit(""))
+    odd = F.contains(text, F.lit("\u212a")) | F.contains(text, F.lit("\u0130"))
+    return F.regexp_extract_all(F.when(odd, ascii_lower(text)).otherwise(F.lower(text)), F.lit(LICENCE_WORD), F.lit(0))
 
 
 def word_rarity(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str, float]:
     """Inverse document frequency of every template word over all documents."""
     vocabulary = sorted({w for t in templates for w in t.words})
-    present = let(spaced_words(F.col("text")), lambda t: F.array(
-        *[F.contains(t, F.lit(f" {w} ")).cast("int") for w in vocabulary]))
-    counts = docs.select(present.alias("p")).agg(
-        F.count("*"), *[F.sum(F.get("p", F.lit(i))) for i in range(len(vocabulary))]).first()
-    return {w: log((1 + counts[0]) / (1 + (n or 0))) for w, n in zip(vocabulary, counts[1:])}
+    present = F.array_intersect(licence_words(F.col("text")), F.lit(vocabulary))
+    counted = docs.select(F.explode(F.concat(present, F.array(F.lit("")))).alias("word")).groupBy("word").count()
+    counts = {r["word"]: r["count"] for r in counted.collect()}  # the empty word counts the documents
+    return {w: log((1 + counts.get("", 0)) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
 def rare_word_index(templates: tuple[Template, ...], rarity: dict[str, float],
@@ -135,17 +133,9 @@ def licence_columns(text: Column, templates: tuple[Template, ...], rarity: dict[
             x.alias("word"), i.alias("at")))), lambda r: r.isNotNull())
         found = let(rare, lambda r: F.when(F.size(r) > 0, F.concat(
             *[template_matches(w, r, i, t, places[i]) for i, t in enumerate(templates)])).otherwise(nothing))
-        return found
-
-    def counted(spaced):
-        """Only texts with a whole key phrase are laid out as words."""
-        possible = F.lit(False)
-        for t in templates:
-            possible = possible | F.contains(spaced, F.lit(f" {t.key or t.text} "))
-        return F.struct((F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit(""))) - 1).cast("long").alias(
-            "n_words"), F.when(possible, let(licence_words(text), scan)).otherwise(nothing).alias("found"))
+        return F.struct(F.size(w).cast("long").alias("n_words"), found.alias("found"))
 
-    return let(spaced_words(text), counted)
+    return let(licence_words(text), scan)
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
