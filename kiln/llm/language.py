@@ -111,7 +111,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[float]]) -> DataF
     A text that is null or has no letter is ``und`` with score 0, and so is every text when there is no profile.
     """
     names = sorted(profiles)
-    matrix = np.array([profiles[n] for n in names], dtype=np.float32).reshape(len(names), -1)
+    matrix = np.array([profiles[n] for n in names], dtype=np.float32)
     if names:
         matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
