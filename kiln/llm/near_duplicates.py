@@ -3,9 +3,9 @@
 Signatures are cut into bands; documents with an equal band are candidates. In each
 such bucket every member is compared with one member drawn at random, so a bucket of
 n documents costs n comparisons. Since near copies meet in many buckets, they meet many
-different members, and only members left in different groups are compared with each
-other. Candidates are confirmed on their full shingle sets, and confirmed links are
-joined into groups.
+different members. Members left in different groups are then paired by their rarest
+shingles, which large groups that merely resemble each other don't share. Candidates are
+confirmed on their full shingle sets, and confirmed links are joined into groups.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from kiln.tables import read_table
 
 SKETCH = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>"
 FULL = np.uint64(1 << 63)
+COUNTERS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -148,6 +149,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .filter(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b")
 
 
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """One row per set and ``key``, the rarest shingles of ``sets`` (doc_id, group, shingles).
+
+    Two sets that are ``percent`` similar share a key, and it is ``early`` in the smaller one.
+    This holds for any order of the shingles; by rarity, sets that share only common passages
+    have no key in common. Rarity comes from a fixed number of counters, which shingles share.
+    """
+    counts = np.zeros(COUNTERS, np.int64)
+    for row in sets.select(F.explode("shingles").alias("x")).groupBy(F.pmod("x", F.lit(COUNTERS)).alias("slot")) \
+            .count().toLocalIterator():
+        counts[row["slot"]] = row["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, group, row in zip(batch["doc_id"], batch["group"], batch["shingles"]):
+                x = row.values.to_numpy(zero_copy_only=False)
+                n = len(x)
+                early = n + 1 + (-2 * percent * n) // (100 + percent)
+                late = n + 1 + (-percent * n) // 100
+                x = x[np.lexsort((x, shared.value[x % COUNTERS]))[:late]]
+                yield pa.RecordBatch.from_pydict({
+                    "key": x, "doc_id": pa.repeat(doc_id, len(x)), "group": pa.repeat(group, len(x)),
+                    "n": np.full(len(x), n), "early": np.arange(len(x)) < early})
+
+    return sets.select("doc_id", "group", "shingles").mapInArrow(
+        keys, "key long, doc_id long, group long, n long, early boolean")
+
+
+def pairs_between_groups(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that may be ``percent`` similar, from their rarest shingles.
+
+    Under each key only the sets outside its largest group look for partners, so a
+    large group costs nothing by itself.
+    """
+    largest = keys.groupBy("key", "group").count().groupBy("key") \
+        .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")) \
+        .filter("groups > 1").select("key", "largest")
+    seekers = keys.join(largest, "key").filter("group != largest").drop("largest")
+    others = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "early")))
+    smaller = F.struct("n", "doc_id") < F.struct("other_n", "other_doc_id")
+    return seekers.join(others, "key").filter("group != other_group") \
+        .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) \
+        .filter(F.when(smaller, F.col("early")).otherwise(F.col("other_early"))) \
+        .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, how: Matching = Matching()) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, n_shingles, component_id and kept.
 
@@ -198,16 +246,13 @@ def near_duplicate_groups(docs: DataFrame, how: Matching = Matching()) -> DataFr
 
     # Last, members of one bucket that are still in different groups and have not been compared.
     grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("band", "doc_id", "n", F.coalesce("group", "doc_id").alias("group"))
+        .select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                         F.count("*").alias("size")).filter("low < high AND size > 2").select("band")
-    left = stored(grouped.join(mixed, "band", "left_semi"), "mixed")
-    other = left.select("band", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("group_b"))
-    rest = left.withColumnRenamed("doc_id", "a").join(other, "band") \
-        .filter((F.col("group") != F.col("group_b")) & (F.col("a") < F.col("b"))
-                & (100 * F.least("n", "n_b") >= how.percent * F.greatest("n", "n_b"))) \
-        .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    last = stored(_confirmed(rest, sets, how.percent), "links2")
+    left = stored(grouped.join(mixed, "band", "left_semi").select("doc_id", "group").distinct(), "left")
+    keys = stored(rarest_shingles(sets.join(left, "doc_id"), how.percent), "keys")
+    rest = pairs_between_groups(keys, how.percent).join(pairs, ["a", "b"], "left_anti")
+    last = stored(_confirmed(stored(rest, "rest"), sets, how.percent), "links2")
     if not last.isEmpty():
         groups = connected_groups(links.union(last), f"{folder}/groups2")
     component = F.coalesce("group", "first", "doc_id")
