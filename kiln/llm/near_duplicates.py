@@ -18,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import ascii_lower
-from kiln.llm.fingerprints import gram_hashes
+from kiln.llm.common import BLANKS, UPPER
 from kiln.session import new_work_dir
 from kiln.tables import read_table
 
 SKETCH = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>"
 FULL = np.uint64(1 << 63)
 COUNTERS = 1 << 18
+BLOCK = 1 << 20
+BASE = 0x9E3779B97F4A7C15
+BLANK_BYTES = np.isin(np.arange(256), list(BLANKS.encode()))
+BYTE_VALUES = np.arange(1, 257, dtype=np.uint64)
+BYTE_VALUES[list(UPPER.encode())] = BYTE_VALUES[list(UPPER.lower().encode())]
 
 
 @dataclass(frozen=True)
@@ -78,39 +82,94 @@ def _prime_from(n: int) -> int:
     return n
 
 
+def word_hashes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(hash, start)`` of every word in UTF-8 bytes, A-Z read as a-z; no word crosses a row's start.
+
+    A word's hash is the difference of two running sums of byte times power of an odd
+    number, divided by the power at its start; all arithmetic is modulo 2 ** 64.
+    """
+    inside = ~BLANK_BYTES[data]
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[row_starts] = True
+    before = np.concatenate(([False], inside[:-1]))
+    starts = np.flatnonzero(inside & (~before | breaks[:-1]))
+    after = np.concatenate((inside[1:], [False]))
+    ends = np.flatnonzero(inside & (~after | breaks[1:])) + 1
+    up, down = (np.cumprod(np.where(np.arange(len(data) + 1) > 0, np.uint64(base), np.uint64(1)))
+                for base in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[:-1], dtype=np.uint64)))
+    return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
+
+
+def text_shingles(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text the hashes of its distinct runs of ``words`` words; a shorter text is one run, a blank one none.
+
+    Texts are hashed together in blocks of about ``BLOCK`` bytes; a longer text is a block of its own.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
+        bounds = offsets[first:last + 1] - offsets[first]
+        first = last
+        if not bounds[-1]:
+            yield from [np.zeros(0, np.uint64)] * (len(bounds) - 1)
+            continue
+        start = offsets[last] - bounds[-1]
+        hashes, at = word_hashes(data[start:offsets[last]], bounds)
+        edges = np.searchsorted(at, bounds)
+        stop = np.repeat(edges[1:], np.diff(edges))
+        index = np.arange(len(hashes))
+        runs = hashes.copy()
+        for j in range(1, words):
+            following = np.append(hashes, np.zeros(j, np.uint64))[j:]
+            runs = _mixed(runs * np.uint64(BASE) + np.where(index + j < stop, following, np.uint64(0)))
+        for low, high in zip(edges[:-1], edges[1:]):
+            yield np.unique(runs[low:max(high - words + 1, min(low + 1, high))])
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and ``shingles``, the hashes of its distinct runs of ``words`` words."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.array_distinct(gram_hashes(ascii_lower(F.col("text")), words)).alias("shingles"))
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(text_shingles(batch["text"], words))
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            values = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, values)],
+                                             names=["doc_id", "shingles"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        sets, "doc_id long, shingles array<long>")
 
 
 def sketches(docs: DataFrame, how: Matching) -> DataFrame:
     """Per document its set's size, a digest of the whole set, and one hash for each band of its signature."""
     size = _prime_from(how.bands * how.rows)
+    salt = np.arange(1, how.bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def band_hashes(x: np.ndarray) -> np.ndarray:
+        if not len(x):
+            return np.zeros(0, np.int64)
+        key = salt
+        for column in super_min_hash(x, size)[:how.bands * how.rows].reshape(how.bands, how.rows).T:
+            key = _mixed(key ^ column) + salt
+        return key.view(np.int64)
+
+    def digest(x: np.ndarray, seed: int) -> int:
+        return int(_mixed(x ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.arange(1, how.bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
-            sizes, digests, bands = [], [], []
-            for row in batch["shingles"]:
-                x = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                sizes.append(len(x))
-                if not len(x):
-                    digests.append((0, 0))
-                    bands.append([])
-                    continue
-                digests.append((_mixed(x).sum().view(np.int64), _mixed(x ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum().view(np.int64)))
-                values = super_min_hash(x, size)[:how.bands * how.rows].reshape(how.bands, how.rows)
-                key = salt.copy()
-                for column in values.T:
-                    key = _mixed(key ^ column) + salt
-                bands.append(key.view(np.int64))
+            rows = [(len(x), digest(x, 0), digest(x, 0xA5A5A5A5A5A5A5A5), band_hashes(x))
+                    for x in text_shingles(batch["text"], how.words)]
+            sizes, digests, digests2, bands = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array([int(a) for a, _ in digests], pa.int64()),
-                 pa.array([int(b) for _, b in digests], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=[c.split()[0] for c in SKETCH.split(", ")])
+                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in (sizes, digests, digests2)),
+                 pa.array(bands, pa.list_(pa.int64()))], names=[c.split()[0] for c in SKETCH.split(", ")])
 
-    return shingle_sets(docs, how.words).mapInArrow(sketch, SKETCH)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, SKETCH)
 
 
 def connected_groups(edges: DataFrame, folder: str) -> DataFrame:
