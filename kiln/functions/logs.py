@@ -24,6 +24,7 @@ NOT_ADDING_PARTITION = "Not adding partition"
 # Reads of this database are the monitoring service's own and are not audited.
 EXCLUDED_DB_PREFIX = "db=cloudera"
 METASTORE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
+CATALOG_TIME_FORMAT = "yyyyMMdd HH:mm:ss.SSSSSS"
 
 # Catalog daemon phrases, in matching order, with their event kind and command type.
 CATALOG_PHRASES = [
@@ -36,6 +37,12 @@ CATALOG_PHRASES = [
 ]
 
 
+def strict_time(text: Column, time_format: str) -> Column:
+    """The time in ``text``, or null unless it has a digit for every letter of the format."""
+    digits = "".join("[0-9]" if c.isalpha() else "[" + c + "]" for c in time_format)
+    return F.when(text.rlike(rf"\A{digits}\z"), F.try_to_timestamp(text, F.lit(time_format)))
+
+
 def fields(text: Column) -> Column:
     return F.split(text, " +", -1)
 
@@ -60,8 +67,7 @@ def metastore_event(text: Column, excluded_db_prefix: str = EXCLUDED_DB_PREFIX)
     """Struct (cmd_type, ugi, db_name, tbl_name, event_time) or null for other lines."""
     norm = F.regexp_replace(text, "\t", " ")
     parts = fields(norm)
-    event_time = F.try_to_timestamp(F.concat_ws(" ", field(parts, 1), field(parts, 2)),
-                                    F.lit(METASTORE_TIME_FORMAT))
+    event_time = strict_time(F.concat_ws(" ", field(parts, 1), field(parts, 2)), METASTORE_TIME_FORMAT)
     is_list = norm.contains(AUDIT_MARKER) & norm.contains(LIST_DATABASES)
     is_read = _followed_by(norm, AUDIT_MARKER, GET_TABLE) & ~_followed_by(norm, AUDIT_MARKER, excluded_db_prefix)
     is_part = _followed_by(norm, SERVICE_MARKER, NOT_ADDING_PARTITION)
@@ -94,8 +100,7 @@ def catalog_event(text: Column, as_of: dt.date) -> Column:
     this_year = F.try_to_date(F.concat(F.lit(str(as_of.year)), mmdd), "yyyyMMdd")
     year = F.when(this_year > F.lit(as_of), F.lit(as_of.year - 1)).otherwise(F.lit(as_of.year))
     stamp = F.concat(year.cast("string"), mmdd, F.lit(" "), field(parts, 2))
-    event_time = F.when(F.length(mmdd) == 4,
-                        F.try_to_timestamp(stamp, F.lit("yyyyMMdd HH:mm:ss.SSSSSS")))
+    event_time = strict_time(stamp, CATALOG_TIME_FORMAT)
     last = F.try_element_at(parts, F.lit(-1))
     null = F.lit(None).cast("string")
     db = F.when(cmd == 1, F.substring_index(last, ".", 1)).otherwise(null)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import dates as D
 from kiln.functions.hashing import key_partition
-from kiln.functions.logs import METASTORE_TIME_FORMAT, catalog_event, metastore_event
+from kiln.functions.logs import METASTORE_TIME_FORMAT, catalog_event, metastore_event, strict_time
 from kiln.functions.text import is_clean_text, substring_count, text_lines, word_count, words
 from kiln.operators import audit
 from kiln.operators.relational import java_split
@@ -18,6 +18,8 @@ from kiln.tables import bus_records, decoded
 
 CATALOG_AS_OF = dt.date(2024, 4, 1)
 CLICK_SCHEMA = "uid string, event_time string, os_type string, click_count double"
+# Epoch milliseconds of the years 1 to 9999.
+CLICK_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def metastore_events(records: DataFrame) -> DataFrame:
@@ -62,17 +64,17 @@ def normalize_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading time text of metastore log lines, strictly parsed, as 'yyyyMMddHHmmss'."""
     recs = bus_records(spark, data_dir, topic="hive_metastore_audit", columns=("value",))
     raw = F.substring(decoded("value"), 1, 23)
-    stamp = F.date_format(F.try_to_timestamp(raw, F.lit(METASTORE_TIME_FORMAT)), "yyyyMMddHHmmss")
+    stamp = F.date_format(strict_time(raw, METASTORE_TIME_FORMAT), "yyyyMMddHHmmss")
     return recs.select("kafka_partition", "kafka_offset", raw.alias("raw_time"), stamp.alias("stamp"))
 
 
 def click_columns(records: DataFrame) -> DataFrame:
-    """Click JSON (single quotes allowed) as typed columns; malformed JSON gives nulls."""
+    """Click JSON (single quotes allowed) as typed columns; malformed JSON and times outside years 1 to 9999 give nulls."""
     parsed = records.select("kafka_partition", "kafka_offset", "produced_ts",
                             F.from_json(decoded("value"), CLICK_SCHEMA, {"allowSingleQuotes": "true"}).alias("j"))
     millis = F.col("j.event_time").try_cast("bigint")
     return parsed.select("kafka_partition", "kafka_offset", "produced_ts", F.col("j.uid").alias("uid"),
-                         F.timestamp_millis(millis).alias("event_time"), F.col("j.os_type").alias("os_type"),
+                         F.when(millis.between(*CLICK_TIME_RANGE), F.timestamp_millis(millis)).alias("event_time"), F.col("j.os_type").alias("os_type"),
                          F.col("j.click_count").alias("click_count"))
 
 
@@ -101,9 +103,9 @@ def click_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def countable_clicks(clicks: DataFrame) -> DataFrame:
-    """Clicks that count: a non-empty uid and a click count, cut to a whole number."""
-    return (clicks.filter(F.col("uid").isNotNull() & (F.col("uid") != "") & F.col("click_count").isNotNull())
-            .select("uid", F.col("click_count").cast("bigint").alias("clicks")))
+    """Clicks that count: a non-empty uid and a click count that, cut to a whole number, fits a long."""
+    return (clicks.filter(F.col("uid") != "").select("uid", F.col("click_count").try_cast("bigint").alias("clicks"))
+            .filter(F.col("clicks").isNotNull()))
 
 
 def click_totals(clicks: DataFrame) -> DataFrame:

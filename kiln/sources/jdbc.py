@@ -28,14 +28,16 @@ PARTITION_COLUMNS = {"meta_partitions": "part_id", "meta_columns": "cd_id", "met
 def read_jdbc(spark: SparkSession, url: str, query: str, properties: Mapping[str, str],
               partition_column: str | None = None, num_partitions: int = 8) -> DataFrame:
     """Read a query result; with a partition column the read is split into ranges."""
-    reader = spark.read.format("jdbc").option("url", url).options(**properties)
+    def reader():
+        return spark.read.format("jdbc").option("url", url).options(**properties)
+
     if partition_column is None:
-        return reader.option("query", query).load()
-    bounds = (reader.option("query", f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi "
+        return reader().option("query", query).load()
+    bounds = (reader().option("query", f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi "
                                      f"FROM ({query}) q").load().first())
     if bounds is None or bounds["lo"] is None:
-        return reader.option("query", query).load()
-    return (reader.option("dbtable", f"({query}) q").option("partitionColumn", partition_column)
+        return reader().option("query", query).load()
+    return (reader().option("dbtable", f"({query}) q").option("partitionColumn", partition_column)
             .option("lowerBound", str(bounds["lo"])).option("upperBound", str(bounds["hi"]))
             .option("numPartitions", str(num_partitions)).load())
 
