@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.common import BLANKS, UPPER
@@ -24,7 +24,6 @@ from kiln.tables import read_table
 
 SKETCH = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>"
 FULL = np.uint64(1 << 63)
-COUNTERS = 1 << 18
 BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BLANK_BYTES = np.isin(np.arange(256), list(BLANKS.encode()))
@@ -211,47 +210,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and ``key``, the rarest shingles of ``sets`` (doc_id, group, shingles).
 
-    Two sets that are ``percent`` similar share a key, and it is ``early`` in the smaller one.
-    This holds for any order of the shingles; by rarity, sets that share only common passages
-    have no key in common. Rarity comes from a fixed number of counters, which shingles share.
+    ``place`` is the number of rarer shingles in the set. Two sets that are ``percent`` similar
+    share a key. This holds for any order of the shingles; by rarity, sets that share only common
+    passages have no key in common.
     """
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in sets.select(F.explode("shingles").alias("x")).groupBy(F.pmod("x", F.lit(COUNTERS)).alias("slot")) \
-            .count().toLocalIterator():
-        counts[row["slot"]] = row["count"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, group, row in zip(batch["doc_id"], batch["group"], batch["shingles"]):
-                x = row.values.to_numpy(zero_copy_only=False)
-                n = len(x)
-                early = n + 1 + (-2 * percent * n) // (100 + percent)
-                late = n + 1 + (-percent * n) // 100
-                x = x[np.lexsort((x, shared.value[x % COUNTERS]))[:late]]
-                yield pa.RecordBatch.from_pydict({
-                    "key": x, "doc_id": pa.repeat(doc_id, len(x)), "group": pa.repeat(group, len(x)),
-                    "n": np.full(len(x), n), "early": np.arange(len(x)) < early})
-
-    return sets.select("doc_id", "group", "shingles").mapInArrow(
-        keys, "key long, doc_id long, group long, n long, early boolean")
+    shingles = sets.select("doc_id", "group", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("key"))
+    counts = shingles.groupBy("key").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("sets", "key")) - 1
+    return shingles.join(counts, "key").select("key", "doc_id", "group", "n", place.alias("place")) \
+        .filter(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
 
 
 def pairs_between_groups(keys: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different groups that may be ``percent`` similar, from their rarest shingles.
 
     Under each key only the sets outside its largest group look for partners, so a
-    large group costs nothing by itself.
+    large group costs nothing by itself. The first key that two sets share has all their
+    common shingles at or after its places; a pair is made only where that leaves enough.
     """
     largest = keys.groupBy("key", "group").count().groupBy("key") \
         .agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")) \
         .filter("groups > 1").select("key", "largest")
     seekers = keys.join(largest, "key").filter("group != largest").drop("largest")
-    others = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "early")))
-    smaller = F.struct("n", "doc_id") < F.struct("other_n", "other_doc_id")
+    others = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "group", "n", "place")))
+    most = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
     return seekers.join(others, "key").filter("group != other_group") \
-        .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) \
-        .filter(F.when(smaller, F.col("early")).otherwise(F.col("other_early"))) \
+        .filter((100 + percent) * most >= percent * (F.col("n") + F.col("other_n"))) \
         .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
