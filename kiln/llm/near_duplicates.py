@@ -196,6 +196,24 @@ def connected_groups(edges: DataFrame, folder: str) -> DataFrame:
             .select("node", F.least("low", "lowest").alias("group"), (F.least("low", "lowest") != F.col("old")).alias("changed"))
 
 
+def with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the group of either end as group_a and group_b; a node without links is its own group."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}")), end, "left") \
+            .withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs
+
+
+def joined_groups(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``groups`` after further ``links`` (a, b). Whole groups are linked, so their members are not walked again."""
+    edges = with_groups(links, groups).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).filter("a != b")
+    joined = connected_groups(edges, folder)
+    known = groups.join(joined.select(F.col("node").alias("group"), F.col("group").alias("lower")), "group", "left") \
+        .select("node", F.coalesce("lower", "group").alias("group"))
+    known.union(joined.join(groups, "node", "left_anti")).write.parquet(f"{folder}/all")
+    return groups.sparkSession.read.parquet(f"{folder}/all")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     def side(name):
@@ -274,18 +292,12 @@ def near_duplicate_groups(docs: DataFrame, how: Matching = Matching()) -> DataFr
     # First the likeliest link of each document, then what those links have not joined already.
     best = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b", "bands").groupBy("end") \
         .agg(F.max_by(F.struct("a", "b"), F.struct("bands", -F.col("a"))).alias("p")).select("p.*").distinct()
-    links = stored(_confirmed(best, sets, how.percent), "links0")
-    groups = connected_groups(links, f"{folder}/groups0")
-
-    def labelled(df, end):
-        return df.join(groups.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}")), end, "left") \
-            .withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    groups = connected_groups(stored(_confirmed(best, sets, how.percent), "links0"), f"{folder}/groups0")
 
-    apart = labelled(labelled(pairs.join(best, ["a", "b"], "left_anti"), "a"), "b").filter("group_a != group_b")
+    apart = with_groups(pairs.join(best, ["a", "b"], "left_anti"), groups).filter("group_a != group_b")
     more = stored(_confirmed(stored(apart, "apart"), sets, how.percent), "links1")
     if not more.isEmpty():
-        links = links.union(more)
-        groups = connected_groups(links, f"{folder}/groups1")
+        groups = joined_groups(groups, more, f"{folder}/groups1")
 
     # Last, members of one bucket that are still in different groups and have not been compared.
     grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
@@ -297,7 +309,7 @@ def near_duplicate_groups(docs: DataFrame, how: Matching = Matching()) -> DataFr
     rest = pairs_between_groups(keys, how.percent).join(pairs, ["a", "b"], "left_anti")
     last = stored(_confirmed(stored(rest, "rest"), sets, how.percent), "links2")
     if not last.isEmpty():
-        groups = connected_groups(links.union(last), f"{folder}/groups2")
+        groups = joined_groups(groups, last, f"{folder}/groups2")
     component = F.coalesce("group", "first", "doc_id")
     return sketched.join(equal, ["digest", "digest2", "n_shingles"], "left") \
         .join(groups.withColumnRenamed("node", "first"), "first", "left") \
