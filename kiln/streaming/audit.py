@@ -153,19 +153,14 @@ def write_batch(access_dir: str, load_dir: str):
 
 
 def run_log_audit(records: DataFrame, checkpoint: str, access_dir: str, load_dir: str,
-                  available_now: bool = True, as_of: dt.date = CATALOG_AS_OF, timeout_s: float | None = 600):
+                  available_now: bool = True, as_of: dt.date = CATALOG_AS_OF):
     """Start (or resume from ``checkpoint``) the audit stream; with ``available_now`` run to the end."""
     writer = (audit_stream(records, as_of).writeStream.foreachBatch(write_batch(access_dir, load_dir))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
-        if query.isActive:
-            query.stop()
-            raise TimeoutError("audit stream did not finish in time")
-        if query.exception() is not None:
-            raise query.exception()
+        query.awaitTermination()
     return query
 
 

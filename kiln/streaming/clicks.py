@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.plans.bus import click_columns, countable_clicks
+from kiln.streaming.counts import unique_records
 from kiln.streaming.relay import latest_totals, running_totals_batch
 
 
 def click_totals_stream(records: DataFrame) -> DataFrame:
-    """Streaming totals per uid (update mode); each record counted once within the watermark."""
-    clicks = records.filter(F.col("topic") == "app_click").withWatermark("produced_ts", "1 hour")
-    clicks = clicks.dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"])
+    """Streaming totals per uid (update mode); each record counted once."""
+    clicks = unique_records(records.filter(F.col("topic") == "app_click"))
     counted = countable_clicks(click_columns(clicks))
     return counted.groupBy("uid").agg(F.sum("clicks").alias("total_clicks"), F.count(F.lit(1)).alias("n_events"))
 
 
-def run_click_totals(records: DataFrame, totals_dir: str, checkpoint: str, timeout_s: float = 600):
+def run_click_totals(records: DataFrame, totals_dir: str, checkpoint: str):
     """Keep stored totals current: each batch writes the new totals of the users it touched."""
     query = (click_totals_stream(records).writeStream.outputMode("update")
              .foreachBatch(running_totals_batch(totals_dir)).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("click totals did not finish in time")
+    query.awaitTermination()
     return query
 
 

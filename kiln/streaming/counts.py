@@ -2,7 +2,7 @@
 
 The transforms take static or streaming DataFrames alike, so the batch result
 over a table and the final result of a stream over the same records are the
-same plan. Streams are de-duplicated per record within the watermark.
+same plan.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 WHITESPACE = "[ \\t\\n\\u000b\\f\\r]"
 
 
-def unique_records(records: DataFrame, ts: str = "produced_ts", delay: str = "1 hour") -> DataFrame:
-    """Each record once; a stream keeps de-duplication state only within the watermark."""
-    if records.isStreaming:
-        return records.withWatermark(ts, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def unique_records(records: DataFrame) -> DataFrame:
+    """Each record once, however late it comes.
+
+    A stream remembers the key of every record, as partitions may lag by any time. Long-lived
+    streams should keep that state on disk (``RocksDBStateStoreProvider``).
+    """
     return records.dropDuplicates(RECORD_KEY)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.streaming.counts import unique_records
 from kiln.tables import decoded
 
 RELAY_COLUMNS = ["kafka_partition", "kafka_offset", "msg_key", "text"]
@@ -48,29 +49,22 @@ def folder_forwarder(path: str):
     return forward
 
 
-def run_relay(records: DataFrame, archive_dir: str, forward, checkpoint: str, timeout_s: float = 600):
+def run_relay(records: DataFrame, archive_dir: str, forward, checkpoint: str):
     """Decode, archive and forward every record; resumes from ``checkpoint``."""
-    stream = decode_messages(records.withWatermark("produced_ts", "1 hour")
-                             .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+    stream = decode_messages(unique_records(records))
     query = (stream.writeStream.foreachBatch(relay_batch(archive_dir, forward))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("relay did not finish in time")
+    query.awaitTermination()
     return query
 
 
-def run_replay(records: DataFrame, out_dir: str, checkpoint: str, timeout_s: float = 600):
+def run_replay(records: DataFrame, out_dir: str, checkpoint: str):
     """Copy a subscription's records to one folder per batch, reading to the end."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
     query = (records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("replay did not finish in time")
+    query.awaitTermination()
     return query
 
 
