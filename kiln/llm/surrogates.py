@@ -2,8 +2,8 @@
 
 A keyed permutation turns each detected value into another of the same shape, so the same
 value gets the same surrogate in every document and different values get different ones.
-Names draw from lists by script and gender and can meet; that is checked over all
-documents, and the key is advanced until no two people share a surrogate.
+That holds for family names too, however many there are: vowels become vowels and
+consonants consonants. Given names draw from lists by script and gender and can meet.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType
 
 from kiln.tables import read_table
@@ -34,8 +33,10 @@ GIVEN_NAMES = {
 # Forms of address and their gender; None leaves it open.
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
           "Mme": "f", "Señor": "m", "Señora": "f", "Dr": None, "Prof": None, "Господин": "m", "Госпожа": "f"}
-SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha ka ke la le lo ma me mi na ne ni ra re ro sa se ta to va".split(),
-             "cyrillic": "ба бо ва ве го да де жи за ка ко ла ло ма ми на но па ра ро са се та то фе ха".split()}
+# Letters of family names that stand in for each other.
+NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúý", "àèìòù", "äëïöü", "âêîôû", "ãñõ", "åæø", "çðþ",
+                "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь")
+NAME_LETTERS += tuple(letters.upper() for letters in NAME_LETTERS)
 
 _names = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 _surname = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
@@ -55,30 +56,50 @@ HAS_NUMBER_OR_MAIL = re.compile(r"[\d@]")
 class Surrogates:
     """Keyed replacements; equal keys give equal surrogates on every machine."""
 
-    def __init__(self, key: str, turn: int = 0):
-        self.key = hashlib.blake2b(f"{turn} {key}".encode(), digest_size=32).digest()
+    def __init__(self, key: str):
+        self.key = hashlib.blake2b(key.encode(), digest_size=32).digest()
 
     def _number(self, *parts: object) -> int:
         text = "\x1f".join(map(str, parts)).encode("utf-8", "replace")
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=16).digest(), "big")
 
     def permuted(self, kind: str, n: int, size: int) -> int:
-        """Another number below ``size``, by a Feistel network walked until it lands in range: a permutation."""
+        """Another number below ``size``, never ``n`` itself unless it is the only one: a permutation.
+
+        A Feistel network, walked until it lands in range, puts all numbers in a
+        secret order; the result is the number after ``n`` in that order.
+        """
         half = max(1, ((size - 1).bit_length() + 1) // 2)
         mask = (1 << half) - 1
-        while True:
+
+        def mixed(i: int, b: int) -> int:
+            if half <= 128:
+                return self._number(kind, size, i, b) & mask
+            return int.from_bytes(hashlib.shake_256(self.key + f"{kind} {i} {b}".encode()).digest(half // 8 + 1), "big") & mask
+
+        def place(n: int) -> int:
             a, b = n >> half, n & mask
             for i in range(6):
-                a, b = b, a ^ (self._number(kind, size, i, b) & mask if half <= 128 else
-                               int.from_bytes(hashlib.shake_256(self.key + f"{kind} {i} {b}".encode()).digest(
-                                   half // 8 + 1), "big") & mask)
-            n = a << half | b
-            if n < size:
-                return n
-
-    def reshaped(self, kind: str, value: str) -> str:
+                a, b = b, a ^ mixed(i, b)
+            return a << half | b
+
+        def number_at(n: int) -> int:
+            a, b = n >> half, n & mask
+            for i in reversed(range(6)):
+                a, b = b ^ mixed(i, a), a
+            return a << half | b
+
+        n = place(n)
+        while n >= size:
+            n = place(n)
+        n = number_at((n + 1) % size)
+        while n >= size:
+            n = number_at(n)
+        return n
+
+    def reshaped(self, kind: str, value: str, alike: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
         """A value of the same shape: digits for digits, letters for letters of the same case."""
-        sets = [next((s for s in (DIGITS, LOWER, UPPER) if c in s), None) for c in value]
+        sets = [next((s for s in alike if c in s), None) for c in value]
         n, size = 0, 1
         for c, s in zip(value, sets):
             if s:
@@ -118,13 +139,8 @@ class Surrogates:
         return names[(names.index(name) + 1 + self._number("given") % (len(names) - 1)) % len(names)]
 
     def surname(self, name: str) -> str:
-        """An invented family name of the same script; parts joined by a hyphen stay joined."""
-        parts = []
-        for part in name.split("-"):
-            syllables = SYLLABLES["cyrillic" if part[0] >= "А" else "latin"]
-            n = self._number("surname", part)
-            parts.append("".join(syllables[n // len(syllables) ** i % len(syllables)] for i in range(5)).capitalize())
-        return "-".join(parts)
+        """An invented family name of the same script and length; parts joined by a hyphen stay joined."""
+        return "-".join(self.reshaped("surname", part, NAME_LETTERS) for part in name.split("-"))
 
 
 def _luhn(digits: str) -> int:
@@ -159,38 +175,16 @@ def replace_personal_data(text: str, make: Surrogates) -> tuple[str, list[tuple[
     return PERSON.sub(person, text), found
 
 
-def _surnames(docs: DataFrame, key: str, turn: int) -> DataFrame:
-    """Distinct family names in the texts with their surrogates."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = Surrogates(key, turn)
-        for batch in batches:
-            names = {m["last"] or m["family"] for t in batch["text"] for m in PERSON.finditer(t.as_py() or "")}
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(map(make.surname, names), pa.string())],
-                                             names=["value", "surrogate"])
-
-    return docs.select("text").mapInArrow(find, "value string, surrogate string").distinct()
-
-
-def free_turn(docs: DataFrame, key: str) -> int:
-    """The first turn of the key with which no two family names in ``docs`` share a surrogate or keep their own."""
-    turn = 0
-    while not _surnames(docs, key, turn).groupBy("surrogate").agg(
-            F.count("*").alias("n"), F.max(F.expr("value = surrogate")).alias("same")).filter("n > 1 OR same").isEmpty():
-        turn += 1
-    return turn
-
-
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced and ``replaced``, a map from kind to number of places.
 
     Everything else in a text stays as it is; a null text stays null.
     """
-    turn = free_turn(docs, key)
     kept = [c for c in docs.columns if c != "replaced"]
     schema = docs.select(kept).schema.add("replaced", MapType(StringType(), LongType()))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make = Surrogates(key, turn)
+        make = Surrogates(key)
         for batch in batches:
             texts, counts = [], []
             for value in batch["text"]:
