@@ -3,14 +3,15 @@
 A keyed permutation turns each detected value into another of the same shape, so the same
 value gets the same surrogate in every document and different values get different ones.
 That holds for family names too, however many there are: vowels become vowels and
-consonants consonants. Given names draw from lists by script and gender and can meet.
+consonants consonants. Given names draw from lists by script and gender. A name found once
+in a text is replaced wherever it stands in that text, so mentions still fit together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,33 +24,108 @@ LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Barbara Carmen Charlotte Claire Elena Emily Hannah Isabel Julia Laura Louise Lucia Maria "
-                    "Mary Monika Nathalie Patricia Sabine Sarah Sophie Susan Ursula Victoria".split(),
-    ("latin", "m"): "Alexander Andreas Antonio Carlos Charles David Francisco François James Javier John Jürgen Klaus "
-                    "Manuel Michael Michel Miguel Nicolas Pierre Robert Stefan Thomas William Wolfgang".split(),
-    ("cyrillic", "f"): "Анна Галина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "m"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("latin", "f"): (
+        "Abigail Adriana Agnes Alexandra Alice Alicia Alina Amanda Amy Amélie Ana Andrea Angela Angelika Anita Anja "
+        "Ann Anna Anne Annette Antonia Ashley Astrid Aurélie Barbara Beatrice Beatriz Birgit Brenda Brigitte "
+        "Camille Carla Carmen Carol Carolina Caroline Catherine Charlotte Chloé Christina Christine Claire Clara "
+        "Claudia Cristina Cynthia Cécile Céline Daniela Deborah Denise Diana Dolores Donna Doris Dorothy Edith "
+        "Elena Elisabeth Elizabeth Emily Emma Erika Esther Eva Evelyn Fatima Florence Frances Franziska Françoise "
+        "Gabriela Gabriele Gisela Gloria Hannah Heather Heike Helen Helena Helga Hélène Ingrid Inés Irene Isabel "
+        "Isabelle Jacqueline Jana Jane Janet Janice Jennifer Jessica Joan Johanna Josefa Joyce Judith Judy Julia "
+        "Julie Karen Karin Katharina Katherine Kathleen Kelly Kerstin Kimberly Laura Lauren Lea Lena Linda Lisa "
+        "Louise Lucia Lucie Lucía Léa Madison Manon Margaret Margarita Maria Marie Marina Marion Marta Martha "
+        "Martina Martine Mary María Megan Melanie Melissa Michelle Monika Monique Mónica Nadine Nancy Natalia "
+        "Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Raquel Rebecca Renate Rosa "
+        "Rosario Ruth Sabine Samantha Sandra Sara Sarah Sharon Silke Silvia Simone Sofia Sofía Sonia Sophia Sophie "
+        "Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Tina Ulrike Ursula Ute Valérie Vanessa Veronica "
+        "Verónica Victoria Virginie Yolanda Yvonne Zoé Élodie").split(),
+    ("latin", "m"): (
+        "Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alex Alexander Alexandre Alfonso Alfred Andreas "
+        "Andrew Andrés Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brandon Brian Bruno Carl Carlos "
+        "Charles Christian Christoph Christophe Christopher Claude Clemens Craig César Daniel David Dennis Diego "
+        "Dieter Dirk Donald Douglas Eduardo Edward Emmanuel Enrique Eric Ernst Eugene Felipe Felix Fernando Florian "
+        "Francisco Frank Franz François Fred Friedrich Frédéric Gabriel Gary Georg George Gerald Gerhard Gilles "
+        "Gregory Guillaume Gustavo Gérard Günter Hans Harald Harold Heinrich Heinz Helmut Henri Henry Holger Hugo "
+        "Ignacio Jacob Jacques Jaime James Jan Jason Javier Jean Jeffrey Jens Jeremy Jesús Joachim Joaquín Joe "
+        "Johannes John Jonathan Jorge Joseph Joshua José Juan Julien Justin Jérôme Jürgen Karl Keith Kenneth Kevin "
+        "Klaus Kyle Larry Lars Laurent Lawrence Louis Luc Luca Luis Lukas Manfred Manuel Marc Marcel Marco Marcus "
+        "Mario Markus Martin Mathieu Matthew Matthias Maurice Max Maximilian Michael Michel Miguel Mohamed Mohammed "
+        "Muhammad Nathan Nicholas Nicolas Noah Oliver Olivier Oscar Pablo Pascal Patrick Paul Pedro Peter Philip "
+        "Philipp Philippe Pierre Rafael Rainer Ralf Ralph Ramón Raymond Raúl René Ricardo Richard Robert Roberto "
+        "Roger Roland Ronald Rubén Rudolf Ryan Samuel Santiago Scott Sean Sebastian Sergio Simon Stefan Stephen "
+        "Steven Stéphane Sven Thierry Thomas Tim Timothy Tobias Tomás Tyler Ulrich Uwe Vicente Victor Vincent "
+        "Walter Werner Wilhelm William Wolfgang Yves Zachary Álvaro Ángel Óscar").split(),
+    ("cyrillic", "f"): (
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья Евгения Екатерина Елена "
+        "Елизавета Жанна Зинаида Инна Ирина Ксения Лариса Лидия Любовь Людмила Маргарита Марина Мария Надежда "
+        "Наталия Наталья Нина Оксана Ольга Полина Раиса Светлана София Тамара Татьяна Юлия Яна").split(),
+    ("cyrillic", "m"): (
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий "
+        "Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Иван Игорь Илья Кирилл "
+        "Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий "
+        "Яков").split(),
 }
-# Forms of address and their gender; None leaves it open.
-TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-          "Mme": "f", "Señor": "m", "Señora": "f", "Dr": None, "Prof": None, "Господин": "m", "Госпожа": "f"}
+# Common family names, which may follow another family name.
+FAMILY_NAMES = (
+    "Adams Allen Alonso Alvarez Álvarez Anderson Baker Bauer Becker Bernard Blanco Brown Campbell Carter Castro Clark Collins Davis "
+    "Delgado Diaz Díaz Dominguez Domínguez Dubois Durand Edwards Evans Fernandez Fernández Fischer Flores Garcia García Gil Gomez Gómez "
+    "Gonzalez González Green Gutierrez Gutiérrez Hall Harris Hernandez Hernández Hill Hoffmann Jackson Jimenez Jiménez Johnson Jones "
+    "Kennedy King Klein Koch Lee Lewis Lopez López Martin Martín Martinez Martínez Meyer Miller Mitchell Molina Moore Morales Moreno "
+    "Müller Muñoz Navarro Nelson Nguyen Ortega Ortiz Parker Perez Pérez Petit Phillips Ramirez Ramírez Ramos Richter Rivera Roberts "
+    "Robinson Rodriguez Rodríguez Romero Rubio Ruiz Sanchez Sánchez Sanz Schmidt Schneider Schulz Scott Serrano Smith Suarez Suárez "
+    "Taylor Thompson Torres Turner Vazquez Vázquez Wagner Walker Weber White Williams Wilson Wolf Wright Young").split()
+# Forms of address; "M" needs its full stop.
+TITLES = ("Mr Mrs Ms Miss Mister Sir Herr Herrn Frau Monsieur Madame Mademoiselle Mme Mlle Señor Señora Señorita Sr Sra Srta Don Doña "
+          "Dr Dra Doctor Doktor Prof Professor Господин Госпожа").split()
+# Words before a family name that stay as they are.
+PARTICLES = "de del la le los du di da dos van von der den zu De Del La Le Los Du Di Da Van Von".split()
+# Capitalized words that can follow a given name or a title without being a family name.
+NOT_FAMILY = (
+    "The And Or But In On At To Of For From With By As Is Are Was Were Has Have Had She It They We You His Her Their This That These "
+    "Those If When Where Who What Why How Not Said Says Did Does Et Est Dans Pour Avec Il Elle Ils Que Qui Der Die Das Ein Eine Und "
+    "Ist Hat War Im Mit Auf Für Sie Wir Ich El Los Las Una Es En Con Por Para И В На Он Она Это "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February April July August September October November December "
+    "Street Avenue Road University College School Hospital Company Foundation Institute Museum Airport").split()
+
 # Letters of family names that stand in for each other.
 NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúý", "àèìòù", "äëïöü", "âêîôû", "ãñõ", "åæø", "çðþ",
                 "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь")
 NAME_LETTERS += tuple(letters.upper() for letters in NAME_LETTERS)
 
-_names = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-_surname = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+
+def _any_of(names: Iterable[str]) -> str:
+    """A pattern for any of the names, sorted by first letter so that few are tried at a place."""
+    tails: dict[str, list[str]] = {}
+    for name in names:
+        tails.setdefault(name[0], []).append(name[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
+
+
+_upper, _lower = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
+_part = rf"(?:[OD]['’]|Ma?c)?[{_upper}][{_lower}]+"
+_given = _any_of(n for names in GIVEN_NAMES.values() for n in names)
+_family = (rf"(?:{_any_of(PARTICLES)}\x20){{0,3}}"
+           rf"(?!{_any_of(TITLES + NOT_FAMILY)}\b){_part}(?:-{_part})*(?:(?:\x20y)?\x20{_any_of(FAMILY_NAMES)}\b)?")
+_title = rf"(?:{_any_of(TITLES)}\.?|M\.)\x20"
 DETECT = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b)",
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)[\x20.-]?)?\d{2,4}(?:[\x20.-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\)\x20?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w]))",
+    r"|\(\d{3}\)\x20?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w])"
+    # National forms, which are no part of a longer row of numbers: with a leading 0, then North America, Spain, Russia.
+    r"|(?<![\w+.,])(?<!\d[\x20/-])(?:0[1-9](?:(?:\x20\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})"
+    r"|(?=\(?(?:\d[\x20/()-]{0,3}){9,12}(?!\d))\(?0[1-9]\d{1,4}\)?[\x20/-]{1,3}\d{2,8}(?:[\x20-]\d{2,6}){0,4}"
+    r"|(?:1[\x20.-])?(?:\([2-9]\d\d\)\x20?|[2-9]\d\d[\x20.-])[2-9]\d\d[\x20.-]\d{4}"
+    r"|[6-9]\d\d(?:(?:\x20\d\d){3}|(?:[\x20-]\d{3}){2})"
+    r"|8[\x20-]?\(?\d{3,5}\)?[\x20-]?\d{1,3}-\d\d-\d\d)(?!\w|[\x20.,/-]\d))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<card>(?<![\w.-])\d(?:[\x20-]?\d){12,18}(?![\w-]|\.\d))")))
-PERSON = re.compile(rf"\b(?:(?P<title>{'|'.join(TITLES)})\.?\x20(?:(?P<called>{_names})\x20)?(?P<family>{_surname})"
-                    rf"|(?P<given>{_names})\x20(?P<last>{_surname}))\b")
+PERSON = re.compile(rf"\b(?=[{_upper}])(?:(?:{_title})+(?P<called>(?:{_given}\x20|[{_upper}]\.\x20?)*)(?P<family>{_family})"
+                    rf"|(?P<given>{_given}(?:-{_given})?\x20(?:{_given}\x20|[{_upper}]\.\x20?)*)(?P<last>{_family}))\b")
+NAME = re.compile(rf"\b{_part}\b|\b[{_upper}]{{2,}}\b")
+# Each given name with those that can stand in for it: of the same script and gender, and with accents only if it has some.
+STAND_INS = {n: [x for x in names if x.isascii() == n.isascii()] for names in GIVEN_NAMES.values() for n in names}
 HAS_NUMBER_OR_MAIL = re.compile(r"[\d@]")
 
 
@@ -128,14 +204,17 @@ class Surrogates:
         if kind == "email":
             name, _, end = value.rpartition(".")
             return f"{self.reshaped(kind, name)}.{end}"
-        if kind == "phone" and value[0] == "+":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-            return country + self.reshaped(kind, value[len(country):])
+        if kind == "phone":
+            start = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0(?=[1-9])|", value)[0]
+            new = self.reshaped(kind, value[len(start):])
+            while start[-1:] == "0" and new[0] == "0":  # 00 would start an international number
+                new = self.reshaped(kind, new)
+            return start + new
         return {"card": self.card, "ip": self.ip}.get(kind, lambda v: self.reshaped(kind, v))(value)
 
     def given(self, name: str) -> str:
         """Another given name of the same script and gender."""
-        names = next(n for n in GIVEN_NAMES.values() if name in n)
+        names = STAND_INS[name]
         return names[(names.index(name) + 1 + self._number("given") % (len(names) - 1)) % len(names)]
 
     def surname(self, name: str) -> str:
@@ -160,19 +239,50 @@ def replace_personal_data(text: str, make: Surrogates) -> tuple[str, list[tuple[
         found.append((m.lastgroup, m[0], make.value(m.lastgroup, m[0])))
         return found[-1][2]
 
-    def person(m: re.Match) -> str:
-        given, family = m["given"] or m["called"], m["last"] or m["family"]
-        new = make.surname(family)
-        found.append(("surname", family, new))
-        out = m[0][:m.start("last" if m["last"] else "family") - m.start()] + new
-        if given:
-            at = m.start("given" if m["given"] else "called") - m.start()
-            out = out[:at] + make.given(given) + out[at + len(given):]
-        return out
-
     if HAS_NUMBER_OR_MAIL.search(text):
         text = DETECT.sub(number, text)
-    return PERSON.sub(person, text), found
+    return replace_people(text, make, found), found
+
+
+def replace_people(text: str, make: Surrogates, found: list[tuple[str, str, str]]) -> str:
+    """The text with surrogates for people's names, also where only one of their names stands; adds to ``found``."""
+    people = [(m, "last" if m["last"] else "family") for m in PERSON.finditer(text)]
+    if not people:
+        return text
+    families = {n for m, family in people for names in [NAME.findall(m[family])]
+                for n in names if n == names[-1] or n not in PARTICLES}
+    given = {n for m, _ in people for n in NAME.findall(m["given"] or m["called"] or "")}
+
+    def family_name(m: re.Match) -> str:
+        if m[0] not in families:
+            return m[0]
+        found.append(("surname", m[0], make.surname(m[0])))
+        return found[-1][2]
+
+    def given_name(m: re.Match) -> str:
+        return make.given(m[0]) if m[0] in STAND_INS else m[0]
+
+    def mention(m: re.Match) -> str:
+        word, end = m[0], ""
+        if word not in families | given and word[-1] == "s":  # genitive or plural
+            word, end = word[:-1], "s"
+        name = word.capitalize() if word.isupper() else word
+        if name in families:
+            new = make.surname(name)
+            found.append(("surname", name, new))
+        elif name in given:
+            new = make.given(name)
+        else:
+            return m[0]
+        return (new.upper() if word.isupper() else new) + end
+
+    out, at = [], 0
+    for m, family in people:
+        first = m.start("given" if m["given"] else "called" if m["called"] else family)
+        out += [NAME.sub(mention, text[at:m.start()]), text[m.start():first],
+                NAME.sub(given_name, text[first:m.start(family)]), NAME.sub(family_name, m[family])]
+        at = m.end()
+    return "".join(out) + NAME.sub(mention, text[at:])
 
 
 def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
