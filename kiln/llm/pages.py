@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
-Elements outside a page's article are hashed with everything below them. A hash found
-on many pages of one host belongs to the site's template, and its elements are removed;
-so are those whose tag, role or class says that they hold no article text.
+Elements are hashed with everything below them, inside articles too. A hash found beside
+several different stories of one host belongs to the site's template, and its elements
+are removed; so are those whose tag, role or class says that they hold no article text.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BLOCKS = HEADINGS | DROPPED | ARTICLE | frozenset(
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
+# Parts of an article that recur by chance and count only with the element around them.
+SMALL_PARTS = HEADINGS | frozenset("li dt dd tr td th thead tbody tfoot caption figcaption summary hr".split())
 ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar".split())
 # Class or id words of menus, adverts, notices, side columns and reader comments.
 FURNITURE = re.compile(
@@ -60,13 +62,53 @@ class Page:
     runs: list[str | None] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
 
-    def subtree_hash(self, e: Element) -> int | None:
-        """64 bits of an element's tag, class and text below it; None when there is no text."""
-        text = " ".join(" ".join(r for r in self.runs[e.first:e.last] if r).split())
-        if not text:
+    def text(self, first: int, last: int) -> str:
+        return " ".join(" ".join(r for r in self.runs[first:last] if r).split())
+
+    def subtree_hash(self, e: Element, site: str = "") -> int | None:
+        """64 bits of an element's site, tag, class and text below it; None for elements that can't be a template."""
+        if e.tag not in BLOCKS or e.tag in ("html", "body", "main") or e.in_article and e.tag in SMALL_PARTS:
+            return None
+        text = self.text(e.first, e.last)
+        if not text or e.in_article and not e.label and text.count(" ") < 4:  # short lines recur by chance
             return None
-        digest = hashlib.blake2b(f"{e.tag} {e.label} {text}".encode("utf-8", "replace"), digest_size=8).digest()
-        return int.from_bytes(digest, "little", signed=True)
+        return _hash(f"{site} {e.tag} {e.label} {text}")
+
+    def recurring_candidates(self, site: str) -> dict[int, int]:
+        """Hashes of elements, each with a hash of the longest block of text beside it, which tells stories apart.
+
+        Copies of one story have the same blocks, so they count once. For a part
+        of an article only the articles' blocks count, and a whole article counts
+        only beside a longer block.
+        """
+        dropped, articles = bytearray(len(self.runs)), bytearray(len(self.runs))
+        for e in self.elements:
+            if e.furniture:
+                dropped[e.first:e.last] = b"\1" * (e.last - e.first)
+            elif e.tag in ARTICLE:
+                articles[e.first:e.last] = b"\1" * (e.last - e.first)
+        borders = [-1, *(i for i, run in enumerate(self.runs) if run is None), len(self.runs)]
+        blocks = sorted(((len(text), a + 1, b, text) for a, b in zip(borders, borders[1:])
+                         if b > a + 1 and not dropped[a + 1] and (text := self.text(a + 1, b))), reverse=True)
+        found: dict[int, int] = {}
+        hashes: dict[int, int] = {}
+        for e in self.elements:
+            if e.furniture or e.first < e.last and dropped[e.first]:
+                continue  # removed anyway
+            beside = next((b for b in blocks if (b[2] <= e.first or b[1] >= e.last)
+                           and (articles[b[1]] or not e.in_article)), None)
+            if beside is None or e.tag == "article" and beside[0] <= len(self.text(e.first, e.last)):
+                continue
+            own = self.subtree_hash(e, site)
+            if own is not None:
+                if beside[1] not in hashes:
+                    hashes[beside[1]] = _hash(beside[3])
+                found[own] = hashes[beside[1]]
+        return found
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def parse_page(source: str) -> Page:
@@ -129,27 +171,42 @@ def parse_page(source: str) -> Page:
     return page
 
 
-def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
+def main_text(source: str, template: frozenset[int] = frozenset(), site: str = "") -> str:
     """The article of a page as blocks joined by an empty line.
 
-    With an ``article`` or ``main`` element only its text counts, else all of the
-    body. ``template`` holds hashes of elements to remove outside the article.
-    Headings survive inside an article's own header.
+    ``template`` holds hashes of elements of the ``site`` to remove. If ``article``
+    and ``main`` elements hold at least half of the text that is left, only they
+    count, else all of the body. Headings survive inside an article's own header.
+    An article that would lose most of its text is a slightly changed copy of
+    others, and its parts stay.
     """
     page = parse_page(source)
-    keep = [not any(e.tag in ARTICLE and not e.furniture for e in page.elements)] * len(page.runs)
-    for e in page.elements:  # parents come before their children
-        if e.tag in ARTICLE and not e.furniture and not e.in_article:
-            keep[e.first:e.last] = [True] * (e.last - e.first)
+    recurs = [bool(template) and not e.furniture and page.subtree_hash(e, site) in template for e in page.elements]
+    lost, total, end = 0, 0, 0
+    for e, found in zip(page.elements, recurs):
+        if e.tag in ARTICLE and not e.in_article and not e.furniture:
+            total += len(page.text(e.first, e.last))
+        elif found and e.in_article and e.first >= end:
+            lost, end = lost + len(page.text(e.first, e.last)), e.last
+    if 2 * lost > total:
+        recurs = [found and not e.in_article for e, found in zip(page.elements, recurs)]
+    keep = [True] * len(page.runs)
     headers = []
-    for e in page.elements:
-        inside = e.in_article or e.tag in ARTICLE
-        if e.furniture or not inside and template and e.tag in BLOCKS and page.subtree_hash(e) in template:
+    for e, found in zip(page.elements, recurs):  # parents come before their children
+        if e.furniture or found:
             if e.tag == "header" and e.in_article and any(keep[e.first:e.last]):
                 headers.append((e.first, e.last))
             keep[e.first:e.last] = [False] * (e.last - e.first)
         elif e.tag in HEADINGS and any(a <= e.first and e.last <= b for a, b in headers):
             keep[e.first:e.last] = [True] * (e.last - e.first)
+    inside = [False] * len(page.runs)
+    for e in page.elements:
+        if e.tag in ARTICLE and not e.furniture:
+            inside[e.first:e.last] = [True] * (e.last - e.first)
+    sizes = [len(run.strip()) if run and kept else 0 for run, kept in zip(page.runs, keep)]
+    in_articles = sum(n for n, i in zip(sizes, inside) if i)
+    if in_articles and 2 * in_articles >= sum(sizes):
+        keep = [kept and i for kept, i in zip(keep, inside)]
     blocks: list[list[str]] = [[]]
     for run, kept in zip(page.runs, keep):
         if run is None:
@@ -165,47 +222,41 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.02) -> DataFrame:
-    """Per page, the hashes of its elements that recur on many pages of its host, as ``(page_id, template)``.
+def site_templates(pages: DataFrame, min_stories: int = 5) -> DataFrame:
+    """Per page, the hashes of its elements that belong to the template of its host, as ``(page_id, template)``.
 
-    An element recurs when ``min_pages`` pages and ``min_share`` of the host's
-    pages have it. Elements inside an article are never counted.
+    These are the elements found beside ``min_stories`` different stories of the
+    host, however many pages the host has.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hosts, found = [], [], []
-            for page_id, site, source in zip(batch["page_id"].to_pylist(), batch["host"].to_pylist(), batch["html"]):
-                page = parse_page(source.as_py() or "")
-                own = {page.subtree_hash(e) for e in page.elements
-                       if e.tag in BLOCKS and not e.in_article and e.tag not in ARTICLE | {"html", "body"}} - {None}
-                ids += [page_id] * (len(own) + 1)
-                hosts += [site] * (len(own) + 1)
-                found += [None, *own]  # the null row counts the page itself
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(hosts, pa.string()), pa.array(found, pa.int64())],
-                names=["page_id", "host", "hash"])
+            rows = [(page_id, own, story)
+                    for page_id, site, source in zip(batch["page_id"].to_pylist(), batch["host"].to_pylist(), batch["html"])
+                    for own, story in parse_page(source.as_py() or "").recurring_candidates(site).items()]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)],
+                                             names=["page_id", "hash", "story"])
 
+    # Both uses below read this one exchange, so pages are parsed once for it: the filter and counting page_id keep them alike.
     elements = pages.select(F.col("page_id").cast("long"), host(F.col("url")).alias("host"), "html") \
-        .mapInArrow(hashes, "page_id long, host string, hash long")
-    counts = elements.groupBy("host", "hash").agg(F.count("*").alias("n"))
-    sizes = counts.filter(F.col("hash").isNull()).select("host", F.col("n").alias("pages"))
-    recurring = counts.filter(F.col("hash").isNotNull() & (F.col("n") >= min_pages)).join(sizes, "host") \
-        .filter(F.col("n") >= min_share * F.col("pages")).select("host", "hash")
-    return elements.join(recurring, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template"))
+        .mapInArrow(hashes, "page_id long, hash long, story long") \
+        .filter(F.col("page_id").isNotNull() & F.col("hash").isNotNull()).repartition("hash", "story")
+    recurring = elements.groupBy("hash", "story").agg(F.min("page_id").alias("page")) \
+        .groupBy("hash").agg(F.count("page").alias("n")).filter(F.col("n") >= min_stories).select("hash")
+    return elements.join(recurring, "hash").groupBy("page_id").agg(F.collect_set("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with ``text`` in place of html; null and empty pages have an empty text."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source.as_py() or "", frozenset(template or ())) for source, template in zip(
-                batch["html"], batch["template"].to_pylist())]
+            texts = [main_text(source.as_py() or "", frozenset(template or ()), site) for source, template, site in zip(
+                batch["html"], batch["template"].to_pylist(), batch["host"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html") \
         .join(site_templates(pages).hint("shuffle_hash"), "page_id", "left") \
-        .select("page_id", "url", "html", "template").mapInArrow(extract, "page_id long, url string, text string")
+        .select("page_id", "url", host(F.col("url")).alias("host"), "html", "template").mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
