@@ -43,6 +43,9 @@ PHRASES = (
 NOTICES = (
     Template("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3", 0.6),
     Template("gpl-2", "licensed under the gnu general public license version 2", "general public license version 2", 0.6),
+    *(Template(f"gpl-{n}", f"under the terms of the {key} of the license", key, 0.8)
+      for n in (3, 2) for either in ("either ", "")
+      for key in [f"gnu general public license as published by the free software foundation {either}version {n}"]),
     Template("lgpl", "the gnu lesser general public license", "lesser general public license", 0.6),
     Template("agpl-3", "the gnu affero general public license", "affero general public license", 0.6),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license", 0.6),
