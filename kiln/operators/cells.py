@@ -15,18 +15,20 @@ to a running sum. With one window per cell, the state after any event is
 * last reset a delete: present iff an increment happened since, value = the
   increments since.
 
-Row and family deletes are fanned out only to the cells of their row (or
-family), and reads are answered by placing probe events on the same
-timelines, so the cost grows with the log and the cells per row, never with
-the square of either.
+A delete reaches a cell's timeline only where it ends a value, so a row with many
+deletes and many cells adds at most one event per write. Reads are answered by
+placing probe events on the same timelines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.joins import join_null_safe
+from kiln.operators.scans import Running, running
 
 CELL = ["row_key", "family", "qualifier"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -37,15 +39,23 @@ def known_cells(ops: DataFrame) -> DataFrame:
     return ops.filter(F.col("op").isin("put", "incr")).select(*CELL).distinct()
 
 
-def _covering_deletes(ops: DataFrame, cells: DataFrame) -> DataFrame:
-    deletes = ops.filter(F.col("op") == "delete").select("seq", "row_key", "family", "qualifier")
-    whole_rows = deletes.filter(F.col("family").isNull()).select("seq", "row_key").join(cells, "row_key")
-    families = (deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNull())
-                .select("seq", "row_key", "family").join(cells, ["row_key", "family"]))
-    columns = (deletes.filter(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
-               .join(cells, CELL, "left_semi"))
-    cols = ["seq", *CELL]
-    return whole_rows.select(*cols).unionByName(families.select(*cols)).unionByName(columns.select(*cols))
+def _ending_deletes(ops: DataFrame, chunk_seq: int, extra: Sequence[str] = ()) -> DataFrame:
+    """For every write the next delete that covers its cell, as a delete of that cell alone.
+
+    Later deletes find the cell gone already, so each write needs one row at most,
+    however many deletes its row or family sees.
+    """
+    changes = ops.filter(F.col("op") != "get")
+    mark = F.struct("seq", *extra)
+    is_delete = F.col("op") == "delete"
+    whole_row, whole_family = F.col("family").isNull(), F.col("family").isNotNull() & F.col("qualifier").isNull()
+    found = running(changes, "seq", F.floor(F.col("seq") / chunk_seq), {
+        "_row": Running(CELL[:1], "min", F.when(is_delete & whole_row, mark)),
+        "_family": Running(CELL[:2], "min", F.when(is_delete & whole_family, mark)),
+        "_column": Running(CELL, "min", F.when(is_delete & ~whole_row & ~whole_family, mark)),
+    }, backwards=True)
+    ends = found.filter(~is_delete).select(F.least("_row", "_family", "_column").alias("end"), *CELL)
+    return ends.filter(F.col("end").isNotNull()).distinct().select("end.*", *CELL)
 
 
 def _probes(ops: DataFrame, cells: DataFrame) -> DataFrame:
@@ -65,11 +75,13 @@ def _probes(ops: DataFrame, cells: DataFrame) -> DataFrame:
 CHUNK_SEQ = 1_000_000
 
 
-def timeline_states(ops: DataFrame, with_gets: bool = False, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
+def timeline_states(ops: DataFrame, with_gets: bool = False, chunk_seq: int = CHUNK_SEQ,
+                    extra: Sequence[str] = ()) -> DataFrame:
     """The state of each cell right after each event on its timeline.
 
     Columns: seq, row_key, family, qualifier, kind, delta, present, value,
-    last_seq (seq of the put or increment that last set the cell).
+    last_seq (seq of the put or increment that last set the cell), and the
+    ``extra`` columns of the event's operation.
 
     The running state is a prefix scan over each cell's events. Windows are
     partitioned by (cell, chunk of ``chunk_seq`` log positions) rather than by
@@ -77,13 +89,13 @@ def timeline_states(ops: DataFrame, with_gets: bool = False, chunk_seq: int = CH
     spreads over tasks; a one-row-per-chunk summary carries the sums, the
     last reset and the last writer across chunk borders.
     """
-    cells = known_cells(ops)
-    writes = ops.filter(F.col("op").isin("put", "incr")).select("seq", *CELL, F.col("op").alias("kind"), "value")
-    deletes = _covering_deletes(ops, cells).select("seq", *CELL, F.lit("delete").alias("kind"),
-                                                   F.lit(None).cast("string").alias("value"))
+    writes = ops.filter(F.col("op").isin("put", "incr")).select("seq", *CELL, F.col("op").alias("kind"), "value",
+                                                                *extra)
+    deletes = _ending_deletes(ops, chunk_seq, extra).select("seq", *CELL, F.lit("delete").alias("kind"),
+                                                            F.lit(None).cast("string").alias("value"), *extra)
     events = writes.unionByName(deletes)
     if with_gets:
-        events = events.unionByName(_probes(ops, cells).withColumn("value", F.lit(None).cast("string")))
+        events = events.unionByName(_probes(ops, known_cells(ops)), allowMissingColumns=True)
     is_incr = F.col("kind") == "incr"
     is_reset = F.col("kind").isin("put", "delete")
     # An increment without a value adds nothing but still writes the counter.
@@ -135,7 +147,7 @@ def timeline_states(ops: DataFrame, with_gets: bool = False, chunk_seq: int = CH
              .when(F.col("_r.is_put"), summed.cast("string"))
              .otherwise(since_s.cast("string")))
     return staged.select("seq", *CELL, "kind", "delta", present.alias("present"),
-                         F.when(present, value).alias("value"), F.col("_set").alias("last_seq"))
+                         F.when(present, value).alias("value"), F.col("_set").alias("last_seq"), *extra)
 
 
 def replay(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
@@ -146,6 +158,20 @@ def replay(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
             .select(*CELL, F.col("s.value").alias("value"), F.col("s.last_seq").cast("bigint").alias("last_seq")))
 
 
+def value_history(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
+    """Every value each cell ever held: one row from the write that set it to the operation that ended it.
+
+    A value ends with the cell's next write or the next delete that covers the
+    cell; ``valid_to_seq`` and ``valid_to`` are null while it still stands.
+    """
+    states = timeline_states(ops, chunk_seq=chunk_seq, extra=["op_ts"])
+    spans = running(states, "seq", F.floor(F.col("seq") / chunk_seq),
+                    {"end": Running(CELL, "min", F.struct("seq", "op_ts"))}, backwards=True, inclusive=False)
+    return spans.filter(F.col("kind") != "delete").select(
+        *CELL, "value", F.col("seq").alias("valid_from_seq"), F.col("op_ts").alias("valid_from"),
+        F.col("end.seq").alias("valid_to_seq"), F.col("end.op_ts").alias("valid_to"))
+
+
 def latest_puts(ops: DataFrame) -> DataFrame:
     """Latest-write-wins upsert of the puts: value and seq of each cell's last put."""
     puts = ops.filter(F.col("op") == "put")
@@ -172,16 +198,18 @@ def get_results(ops: DataFrame, chunk_seq: int = CHUNK_SEQ) -> DataFrame:
 
 
 def nested_scan(cells: DataFrame) -> DataFrame:
-    """One row per row key, in key order: family -> (qualifier -> value).
+    """One row per row key, in key order: ``data``, family -> (qualifier -> value), and ``unnamed``.
 
-    A map key cannot be null, so cells written without a family or qualifier
-    have no place in this view and are left out of it.
+    A map key can't be null, so cells without a family or a qualifier are listed in
+    ``unnamed`` as (family, qualifier, value), nulls first.
     """
-    cells = cells.filter(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
-    fams = cells.groupBy("row_key", "family").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cols"))
-    return (fams.groupBy("row_key").agg(F.map_from_entries(F.collect_list(F.struct("family", "cols"))).alias("data"))
-            .orderBy("row_key"))
+    named = F.col("family").isNotNull() & F.col("qualifier").isNotNull()
+    families = cells.groupBy("row_key", "family").agg(
+        F.map_from_entries(F.collect_list(F.when(named, F.struct("qualifier", "value")))).alias("columns"),
+        F.collect_list(F.when(~named, F.struct("family", "qualifier", "value"))).alias("unnamed"))
+    return (families.groupBy("row_key").agg(
+        F.map_from_entries(F.collect_list(F.when(F.size("columns") > 0, F.struct("family", "columns")))).alias("data"),
+        F.sort_array(F.flatten(F.collect_list("unnamed"))).alias("unnamed")).orderBy("row_key"))
 
 
 def count_rows(cells: DataFrame) -> DataFrame:

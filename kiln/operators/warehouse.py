@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.aggregates import ordered_concat
@@ -60,6 +60,20 @@ def partition_catalog(partitions: DataFrame, tbls: DataFrame, dbs: DataFrame, sd
             .select("part_id", "tbl_id", "db_name", "tbl_name", "location"))
 
 
+def folders_above(path: Column) -> Column:
+    """Every folder that a file lies in: the parts of its path before each '/'."""
+    pieces = F.split(path, "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(1))),
+                        lambda i: F.array_join(F.slice(pieces, 1, i), "/"))
+    return F.when(path.contains("/"), F.array_distinct(above))
+
+
+def registered_folders(sds: DataFrame) -> DataFrame:
+    """Distinct non-empty ``location`` with ``folder``, the location without one trailing '/'."""
+    return (sds.select("location").filter(F.col("location").isNotNull() & (F.col("location") != ""))
+            .distinct().withColumn("folder", F.regexp_replace("location", r"/\z", "")))
+
+
 def location_usage(files: DataFrame, sds: DataFrame) -> DataFrame:
     """Kilobytes stored under each distinct non-empty location (0 when none).
 
@@ -67,13 +81,8 @@ def location_usage(files: DataFrame, sds: DataFrame) -> DataFrame:
     trailing '/' of L is ignored. Each file path is exploded into the folders
     above it, so matching is an equi-join on the folder.
     """
-    locs = (sds.select("location").filter(F.col("location").isNotNull() & (F.col("location") != ""))
-            .distinct().withColumn("folder", F.regexp_replace("location", "/$", "")))
-    pieces = F.split(F.col("path"), "/", -1)
-    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pieces) - 1, F.lit(1))),
-                          lambda i: F.array_join(F.slice(pieces, 1, i), "/"))
-    up = (files.filter(F.col("path").contains("/"))
-          .select("length", F.explode(F.array_distinct(folders)).alias("folder")))
+    locs = registered_folders(sds)
+    up = files.select("length", F.explode(folders_above(F.col("path"))).alias("folder"))
     # Summing per folder first collapses the busiest folders map-side before any join.
     sums = up.groupBy("folder").agg(F.sum("length").alias("bytes"))
     return (locs.join(sums, "folder", "left")
@@ -122,3 +131,54 @@ def table_usage_report(catalog: DataFrame, part_usage: DataFrame, usage: DataFra
                     F.col("code").cast("int").alias("tbl_type"), "db_owner", "tbl_owner", "location", "part_cols",
                     "cols_num", F.timestamp_seconds("create_time").alias("tbl_create_time"),
                     parts.cast("bigint").alias("load_part_num"), size.alias("disk_usage_kb"))
+
+
+def unregistered_and_empty(files: DataFrame, registered: DataFrame) -> DataFrame:
+    """Folders whose files no registered location owns, and registered locations that hold no file.
+
+    Files are first summed per folder. A folder belongs to every location that is
+    the folder itself or lies above it, so both directions are equi-joins on the
+    folders above: one drops the owned folders, the other the locations in use.
+    """
+    in_folder = F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+    folders = files.filter(F.col("path").contains("/")).groupBy(in_folder.alias("path")).agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("bytes"), F.max("mtime").alias("last_modified"))
+    locations = registered_folders(registered).select(F.col("folder").alias("owner")).distinct()
+    above = folders.select("path", F.explode(folders_above(F.concat("path", F.lit("/")))).alias("owner"))
+    owned = above.join(locations, "owner", "left_semi").select("path").distinct()
+    loose = folders.join(owned, "path", "left_anti").select(
+        F.lit("unregistered").alias("kind"), "path", "n_files", kilobytes(F.col("bytes")).alias("disk_usage_kb"),
+        "last_modified")
+    empty = locations.join(above.select("owner").distinct(), "owner", "left_anti").select(
+        F.lit("empty").alias("kind"), F.col("owner").alias("path"), F.lit(0).cast("bigint").alias("n_files"),
+        F.lit(0).cast("decimal(19,3)").alias("disk_usage_kb"), F.lit(None).cast("timestamp").alias("last_modified"))
+    return loose.unionByName(empty)
+
+
+def storage_growth(reports: DataFrame) -> DataFrame:
+    """Each table's reported size on every report day beside that of the report day before.
+
+    A table missing from one of the two snapshots has a row too, and counts as 0
+    there; a null size gives a null change. Each report row serves its own day and
+    the following one, so a single grouping brings the two sizes together.
+    """
+    days = reports.select("day").distinct()
+    order = Window.orderBy("day")
+    pairs = days.select("day", F.lag("day").over(order).alias("prev_day"), F.lead("day").over(order).alias("next_day"))
+    size = F.struct("db_name", "tbl_name", "disk_usage_kb")
+    rows = reports.join(pairs, "day").select("tbl_id", F.explode(F.array(
+        F.struct("day", "prev_day", size.alias("now"), F.lit(None).cast(
+            "struct<db_name:string,tbl_name:string,disk_usage_kb:decimal(19,3)>").alias("then")),
+        F.struct(F.col("next_day").alias("day"), F.col("day").alias("prev_day"), F.lit(None).cast(
+            "struct<db_name:string,tbl_name:string,disk_usage_kb:decimal(19,3)>").alias("now"), size.alias("then"))
+    )).alias("r")).select("tbl_id", "r.*")
+    both = (rows.filter(F.col("day").isNotNull() & F.col("prev_day").isNotNull())
+            .groupBy("day", "prev_day", "tbl_id").agg(F.max("now").alias("now"), F.max("then").alias("then")))
+    named = F.coalesce("now", "then")
+
+    def counted(side: str) -> Column:
+        return F.when(F.col(side).isNull(), F.lit(0)).otherwise(F.col(f"{side}.disk_usage_kb"))
+
+    return both.select("day", "prev_day", "tbl_id", named["db_name"].alias("db_name"), named["tbl_name"].alias("tbl_name"),
+                       F.col("then.disk_usage_kb").alias("prev_kb"), F.col("now.disk_usage_kb").alias("disk_usage_kb"),
+                       (counted("now") - counted("then")).cast("decimal(20,3)").alias("change_kb"))

@@ -47,3 +47,8 @@ def cell_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new value returned by every counter increment."""
     return C.counter_values(_ops(spark, data_dir))
+
+
+def cell_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each cell ever held, and the operations that set and ended it."""
+    return C.value_history(read_table(spark, data_dir, "cell_ops"))

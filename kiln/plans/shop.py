@@ -10,6 +10,7 @@ from kiln.operators.joins import cogroup, cross_product, distinct_set, left_join
 from kiln.operators.mining import association_rules as mining_rules
 from kiln.operators.mining import baskets_from_lines, default_min_count
 from kiln.operators.mining import itemset_counts as mining_itemsets
+from kiln.operators.mining import recommendations
 from kiln.operators.ranking import top_n, top_n_distinct_totals, top_n_totals, with_global_position
 from kiln.operators.relational import (keyed_sample, map_batches, partition_and_sort, resize_partitions,
                                        with_partition_index)
@@ -512,3 +513,23 @@ r AS (SELECT list_filter(items, lambda x: x <> c) AS antecedent, c AS consequent
 SELECT r.antecedent, r.consequent, r.n_baskets, r.n_baskets / a.n_baskets AS confidence
 FROM r JOIN s a ON a.items = r.antecedent
 """
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Up to ten products each buyer has not bought yet, by the association rules that fit its history."""
+    history = (read_table(spark, data_dir, "purchases").filter(F.col("user_id").isNotNull())
+               .select("user_id", "product_id").distinct())
+    return recommendations(history, association_rules(spark, data_dir), "user_id", "product_id", n)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH rules AS (""" + ASSOCIATION_RULES_SQL + """),
+h AS (SELECT DISTINCT user_id, product_id FROM purchases WHERE user_id IS NOT NULL),
+fits AS (SELECT h.user_id, r.consequent AS product_id, r.confidence FROM h JOIN rules r ON r.antecedent[1] = h.product_id
+         WHERE len(r.antecedent) = 1 OR EXISTS
+           (SELECT 1 FROM h AS o WHERE o.user_id = h.user_id AND o.product_id = r.antecedent[2])),
+s AS (SELECT user_id, product_id, max(confidence) AS score FROM fits ANTI JOIN h USING (user_id, product_id) GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score
+FROM s QUALIFY rank <= 10
+"""

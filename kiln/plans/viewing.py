@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kiln.functions import dates as D
 from kiln.operators.aggregates import (frequency_list, merge_sum_maps, pick_valid_label, slot_vector,
                                        sum_to_map)
+from kiln.operators.audience import hourly_ratings, peak_audience
+from kiln.operators.segments import segments
 from kiln.tables import read_table
 
 # Eleven channels of the monthly viewing vector, in slot order.
@@ -295,3 +297,53 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return (v.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("channel_id", "n", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p95")))
+
+
+def channel_peak_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and day, the most boxes watching at once when a viewing starts, and when that was."""
+    return peak_audience(_viewing(spark, data_dir))
+
+
+CHANNEL_PEAK_AUDIENCE_SQL = """
+WITH v AS (SELECT DISTINCT channel_id, mac, start_ts, start_ts + duration_s * INTERVAL 1 SECOND AS end_ts
+           FROM tv_viewing WHERE channel_id IS NOT NULL AND duration_s > 0),
+s AS (SELECT DISTINCT channel_id, start_ts AS peak_at FROM v),
+a AS (SELECT s.channel_id, s.peak_at, count(DISTINCT v.mac) AS peak_viewers
+      FROM s JOIN v ON v.channel_id = s.channel_id AND v.start_ts <= s.peak_at AND v.end_ts > s.peak_at GROUP BY 1, 2)
+SELECT channel_id, CAST(timezone('UTC', peak_at) AS DATE) AS day, peak_viewers, peak_at FROM a
+QUALIFY row_number() OVER (PARTITION BY channel_id, day ORDER BY peak_viewers DESC, peak_at) = 1
+"""
+
+
+def channel_hour_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average audience, reach and share of viewing of each channel in every clock hour."""
+    return hourly_ratings(_viewing(spark, data_dir))
+
+
+CHANNEL_HOUR_RATINGS_SQL = """
+WITH v AS (SELECT DISTINCT channel_id, mac, epoch_us(start_ts) AS s, epoch_us(start_ts) + duration_s * 1000000 AS e
+           FROM tv_viewing WHERE channel_id IS NOT NULL AND duration_s > 0),
+c AS (SELECT *, max(e) OVER (PARTITION BY channel_id, mac ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS before FROM v),
+p AS (SELECT channel_id, mac, greatest(s, coalesce(before, s)) AS s, e FROM c WHERE e > coalesce(before, s)),
+h AS (SELECT channel_id, mac, s, e, unnest(range(s // 3600000000, (e - 1) // 3600000000 + 1)) AS h FROM p),
+w AS (SELECT channel_id, h, sum(least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000)) AS t,
+             count(DISTINCT mac) AS reach FROM h GROUP BY 1, 2)
+SELECT channel_id, make_timestamptz(h * 3600000000) AS hour, t / 3600000000 AS avg_audience, reach,
+       t / sum(t) OVER (PARTITION BY h) AS share
+FROM w
+"""
+
+
+def viewing_shares(vectors: DataFrame) -> DataFrame:
+    """Monthly viewing vectors with ``shares``, the part of the minutes each channel has; null if none has any."""
+    minutes = F.transform(F.split("vector", r"\|\|"), lambda m: F.greatest(m.cast("double"), F.lit(0.0)))
+    total = F.aggregate("minutes", F.lit(0.0), lambda a, m: a + m)
+    shares = F.when(F.col("total") > 0, F.transform("minutes", lambda m: m / F.col("total")))
+    return vectors.withColumn("minutes", minutes).withColumn("total", total).select("mac", "month", shares.alias("shares"))
+
+
+def viewer_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Boxes and months in ``k`` segments with similar viewing; null where nothing was watched on the fixed channels."""
+    points = viewing_shares(channel_month_vector(spark, data_dir))
+    return points.join(segments(points, "shares", k), "shares", "left").select("mac", "month", "segment")

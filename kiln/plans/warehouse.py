@@ -195,3 +195,44 @@ def idle_tables(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> Da
     idle = (report.join(read, ["db_name", "tbl_name"], "left_anti")
             .join(loaded, ["db_name", "tbl_name"], "left_anti"))
     return idle.select("tbl_id", "db_name", "tbl_name", "tbl_type", "disk_usage_kb", "load_part_num")
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders with files that no table or partition owns, and registered locations without files."""
+    owners = (_t(spark, data_dir, "meta_tbls").select("sd_id")
+              .unionByName(_t(spark, data_dir, "meta_partitions").select("sd_id")))
+    registered = _t(spark, data_dir, "meta_sds").join(owners, "sd_id", "left_semi")
+    return W.unregistered_and_empty(_t(spark, data_dir, "fs_files"), registered)
+
+
+WAREHOUSE_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT regexp_replace(location, '/$', '') AS path FROM meta_sds
+           WHERE location <> '' AND sd_id IN (SELECT sd_id FROM meta_tbls UNION ALL SELECT sd_id FROM meta_partitions)),
+loose AS (SELECT regexp_replace(path, '/[^/]*$', '') AS path, length, mtime FROM fs_files f
+          WHERE NOT EXISTS (SELECT 1 FROM l WHERE starts_with(f.path, l.path || '/')))
+SELECT 'unregistered' AS kind, path, count(*) AS n_files,
+       CAST((CAST(sum(length) AS HUGEINT) * 2000 + 1024) // 2048 AS DECIMAL(38, 0)) / 1000 AS disk_usage_kb,
+       max(mtime) AS last_modified FROM loose GROUP BY path
+UNION ALL SELECT 'empty', path, 0, 0, NULL FROM l
+WHERE NOT EXISTS (SELECT 1 FROM fs_files f WHERE starts_with(f.path, l.path || '/'))
+"""
+
+
+def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each table's reported storage from one report day to the next."""
+    return W.storage_growth(_t(spark, data_dir, "storage_reports"))
+
+
+STORAGE_GROWTH_SQL = """
+WITH r AS (SELECT DISTINCT * FROM storage_reports),
+d AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev_day FROM (SELECT DISTINCT day FROM r)),
+c AS (SELECT d.day, d.prev_day, r.* EXCLUDE (day) FROM d JOIN r ON r.day = d.day WHERE d.prev_day IS NOT NULL),
+p AS (SELECT d.day, d.prev_day, r.* EXCLUDE (day) FROM d JOIN r ON r.day = d.prev_day)
+SELECT coalesce(c.day, p.day) AS day, coalesce(c.prev_day, p.prev_day) AS prev_day, coalesce(c.tbl_id, p.tbl_id) AS tbl_id,
+       CASE WHEN c.tbl_id IS NULL THEN p.db_name ELSE c.db_name END AS db_name,
+       CASE WHEN c.tbl_id IS NULL THEN p.tbl_name ELSE c.tbl_name END AS tbl_name,
+       p.disk_usage_kb AS prev_kb, c.disk_usage_kb,
+       CASE WHEN c.tbl_id IS NULL THEN 0 ELSE c.disk_usage_kb END
+       - CASE WHEN p.tbl_id IS NULL THEN 0 ELSE p.disk_usage_kb END AS change_kb
+FROM c FULL JOIN p ON p.day = c.day AND p.tbl_id = c.tbl_id
+"""

@@ -11,7 +11,7 @@ from collections import Counter
 TABLES = [
     "purchases", "user_homes", "tv_viewing", "cell_ops", "topic_records", "meta_dbs", "meta_tbls",
     "meta_sds", "meta_partition_keys", "meta_columns", "meta_partitions", "fs_files", "documents",
-    "lineitem", "orders", "customer", "nation",
+    "storage_reports", "lineitem", "orders", "customer", "nation",
 ]
 
 

@@ -60,10 +60,12 @@ def test_cell_jobs_match_replay(spark, request, which):
     rc = cells.cell_row_count(spark, d).collect()[0]
     assert (rc.n_rows, rc.n_cells) == (len({f[0] for f in final}), len(final))
     nested = cells.cell_scan_nested(spark, d).collect()
-    mapped = [f for f in final if f[1] is not None and f[2] is not None]
-    assert [r.row_key for r in nested] == sorted({f[0] for f in mapped})
-    flat = c((r.row_key, fam, q, v) for r in nested for fam, cols in r.data.items() for q, v in cols.items())
-    assert flat == c((f[0], f[1], f[2], f[3]) for f in mapped)
+    assert [r.row_key for r in nested] == sorted({f[0] for f in final})
+    flat = [(r.row_key, fam, q, v) for r in nested for fam, cols in r.data.items() for q, v in cols.items()]
+    assert all(fam is not None and q is not None for _, fam, q, _ in flat)
+    unnamed = [(r.row_key, *cell) for r in nested for cell in r.unnamed]
+    assert all(fam is None or q is None for _, fam, q, _ in unnamed)
+    assert c(flat + unnamed) == c(f[:4] for f in final)
     assert_same(cells.latest_puts(spark, d), d, cells.LATEST_PUTS_SQL)
 
 
@@ -104,3 +106,11 @@ def test_chunked_timelines_match_replay(spark, sf, chunk):
     assert c(C.replay(ops_df, chunk).collect()) == c(final)
     assert c(C.counter_values(ops_df, chunk).collect()) == c(counters)
     assert c(C.get_results(ops_df, chunk).collect()) == c(gets)
+
+
+def test_cells_without_names_are_listed(spark):
+    rows = [("r1", None, "q", "1"), ("r1", "f", None, "2"), ("r1", None, None, None), ("r2", "f", "q", None)]
+    cells_df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string")
+    first, second = C.nested_scan(cells_df).collect()
+    assert (first.data, [tuple(u) for u in first.unnamed]) == ({}, [(None, None, None), (None, "q", "1"), ("f", None, "2")])
+    assert (second.data, second.unnamed) == ({"f": {"q": None}}, [])

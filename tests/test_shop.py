@@ -112,3 +112,17 @@ def test_export_user_homes_replaces_folder(spark, sf, tmp_path):
     rows = spark.read.parquet(sf + "/user_homes.parquet").collect()
     want = sorted((r.user_id, r.location_id if r.location_id != "" else None) for r in rows)
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_recommendations_match_sql(spark, sf, odd):
+    assert assert_same(shop.product_recommendations(spark, sf), sf, shop.PRODUCT_RECOMMENDATIONS_SQL) > 0
+    assert_same(shop.product_recommendations(spark, odd), odd, shop.PRODUCT_RECOMMENDATIONS_SQL)
+
+
+def test_large_basket_forms_triples_from_frequent_pairs_only(spark):
+    """A basket of 1,000 items has 166 million triples, but only four items are in any other basket together."""
+    from kiln.operators.mining import itemset_counts
+    rows = [("large", f"i{n:04}") for n in range(1000)] + [("small", f"i{n:04}") for n in range(4)]
+    pairs = spark.createDataFrame(rows, "basket string, item string")
+    found = itemset_counts(pairs, "basket", "item", min_count=2).groupBy("size").count().collect()
+    assert {r["size"]: r["count"] for r in found} == {1: 4, 2: 6, 3: 4}

@@ -4,7 +4,7 @@ from kiln.plans import warehouse
 from tests.oracle import assert_same
 
 ORACLES = ["table_catalog", "partition_catalog", "partition_key_lists", "location_usage", "partition_usage",
-           "table_usage_report", "partition_usage_report"]
+           "table_usage_report", "partition_usage_report", "warehouse_reconciliation", "storage_growth"]
 
 
 @pytest.mark.parametrize("name", ORACLES)
