@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions import dates as D
@@ -17,7 +17,6 @@ from kiln.session import new_work_dir
 from kiln.tables import bus_records, decoded
 
 CATALOG_AS_OF = dt.date(2024, 4, 1)
-CLICK_SCHEMA = "uid string, event_time string, os_type string, click_count double"
 # Epoch milliseconds of the years 1 to 9999.
 CLICK_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -50,14 +49,28 @@ def parse_catalog_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_events(bus_records(spark, data_dir, prefix="impala", columns=("value",)))
 
 
-def metastore_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metastore accesses with read bursts collapsed and cancelled reads dropped."""
-    return audit.metastore_access_audit(parse_metastore_log(spark, data_dir))
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written as the table at ``path``, one folder per ``day``, and read back from there."""
+    rows.write.mode("overwrite").partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def catalog_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog metadata load spans per thread with load and fetch durations."""
-    return audit.catalog_load_audit(parse_catalog_log(spark, data_dir))
+def metastore_access_audit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The access audit table: metastore accesses with read bursts collapsed and cancelled reads dropped.
+
+    It is written to the folder ``table``, by default a new one.
+    """
+    rows = audit.metastore_access_audit(parse_metastore_log(spark, data_dir))
+    return written_table(rows, table or new_work_dir(spark, "access-audit"))
+
+
+def catalog_load_audit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The load audit table: metadata load spans per catalog thread with load and fetch durations.
+
+    It is written to the folder ``table``, by default a new one.
+    """
+    rows = audit.catalog_load_audit(parse_catalog_log(spark, data_dir))
+    return written_table(rows, table or new_work_dir(spark, "load-audit"))
 
 
 def normalize_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +82,28 @@ def normalize_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_columns(records: DataFrame) -> DataFrame:
-    """Click JSON (single quotes allowed) as typed columns; malformed JSON and times outside years 1 to 9999 give nulls."""
-    parsed = records.select("kafka_partition", "kafka_offset", "produced_ts",
-                            F.from_json(decoded("value"), CLICK_SCHEMA, {"allowSingleQuotes": "true"}).alias("j"))
-    millis = F.col("j.event_time").try_cast("bigint")
-    return parsed.select("kafka_partition", "kafka_offset", "produced_ts", F.col("j.uid").alias("uid"),
-                         F.when(millis.between(*CLICK_TIME_RANGE), F.timestamp_millis(millis)).alias("event_time"), F.col("j.os_type").alias("os_type"),
-                         F.col("j.click_count").alias("click_count"))
+    """Click JSON (single quotes allowed) as typed columns.
+
+    A field of another type, a value that isn't exactly one JSON object, and a time
+    outside the years 1 to 9999 give nulls. The value is read as the first of two
+    members of a list, so that text after the object can't go unnoticed.
+    """
+    members = F.from_json(F.concat(F.lit("["), decoded("value"), F.lit(",0]")), "array<variant>",
+                          {"allowSingleQuotes": "true"})
+    click = records.select("kafka_partition", "kafka_offset", "produced_ts", members.alias("m")).select(
+        "kafka_partition", "kafka_offset", "produced_ts",
+        F.when(F.size("m") == 2, F.get("m", F.lit(0))).alias("click"))
+
+    def field(name: str, json_types: str, sql_type: str) -> Column:
+        found = F.try_variant_get("click", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(found).rlike(f"^({json_types})"),
+                      F.try_variant_get("click", f"$.{name}", sql_type))
+
+    millis = field("event_time", "STRING", "string").try_cast("bigint")
+    return click.select("kafka_partition", "kafka_offset", "produced_ts", field("uid", "STRING", "string").alias("uid"),
+                        F.when(millis.between(*CLICK_TIME_RANGE), F.timestamp_millis(millis)).alias("event_time"),
+                        field("os_type", "STRING", "string").alias("os_type"),
+                        field("click_count", "BIGINT|DECIMAL|DOUBLE|FLOAT", "double").alias("click_count"))
 
 
 def click_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,11 +199,15 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
                         F.substring("value", cut + 2, 1 << 30).cast("bigint").alias("n"))
 
 
-def chat_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts of chat messages, written as tab-separated text and read back."""
-    out_dir = new_work_dir(spark, "chat-word-count")
-    write_word_counts(chat_messages(spark, data_dir), out_dir)
-    return read_word_counts(spark, out_dir)
+def chat_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts of chat messages, written as tab-separated text to ``out_dir``/words and read back.
+
+    The line counters of the same pass are written as JSON to ``out_dir``/line_counters.
+    """
+    out_dir = out_dir or new_work_dir(spark, "chat-word-count")
+    counters = write_word_counts(chat_messages(spark, data_dir), f"{out_dir}/words")
+    spark.createDataFrame([counters]).coalesce(1).write.mode("overwrite").json(f"{out_dir}/line_counters")
+    return read_word_counts(spark, f"{out_dir}/words")
 
 
 def line_length_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,11 @@ def read_matching_files(spark: SparkSession, path: str, regex: str | None = None
 def read_tagged(spark: SparkSession, paths: Sequence[str], tags: Mapping[str, str]) -> DataFrame:
     """Non-empty lines of several inputs, tagged by the folder they came from.
 
-    A line takes the tag of the first ``tags`` key found in the name of the
-    folder holding its file; lines of untagged folders are dropped.
+    A line takes the tag of the first ``tags`` key found in the path of the folder
+    holding its file, at any depth; lines of untagged folders are dropped.
     """
     df = _lines(spark, list(paths)).select("value", "_metadata.file_path")
-    folder = F.element_at(F.split(F.col("file_path"), "/"), -2)
+    folder = F.regexp_replace("file_path", "/[^/]*$", "")
     tag: Column | None = None
     for needle, value in tags.items():
         hit = folder.contains(needle)

@@ -9,11 +9,15 @@ topics are replayed.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.hashing import key_partition
+from kiln.streaming.batches import run_once_each
+from kiln.tables import decoded
+
 BUS_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, msg_key binary, value binary, "
               "produced_ts timestamp")
 BUS_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_key", "value", "produced_ts"]
@@ -56,10 +60,32 @@ def file_source(spark: SparkSession, path: str, topics: Sequence[str] | None = N
     return df.filter(cond) if cond is not None else df
 
 
-def publish(df: DataFrame, brokers: str, topic: str, key: str, value: str, partition: str | None = None):
-    """Kafka sink columns for a stream or batch: key, value and an explicit target partition."""
-    cols = [F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"),
-            F.lit(topic).alias("topic")]
-    if partition is not None:
-        cols.append(F.col(partition).alias("partition"))
-    return df.select(*cols)
+def addressed(records: DataFrame, n_partitions: int) -> DataFrame:
+    """Records ready to publish: key, value, the partition that the key names, and where each came from.
+
+    The ``source`` header holds ``partition:offset`` of the record that was read.
+    """
+    key = F.when(F.col("msg_key").isNotNull(), decoded("msg_key"))
+    source = F.concat_ws(":", "kafka_partition", "kafka_offset").cast("binary")
+    return records.select(F.col("msg_key").alias("key"), "value", key_partition(key, n_partitions).alias("partition"),
+                          F.array(F.struct(F.lit("source").alias("key"), source.alias("value"))).alias("headers"))
+
+
+def kafka_publisher(brokers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """Sends a batch's key and value, and its partition and headers if it has them, to a Kafka topic."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+    return publish
+
+
+def recorded_publisher(path: str) -> Callable[[DataFrame, int], None]:
+    """Records a topic as files: a folder per batch, overwritten if the batch runs again, and per partition."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        parts = ["partition"] if "partition" in batch.columns else []
+        batch.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch={batch_id}")
+    return publish
+
+
+def run_publish(records: DataFrame, publish: Callable[[DataFrame, int], None], n_partitions: int, checkpoint: str):
+    """Publish every record once, to the partition that its key names."""
+    return run_once_each(records, lambda batch, batch_id: publish(addressed(batch, n_partitions), batch_id), checkpoint)

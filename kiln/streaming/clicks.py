@@ -1,32 +1,75 @@
-"""Running click totals per user from the click topic."""
+"""Click totals and click sessions per user, kept current from the click topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.plans.bus import click_columns, countable_clicks
-from kiln.streaming.counts import unique_records
-from kiln.streaming.relay import latest_totals, running_totals_batch
+from kiln.plans.bus import click_columns, click_totals
+from kiln.streaming.batches import MergedTable, run_once_each
 
+TOTALS_SCHEMA = "uid string, total_clicks bigint, n_events bigint"
+SESSIONS_SCHEMA = "uid string, session_start timestamp, session_end timestamp, n_events bigint, clicks double"
+SESSION_GAP = "30 minutes"
 
-def click_totals_stream(records: DataFrame) -> DataFrame:
-    """Streaming totals per uid (update mode); each record counted once."""
-    clicks = unique_records(records.filter(F.col("topic") == "app_click"))
-    counted = countable_clicks(click_columns(clicks))
-    return counted.groupBy("uid").agg(F.sum("clicks").alias("total_clicks"), F.count(F.lit(1)).alias("n_events"))
+
+def totals_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, TOTALS_SCHEMA, lambda rows: rows.groupBy("uid").agg(
+        F.sum("total_clicks").alias("total_clicks"), F.sum("n_events").alias("n_events")))
 
 
 def run_click_totals(records: DataFrame, totals_dir: str, checkpoint: str):
-    """Keep stored totals current: each batch writes the new totals of the users it touched."""
-    query = (click_totals_stream(records).writeStream.outputMode("update")
-             .foreachBatch(running_totals_batch(totals_dir)).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
-def stored_totals(spark, totals_dir: str) -> DataFrame:
-    schema = "uid string, total_clicks bigint, n_events bigint, batch_id bigint"
-    return latest_totals(spark.read.schema(schema).parquet(totals_dir), "uid").select(
-        "uid", "total_clicks", "n_events")
+    """Add each batch's clicks to the stored totals of their users."""
+    table = totals_table(records.sparkSession, totals_dir)
+    return run_once_each(records.filter(F.col("topic") == "app_click"),
+                         lambda batch, batch_id: table.add(click_totals(click_columns(batch)), batch_id), checkpoint)
+
+
+def stored_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """Total clicks and counted events per user."""
+    return totals_table(spark, totals_dir).read()
+
+
+def single_clicks(clicks: DataFrame) -> DataFrame:
+    """Each click with a user and a time as a session of its own."""
+    counted = clicks.filter((F.col("uid") != "") & F.col("event_time").isNotNull())
+    return counted.select("uid", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
+                          F.lit(1).cast("bigint").alias("n_events"),
+                          F.coalesce("click_count", F.lit(0.0)).alias("clicks"))
+
+
+def joined_sessions(sessions: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Sessions of a user that lie at most ``gap`` apart made one.
+
+    Sessions of one day are joined first, which leaves few rows for the pass over
+    all days however many clicks a user makes. As joined sessions can be joined
+    again, this also adds new or late clicks to what is stored.
+    """
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+        reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = reached.isNull() | (F.col("session_start") > reached + F.expr(f"INTERVAL {gap}"))
+        numbered = rows.withColumn("_opens", opens.cast("int")).withColumn(
+            "_session", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        return numbered.groupBy(*keys, "_session").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("n_events").alias("n_events"), F.sum("clicks").alias("clicks"))
+
+    days = joined(sessions.withColumn("_day", F.to_date("session_start")), "uid", "_day")
+    return joined(days.drop("_session"), "uid").select("uid", "session_start", "session_end", "n_events", "clicks")
+
+
+def sessions_table(spark: SparkSession, path: str, gap: str = SESSION_GAP) -> MergedTable:
+    return MergedTable(spark, path, SESSIONS_SCHEMA, lambda rows: joined_sessions(rows, gap))
+
+
+def run_click_sessions(records: DataFrame, sessions_dir: str, checkpoint: str, gap: str = SESSION_GAP):
+    """Add each batch's clicks to the stored sessions, in whatever order the clicks arrive."""
+    table = sessions_table(records.sparkSession, sessions_dir, gap)
+    return run_once_each(records.filter(F.col("topic") == "app_click"),
+                         lambda batch, batch_id: table.add(single_clicks(click_columns(batch)), batch_id), checkpoint)
+
+
+def stored_sessions(spark: SparkSession, sessions_dir: str, gap: str = SESSION_GAP) -> DataFrame:
+    """Every user's click sessions over all batches."""
+    return sessions_table(spark, sessions_dir, gap).read()

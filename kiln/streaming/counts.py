@@ -1,32 +1,24 @@
-"""Windowed word counts, running match counts and running click totals.
+"""Word counts per time window and running match counts.
 
-The transforms take static or streaming DataFrames alike, so the batch result
-over a table and the final result of a stream over the same records are the
-same plan.
+The transforms count a table or one micro-batch of a stream. Counts of different
+batches add up, so a stream keeps them in a merged table and holds no counts in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.relational import java_split
+from kiln.streaming.batches import MergedTable, run_once_each
 from kiln.tables import decoded
 
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 # Separators of the sliding count: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE = "[ \\t\\n\\u000b\\f\\r]"
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """Each record once, however late it comes.
-
-    A stream remembers the key of every record, as partitions may lag by any time. Long-lived
-    streams should keep that state on disk (``RocksDBStateStoreProvider``).
-    """
-    return records.dropDuplicates(RECORD_KEY)
-
-
 def messages(records: DataFrame) -> DataFrame:
     return records.select("kafka_partition", "kafka_offset", "msg_key", "produced_ts",
                           decoded("value").alias("text"))
@@ -53,3 +45,24 @@ def running_match_count(msgs: DataFrame, target: str) -> DataFrame:
     """How many messages equal ``target`` exactly, and how many were read."""
     return msgs.agg(F.coalesce(F.sum((F.col("text") == target).cast("bigint")), F.lit(0)).alias("n_matches"),
                     F.count(F.lit(1)).alias("n_seen"))
+
+
+WORDS_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
+MATCHES_SCHEMA = "n_matches bigint, n_seen bigint"
+
+
+def words_table(spark: SparkSession, path: str) -> MergedTable:
+    """Stored word counts per window."""
+    return MergedTable(spark, path, WORDS_SCHEMA, lambda rows: rows.groupBy("window_start", "window_end", "word").agg(
+        F.sum("n").alias("n")))
+
+
+def matches_table(spark: SparkSession, path: str) -> MergedTable:
+    """Stored numbers of matches and of messages read."""
+    return MergedTable(spark, path, MATCHES_SCHEMA, lambda rows: rows.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_matches", "n_seen")]))
+
+
+def run_counts(records: DataFrame, count: Callable[[DataFrame], DataFrame], table: MergedTable, checkpoint: str):
+    """Add ``count`` of each batch's messages to a stored table, every message once."""
+    return run_once_each(records, lambda batch, batch_id: table.add(count(messages(batch)), batch_id), checkpoint)

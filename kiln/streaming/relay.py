@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.streaming.counts import unique_records
+from kiln.streaming.batches import run_once_each
 from kiln.tables import decoded
 
 RELAY_COLUMNS = ["kafka_partition", "kafka_offset", "msg_key", "text"]
@@ -35,27 +35,10 @@ def relay_batch(archive_dir: str, forward):
     return sink
 
 
-def kafka_forwarder(brokers: str, topic: str):
-    """A ``forward`` function publishing (key, value) rows to a Kafka topic."""
-    def forward(df: DataFrame, batch_id: int) -> None:
-        (df.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
-    return forward
-
-
-def folder_forwarder(path: str):
-    """A ``forward`` function writing (key, value) rows to one folder per batch (a recorded topic)."""
-    def forward(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return forward
-
-
 def run_relay(records: DataFrame, archive_dir: str, forward, checkpoint: str):
-    """Decode, archive and forward every record; resumes from ``checkpoint``."""
-    stream = decode_messages(unique_records(records))
-    query = (stream.writeStream.foreachBatch(relay_batch(archive_dir, forward))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    """Decode, archive and forward every record once; resumes from ``checkpoint``."""
+    archive = relay_batch(archive_dir, forward)
+    return run_once_each(records, lambda batch, batch_id: archive(decode_messages(batch), batch_id), checkpoint)
 
 
 def run_replay(records: DataFrame, out_dir: str, checkpoint: str):
@@ -66,18 +49,3 @@ def run_replay(records: DataFrame, out_dir: str, checkpoint: str):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
-
-
-def running_totals_batch(totals_dir: str):
-    """foreachBatch sink for running totals: the batch's updated totals in one folder per batch id."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{totals_dir}/batch={batch_id}")
-    return sink
-
-
-def latest_totals(totals: DataFrame, key: str) -> DataFrame:
-    """The stored totals: for each key, the row of its latest batch."""
-    latest = totals.groupBy(key).agg(F.max_by(F.struct(*[c for c in totals.columns if c not in (key,)]),
-                                              F.col("batch_id")).alias("t"))
-    return latest.select(key, "t.*").drop("batch_id")

@@ -292,3 +292,25 @@ def test_audit_rollups_match_models(spark, sf):
             s[3] = ld if s[3] is None else s[3] + ld
     want = [(k[0], k[1], *v) for k, v in stats.items()]
     assert rows(bus.table_load_stats(spark, sf)) == Counter(tuple(norm(x) for x in w) for w in want)
+
+
+def test_audits_and_word_counts_are_stored(spark, small, tmp_path):
+    for name in ("metastore_access_audit", "catalog_load_audit"):
+        found = rows(getattr(bus, name)(spark, small, str(tmp_path / name)))
+        assert found and found == rows(getattr(bus, name)(spark, small, str(tmp_path / name)))
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert stored.count() == sum(found.values())
+    bus.chat_word_count(spark, small, str(tmp_path / "chat"))
+    columns = ["empty_lines", "short_lines", "long_lines"]
+    counters = spark.read.json(str(tmp_path / "chat" / "line_counters")).select(columns)
+    assert rows(counters) == rows(bus.line_length_counters(spark, small).select(columns))
+
+
+def test_nested_folders_keep_their_tag(spark, tmp_path):
+    from kiln.sources.files import read_tagged
+    for folder, line in (("homes/2024/03", "a"), ("lines", "b"), ("other/03", "c")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "homes.txt").write_text(line + "\n\n")
+    paths = [str(tmp_path / p) for p in ("homes/2024/03", "lines", "other/03")]
+    found = read_tagged(spark, paths, {"/homes": "H", "/lines": "L"})
+    assert sorted(map(tuple, found.collect())) == [("H", "a"), ("L", "b")]

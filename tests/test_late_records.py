@@ -28,7 +28,7 @@ def lagging_bus(spark, tmp_path):
 
 def test_relay_keeps_late_messages(spark, lagging_bus, tmp_path):
     archive = str(tmp_path / "archive")
-    relay.run_relay(lagging_bus["chat"], archive, relay.folder_forwarder(str(tmp_path / "to")), str(tmp_path / "c"))
+    relay.run_relay(lagging_bus["chat"], archive, bus.recorded_publisher(str(tmp_path / "to")), str(tmp_path / "c"))
     got = spark.read.parquet(archive).select("kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, got)) == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
@@ -39,10 +39,10 @@ def test_click_totals_count_late_clicks(spark, lagging_bus, tmp_path):
 
 
 def test_counts_include_late_messages(spark, lagging_bus, tmp_path):
-    messages = counts.messages(counts.unique_records(lagging_bus["chat"]))
-    for name, counted in (("late_words", counts.tumbling_word_count(messages)),
-                          ("late_matches", counts.running_match_count(messages, "Hello World"))):
-        counted.writeStream.outputMode("complete").format("memory").queryName(name) \
-            .option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start().awaitTermination()
-    assert spark.sql("SELECT sum(n) FROM late_words").first()[0] == 8
-    assert tuple(spark.sql("SELECT * FROM late_matches").first()) == (4, 4)
+    words = counts.words_table(spark, str(tmp_path / "words"))
+    counts.run_counts(lagging_bus["chat"], counts.tumbling_word_count, words, str(tmp_path / "c1"))
+    assert words.read().agg({"n": "sum"}).first()[0] == 8
+    matches = counts.matches_table(spark, str(tmp_path / "matches"))
+    counts.run_counts(lagging_bus["chat"], lambda m: counts.running_match_count(m, "Hello World"), matches,
+                      str(tmp_path / "c2"))
+    assert tuple(matches.read().first()) == (4, 4)

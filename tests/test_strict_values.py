@@ -32,3 +32,15 @@ def test_positions_have_no_gaps_without_exchange_reuse(spark):
         assert found.tolist() == list(range(1, 30_001))
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_clicks_of_another_shape_give_nulls(spark):
+    good = '{"uid": "a", "event_time": "0", "os_type": "iOS", "click_count": 2}'
+    texts = [good, good.replace('"', "'"), good + " ", '{"uid": 123, "event_time": 0, "os_type": {"x": 1}, "click_count": "2"}',
+             good + " junk", good + "]", good + "," + good, "[" + good + "]", '"text"', "", '{"uid": null, "click_count": true}',
+             '{"uid": "a"', '{"click_count": 1.5}']
+    records = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)],
+                                    "kafka_partition int, kafka_offset long, produced_ts timestamp, value binary")
+    found = [(r.uid, r.event_time is not None, r.os_type, r.click_count)
+             for r in bus.click_columns(records).orderBy("kafka_offset").collect()]
+    assert found == [("a", True, "iOS", 2.0)] * 3 + [(None, False, None, None)] * 9 + [(None, False, None, 1.5)]
