@@ -1,8 +1,11 @@
 """Surrogates for personal data: replacements that keep type, format, script and gender.
 
 A keyed permutation turns each detected value into another of the same shape, so the same
-value gets the same surrogate in every document and different values get different ones.
-That holds for family names too, however many there are: vowels become vowels and
+value gets the same surrogate in every document, however it is spaced, and different
+values get different ones. Whoever has the key can undo that, so it is a secret of the
+caller; without one a new random key is drawn for each run and kept nowhere.
+
+The rule holds for family names too, however many there are: vowels become vowels and
 consonants consonants. Given names draw from lists by script and gender. A name found once
 in a text is replaced wherever it stands in that text, so mentions still fit together.
 """
@@ -11,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,7 +23,6 @@ from pyspark.sql.types import LongType, MapType, StringType
 
 from kiln.tables import read_table
 
-DEFAULT_KEY = "kiln surrogates"
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 
 # Common given names by script and gender.
@@ -38,7 +41,9 @@ GIVEN_NAMES = {
         "Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Raquel Rebecca Renate Rosa "
         "Rosario Ruth Sabine Samantha Sandra Sara Sarah Sharon Silke Silvia Simone Sofia Sofía Sonia Sophia Sophie "
         "Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Tina Ulrike Ursula Ute Valérie Vanessa Veronica "
-        "Verónica Victoria Virginie Yolanda Yvonne Zoé Élodie").split(),
+        "Verónica Victoria Virginie Yolanda Yvonne Zoé Élodie "
+        "Aisha Akua Ama Amina Ananya Anjali Ayşe Chioma Deepika Divya Elif Emine Fatou Hanako Jing Kavita Khadija Lakshmi Layla "
+        "Li Ling Mei Ngozi Ngoc Noor Pooja Priya Sakura Shreya Siti Sunita Thandiwe Xiu Yan Yoko Yuki Zainab Zeynep").split(),
     ("latin", "m"): (
         "Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alex Alexander Alexandre Alfonso Alfred Andreas "
         "Andrew Andrés Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brandon Brian Bruno Carl Carlos "
@@ -54,7 +59,10 @@ GIVEN_NAMES = {
         "Philipp Philippe Pierre Rafael Rainer Ralf Ralph Ramón Raymond Raúl René Ricardo Richard Robert Roberto "
         "Roger Roland Ronald Rubén Rudolf Ryan Samuel Santiago Scott Sean Sebastian Sergio Simon Stefan Stephen "
         "Steven Stéphane Sven Thierry Thomas Tim Timothy Tobias Tomás Tyler Ulrich Uwe Vicente Victor Vincent "
-        "Walter Werner Wilhelm William Wolfgang Yves Zachary Álvaro Ángel Óscar").split(),
+        "Walter Werner Wilhelm William Wolfgang Yves Zachary Álvaro Ángel Óscar "
+        "Abdul Abdullah Ahmed Ali Amit Anil Arjun Bao Chen Chidi Emeka Haruto Hassan Hiroshi Hung Ibrahim Jamal Jun Kenji Kofi "
+        "Kwame Kwasi Mahmoud Mehmet Minh Mustafa Omar Pradeep Rahul Raj Rajesh Ravi Rohan Sanjay Sipho Suresh Takeshi "
+        "Tariq Tunde Vikram Wei Yusuf Zhang").split(),
     ("cyrillic", "f"): (
         "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья Евгения Екатерина Елена "
         "Елизавета Жанна Зинаида Инна Ирина Ксения Лариса Лидия Любовь Людмила Маргарита Марина Мария Надежда "
@@ -85,7 +93,10 @@ NOT_FAMILY = (
     "Those If When Where Who What Why How Not Said Says Did Does Et Est Dans Pour Avec Il Elle Ils Que Qui Der Die Das Ein Eine Und "
     "Ist Hat War Im Mit Auf Für Sie Wir Ich El Los Las Una Es En Con Por Para И В На Он Она Это "
     "Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February April July August September October November December "
-    "Street Avenue Road University College School Hospital Company Foundation Institute Museum Airport").split()
+    "Street Avenue Road Station Park Square Bridge Beach Lake Falls River Island County Hotel").split()
+# Words after a name that make it the name of a place or an organization.
+NOT_PEOPLE = ("University College School Hospital Company Foundation Institute Museum Airport Society Prize Award Library Theatre "
+              "Street Avenue Road Station Park Square Bridge Inc Ltd GmbH Institut Stiftung Universität Straße Platz").split()
 
 # Letters of family names that stand in for each other.
 NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúý", "àèìòù", "äëïöü", "âêîôû", "ãñõ", "åæø", "çðþ",
@@ -93,6 +104,18 @@ NAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúý", "àèìòù",
 NAME_LETTERS += tuple(letters.upper() for letters in NAME_LETTERS)
 
 
+# Endings of Russian given names in the nominative and four other cases, and of family names in all of them.
+GIVEN_CASES = (("й", "я", "ю", "ем", "е"), ("ия", "ии", "ию", "ией", "ии"), ("я", "и", "ю", "ей", "е"), ("а", "ы", "у", "ой", "е"),
+               ("", "а", "у", "ом", "е"))
+FAMILY_ENDING = re.compile("(.+?)((?:ов|ев|ёв|ин|ын)(?:а|у|ым|ой|е|ы|ых|ым|ыми)?|(?:ск|цк)(?:ий|ая|ого|ому|им|ом|ой|ую))")
+
+
+def in_case(name: str, case: int) -> str:
+    """A Russian given name in the nominative (0), genitive, dative or accusative, instrumental or prepositional case."""
+    ending = next(e for e in GIVEN_CASES if name.endswith(e[0]))
+    return name[:len(name) - len(ending[0])] + ending[case]
+
+
 def _any_of(names: Iterable[str]) -> str:
     """A pattern for any of the names, sorted by first letter so that few are tried at a place."""
     tails: dict[str, list[str]] = {}
@@ -103,13 +126,19 @@ def _any_of(names: Iterable[str]) -> str:
 
 _upper, _lower = "A-ZÀ-ÖØ-ÞА-ЯЁ", "a-zß-öø-ÿа-яё"
 _part = rf"(?:[OD]['’]|Ma?c)?[{_upper}][{_lower}]+"
-_given = _any_of(n for names in GIVEN_NAMES.values() for n in names)
+# Each given name with those that can stand in for it: of the same script, gender and case, and with accents only if it has some.
+STAND_INS = {n: [x for x in names if x.isascii() == n.isascii()] for names in GIVEN_NAMES.values() for n in names}
+for _gender in ("f", "m"):
+    for _case in range(1, 5):
+        _forms = [in_case(n, _case) for n in GIVEN_NAMES["cyrillic", _gender]]
+        STAND_INS |= {n: _forms for n in _forms if n not in STAND_INS}
+_given = _any_of(STAND_INS)
 _family = (rf"(?:{_any_of(PARTICLES)}\x20){{0,3}}"
            rf"(?!{_any_of(TITLES + NOT_FAMILY)}\b){_part}(?:-{_part})*(?:(?:\x20y)?\x20{_any_of(FAMILY_NAMES)}\b)?")
 _title = rf"(?:{_any_of(TITLES)}\.?|M\.)\x20"
 DETECT = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
+    r"(?P<ip>(?<![\d.vV])(?<!ersion\x20)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b)",
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)[\x20.-]?)?\d{2,4}(?:[\x20.-]?\d{2,4}){1,4}"
     r"|\(\d{3}\)\x20?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?![\w])"
@@ -121,11 +150,11 @@ DETECT = re.compile("|".join((
     r"|8[\x20-]?\(?\d{3,5}\)?[\x20-]?\d{1,3}-\d\d-\d\d)(?!\w|[\x20.,/-]\d))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
     r"(?P<card>(?<![\w.-])\d(?:[\x20-]?\d){12,18}(?![\w-]|\.\d))")))
+# Country codes of telephone numbers have one, two or three digits.
+COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 PERSON = re.compile(rf"\b(?=[{_upper}])(?:(?:{_title})+(?P<called>(?:{_given}\x20|[{_upper}]\.\x20?)*)(?P<family>{_family})"
-                    rf"|(?P<given>{_given}(?:-{_given})?\x20(?:{_given}\x20|[{_upper}]\.\x20?)*)(?P<last>{_family}))\b")
+                    rf"|(?P<given>{_given}(?:-{_given})?\x20(?:{_given}\x20|[{_upper}]\.\x20?)*)(?P<last>{_family}))\b(?!\x20{_any_of(NOT_PEOPLE)}\b)")
 NAME = re.compile(rf"\b{_part}\b|\b[{_upper}]{{2,}}\b")
-# Each given name with those that can stand in for it: of the same script and gender, and with accents only if it has some.
-STAND_INS = {n: [x for x in names if x.isascii() == n.isascii()] for names in GIVEN_NAMES.values() for n in names}
 HAS_NUMBER_OR_MAIL = re.compile(r"[\d@]")
 
 
@@ -174,13 +203,16 @@ class Surrogates:
         return n
 
     def reshaped(self, kind: str, value: str, alike: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
-        """A value of the same shape: digits for digits, letters for letters of the same case."""
+        """A value of the same shape: digits for digits, letters for letters of the same case.
+
+        Other characters stay where they are and change nothing else.
+        """
         sets = [next((s for s in alike if c in s), None) for c in value]
         n, size = 0, 1
         for c, s in zip(value, sets):
             if s:
                 n, size = n * len(s) + s.index(c), size * len(s)
-        n = self.permuted(f"{kind} {''.join(str(len(s)) if s else '.' for s in sets)}", n, size)
+        n = self.permuted(f"{kind} {' '.join(str(len(s)) for s in sets if s)}", n, size)
         out = []
         for c, s in zip(reversed(value), reversed(sets)):
             if s:
@@ -195,6 +227,22 @@ class Surrogates:
         new = self.reshaped("card", value[:at])
         return new + str((int(value[at]) - _luhn(value[:at]) + _luhn(new)) % 10) + value[at + 1:]
 
+    def iban(self, value: str) -> str:
+        """Keeps the country, and check digits that fit stay fitting."""
+        new = self.reshaped(f"iban {value[:2]}", value[4:])
+        wrong_by = int(value[2:4]) - _iban_check(value[:2], value[4:])
+        return f"{value[:2]}{(_iban_check(value[:2], new) - 2 + wrong_by) % 97 + 2:02d}{new}"
+
+    def phone(self, value: str) -> str:
+        """Keeps the country code or the digit that opens a national number."""
+        digits = sum(c.isdigit() for c in value)
+        start = (COUNTRY_CODE.match(value) or re.match(r"\(?0(?=[1-9])|[18](?=\D)" if digits == 11 else r"\(?0(?=[1-9])|", value)
+                 or re.match("", value))[0]
+        new = self.reshaped("phone", value[len(start):])
+        while start[-1:] == "0" and new[0] == "0":  # 00 would start an international number
+            new = self.reshaped("phone", new)
+        return start + new
+
     def ip(self, value: str) -> str:
         a, b, c, d = map(int, value.split("."))
         n = self.permuted("ip", a << 24 | b << 16 | c << 8 | d, 1 << 32)
@@ -204,13 +252,7 @@ class Surrogates:
         if kind == "email":
             name, _, end = value.rpartition(".")
             return f"{self.reshaped(kind, name)}.{end}"
-        if kind == "phone":
-            start = re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0(?=[1-9])|", value)[0]
-            new = self.reshaped(kind, value[len(start):])
-            while start[-1:] == "0" and new[0] == "0":  # 00 would start an international number
-                new = self.reshaped(kind, new)
-            return start + new
-        return {"card": self.card, "ip": self.ip}.get(kind, lambda v: self.reshaped(kind, v))(value)
+        return {"card": self.card, "ip": self.ip, "iban": self.iban, "phone": self.phone}.get(kind, lambda v: self.reshaped(kind, v))(value)
 
     def given(self, name: str) -> str:
         """Another given name of the same script and gender."""
@@ -219,7 +261,17 @@ class Surrogates:
 
     def surname(self, name: str) -> str:
         """An invented family name of the same script and length; parts joined by a hyphen stay joined."""
-        return "-".join(self.reshaped("surname", part, NAME_LETTERS) for part in name.split("-"))
+        return "-".join(map(self._surname, name.split("-")))
+
+    def _surname(self, part: str) -> str:
+        """Russian endings stay, so that all cases of a name keep fitting together."""
+        ending = FAMILY_ENDING.fullmatch(part)
+        if ending:
+            return self.reshaped("surname", ending[1], NAME_LETTERS) + ending[2]
+        new = self.reshaped("surname", part, NAME_LETTERS)
+        while FAMILY_ENDING.fullmatch(new):  # belongs to a name with that ending
+            new = self.reshaped("surname", new, NAME_LETTERS)
+        return new
 
 
 def _luhn(digits: str) -> int:
@@ -231,11 +283,24 @@ def _luhn(digits: str) -> int:
     return -total % 10
 
 
+def _iban_check(country: str, rest: str) -> int:
+    """The check digits, from 2 to 98, that make an account number valid."""
+    return 98 - int("".join(str(int(c, 36)) for c in rest + country + "00" if c.isalnum())) % 97
+
+
+def is_card(value: str) -> bool:
+    """Sixteen digits, or another length with a card's first digit and check digit; not the number of a book."""
+    digits = "".join(c for c in value if c.isdigit())
+    return len(digits) == 16 or (digits[0] in "3456" and _luhn(digits[:-1]) == int(digits[-1]))
+
+
 def replace_personal_data(text: str, make: Surrogates) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and ``(kind, value, surrogate)`` of everything replaced, in order of kind and place."""
     found: list[tuple[str, str, str]] = []
 
     def number(m: re.Match) -> str:
+        if m.lastgroup == "card" and not is_card(m[0]):
+            return m[0]
         found.append((m.lastgroup, m[0], make.value(m.lastgroup, m[0])))
         return found[-1][2]
 
@@ -285,30 +350,37 @@ def replace_people(text: str, make: Surrogates, found: list[tuple[str, str, str]
     return "".join(out) + NAME.sub(mention, text[at:])
 
 
-def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced and ``replaced``, a map from kind to number of places.
+def with_surrogates(docs: DataFrame, key: str | None = None, counts: str | None = "replaced") -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced, and a map from kind to number of places.
 
-    Everything else in a text stays as it is; a null text stays null.
+    Everything else in a text stays as it is; a null text stays null. The map is the
+    new column ``counts``, which takes the place of one with that name; with None
+    there is no map, and all other columns are untouched. Equal keys give equal
+    surrogates in different runs.
     """
-    kept = [c for c in docs.columns if c != "replaced"]
-    schema = docs.select(kept).schema.add("replaced", MapType(StringType(), LongType()))
+    key = key or secrets.token_hex(32)
+    kept = [c for c in docs.columns if c != counts]
+    schema = docs.select(kept).schema
+    if counts:
+        schema = schema.add(counts, MapType(StringType(), LongType()))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = Surrogates(key)
         for batch in batches:
-            texts, counts = [], []
+            texts, numbers = [], []
             for value in batch["text"]:
                 text, found = (None, []) if value.as_py() is None else replace_personal_data(value.as_py(), make)
                 kinds = [kind for kind, _, _ in found]
                 texts.append(text)
-                counts.append([(k, kinds.count(k)) for k in sorted(set(kinds))])
+                numbers.append([(k, kinds.count(k)) for k in sorted(set(kinds))])
             columns = {c: batch[c] for c in kept} | {"text": pa.array(texts, batch["text"].type)}
-            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(counts, pa.map_(pa.string(), pa.int64()))],
-                                             names=[*columns, "replaced"])
+            if counts:
+                columns[counts] = pa.array(numbers, pa.map_(pa.string(), pa.int64()))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     return docs.select(kept).mapInArrow(replace, schema)
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+def private_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with surrogates for its personal data, and how much was replaced."""
     return with_surrogates(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
