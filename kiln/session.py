@@ -61,7 +61,21 @@ def shared_checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_RUN_DIRS: dict[str, str] = {}
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing folder under the shared checkpoint root."""
-    root = shared_checkpoint_root(spark)
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, not yet existing folder under the shared checkpoint root.
+
+    All such folders of an application lie in one that is deleted when the
+    application ends; results to keep belong in a folder that the caller names.
+    """
+    app = spark.sparkContext.applicationId
+    if app not in _RUN_DIRS:
+        path = os.path.join(shared_checkpoint_root(spark), f"run-{uuid.uuid4().hex[:12]}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        files.deleteOnExit(folder)
+        _RUN_DIRS[app] = path
+    return os.path.join(_RUN_DIRS[app], f"{label}-{uuid.uuid4().hex[:12]}")
