@@ -38,6 +38,14 @@ def with_text(docs: DataFrame, column: str = "text") -> Column:
     return F.coalesce(docs[column], F.lit(""))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called that."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def labelled_sample(docs: DataFrame, label: str, key: str, rows_per_label: int) -> DataFrame:
     """About ``rows_per_label`` rows of each non-null label, chosen by a hash of ``key``.
 

@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import labelled_sample
+from kiln.llm.common import free_name, labelled_sample
 from kiln.tables import read_table
 
 DIMENSIONS = 1024
 ROWS_PER_LANGUAGE = 3_000
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
+# Fractions, Roman and circled numbers and the like, which patterns take for parts of words.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
 
 
 class LetterSpace:
@@ -105,17 +107,18 @@ def language_profiles(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     return {r["lang"]: r["profile"] for r in summed.collect()}
 
 
-def predict_language(docs: DataFrame, profiles: dict[str, list[float]]) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's profile, at least 0.
+def predict_language(docs: DataFrame, profiles: dict[str, list[float]], lang: str = "lang_pred",
+                     score: str = "score") -> DataFrame:
+    """``docs`` with the new columns ``lang`` and ``score``, the cosine with that language's profile, at least 0.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text when there is no profile.
+    They take the place of columns with those names. A text that is null or has no letter is ``und`` with score 0, and so is every text when there is no profile.
     """
     names = sorted(profiles)
     matrix = np.array([profiles[n] for n in names], dtype=np.float32)
     if names:
         matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(kept).schema.add("lang_pred", "string").add("score", "double")
+    kept = [c for c in docs.columns if c not in (lang, score)]
+    schema = docs.select(kept).schema.add(lang, "string").add(score, "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = LetterSpace()
@@ -129,7 +132,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[float]]) -> DataF
                     found.append(names[int(row.argmax())] if known else UNKNOWN)
                     scores.append(min(1.0, max(0.0, float(row.max()))) if known else 0.0)
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(found, pa.string()),
-                                              pa.array(scores, pa.float64())], names=[*kept, "lang_pred", "score"])
+                                              pa.array(scores, pa.float64())], names=[*kept, lang, score])
 
     return docs.select(kept).mapInArrow(predict, schema)
 
@@ -155,5 +158,6 @@ def keep_known_languages(docs: DataFrame, min_score: float = 0.35) -> DataFrame:
     profiles = language_profiles(docs)
     if not profiles:
         return docs
-    return predict_language(docs, profiles).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)) \
+    lang, score = free_name(docs, "lang_pred"), free_name(docs, "score")
+    return predict_language(docs, profiles, lang, score).filter((F.col(lang) != UNKNOWN) & (F.col(score) >= min_score)) \
         .select(docs.columns)

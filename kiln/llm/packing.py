@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kiln.llm.tokens import TextEncoder, vocabulary_path
 from kiln.session import new_work_dir
@@ -26,8 +27,8 @@ from kiln.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
-          "offset long, source string")
+PIECES = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+                                              "offset")] + [("source", pa.string()), ("ids", pa.list_(pa.int32()))])
 
 
 class Mixture:
@@ -120,14 +121,19 @@ def tokenized_queues(docs: DataFrame, path: str) -> DataFrame:
         .mapInArrow(encode, "doc_id long, source string, part int, before long, n_tokens long, ids binary")
 
 
-def pack(docs: DataFrame, path: str, weights: dict[str, float] | None = None,
-         sequence_tokens: int = SEQUENCE_TOKENS, window_sequences: int = 32) -> DataFrame:
+def pack(docs: DataFrame, path: str, weights: dict[str, float] | None = None, sequence_tokens: int = SEQUENCE_TOKENS,
+         window_sequences: int = 32, with_ids: bool = True) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text, source) in sequences of ``sequence_tokens`` tokens.
 
-    Every document is its ids and an end token; a null text is only that end
-    token, and rows without a source share one queue. ``weights`` are the wanted
-    token proportions by source. All sequences are full but the last. The
-    number of sources must be moderate: their totals are held by every task.
+    A piece is ``length`` tokens of a document from its token ``start`` on, at
+    ``offset`` in sequence ``sequence_id``; ``ids`` holds them unless ``with_ids``
+    is off. A sequence is its pieces' ids in order of offset.
+
+    Every document is its ids and an end token; a null text is only that end token,
+    and rows without a source share one queue. ``weights`` are the wanted token
+    proportions by source. All sequences are full but the last. The number of
+    sources must be moderate: their totals are held by every task. Other columns of
+    ``docs`` are not carried along.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "packing")
@@ -141,6 +147,8 @@ def pack(docs: DataFrame, path: str, weights: dict[str, float] | None = None,
     totals = {r["source"]: r["n"] for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     mixture = Mixture(totals, weights, window_sequences * sequence_tokens)
 
+    schema = PIECES if with_ids else PIECES.remove(PIECES.get_field_index("ids"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -151,17 +159,18 @@ def pack(docs: DataFrame, path: str, weights: dict[str, float] | None = None,
                     while run:
                         sequence, offset = divmod(at, sequence_tokens)
                         length = min(run, sequence_tokens - offset)
-                        rows.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), n,
-                                     sequence, offset, source))
+                        piece = ids[4 * start:4 * (start + length)]
+                        row = doc_id, start, length, zlib.crc32(piece), n, sequence, offset, source
+                        rows.append((*row, np.frombuffer(piece, dtype="<i4")) if with_ids else row)
                         start, at, run = start + length, at + length, run - length
-            if rows:
-                columns = [pa.array(c, pa.string() if i == 7 else pa.int64()) for i, c in enumerate(zip(*rows))]
-                yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PIECES.split(", ")])
+            columns = zip(*rows) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     return tokens.join(parts.select("source", "part", "base"), ["source", "part"]).select(
-        "doc_id", "source", (F.col("base") + F.col("before")).alias("position"), "n_tokens", "ids").mapInArrow(cut, PIECES)
+        "doc_id", "source", (F.col("base") + F.col("before")).alias("position"), "n_tokens", "ids").mapInArrow(
+            cut, from_arrow_schema(schema))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document packed into sequences whose sources keep the proportions of the whole table."""
-    return pack(read_table(spark, data_dir, "documents"), vocabulary_path(tokenizer_dir))
+    return pack(read_table(spark, data_dir, "documents"), vocabulary_path(tokenizer_dir), with_ids=False)
