@@ -30,12 +30,12 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def personal_data_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
-    return with_surrogates(docs).select(docs.columns)
+    """All documents, with surrogates for personal data. Their key is random and kept nowhere."""
+    return with_surrogates(docs, counts=None)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences with a steady mixture of sources."""
+    """Pieces of token sequences with a steady mixture of sources, with their token ids."""
     return pack(docs, vocabulary_path())
 
 
