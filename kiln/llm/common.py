@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,18 @@ def with_text(docs: DataFrame, column: str = "text") -> Column:
     return F.coalesce(docs[column], F.lit(""))
 
 
+def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], deal_by: Sequence[str], how: str = "left",
+                copies: int = 64) -> DataFrame:
+    """Join with a table of one row per key, however many rows share a key.
+
+    The rows of a key are dealt to ``copies`` tasks by the columns ``deal_by``, and
+    each of them gets its own copy of the key's one row.
+    """
+    copied = facts.withColumn("_task", F.explode(F.lit(list(range(copies)))))
+    dealt = rows.withColumn("_task", F.pmod(F.hash(*deal_by), F.lit(copies)))
+    return dealt.join(copied, [*keys, "_task"], how).drop("_task")
+
+
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``docs`` is called that."""
     taken = {c.lower() for c in docs.columns}

@@ -10,17 +10,21 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.common import spread_join
 from kiln.tables import read_table
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|"
-                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A "<" ends an unfinished tag, which is then text.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^<>]*>|"
+                    r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
@@ -38,11 +42,25 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "t
 # Parts of an article that recur by chance and count only with the element around them.
 SMALL_PARTS = HEADINGS | frozenset("li dt dd tr td th thead tbody tfoot caption figcaption summary hr".split())
 ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar".split())
-# Class or id words of menus, adverts, notices, side columns and reader comments.
-FURNITURE = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|cookies?|consent|gdpr|"
-    r"notices?|popup|modal|comments?|replies|respond|disqus\w*|share|sharing|social|related|recommended|newsletter|"
-    r"subscribe|footer|header|masthead|widget|toolbar|pagination|pager|skip)(?:[-_]\w[\w-]*)?(?=\s|$)", re.I)
+# Names of menus, adverts, notices, side columns and reader comments, and words that such names are joined with. A class
+# or id names furniture if it has one of the first and no other words than these, so "share-buttons" does and "share-price" not.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored sponsors promo promos promotion banner sidebar menu nav navbar "
+    "navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices popup modal comment comments replies respond disqus share "
+    "sharing social related recommended newsletter subscribe footer header masthead widget widgets toolbar pagination pager skip".split())
+JOINED = frozenset(
+    "area bar block bottom box btn button buttons col column container content form global group icons inner item items left link links list "
+    "main outer page panel primary reader right row secondary section site slot text thread title to tools top unit user wrap wrapper".split())
+HASH_PRIME, HASH_BASE = (1 << 61) - 1, 0x1B873593CC9E2D51
+
+
+def is_furniture(label: str) -> bool:
+    """Whether a class or id says that an element is no part of an article."""
+    for name in label.lower().split():
+        words = [w for w in re.split(r"[-_]+|\d+", name) if w]
+        if not FURNITURE.isdisjoint(words) and all(w in FURNITURE or w in JOINED for w in words):
+            return True
+    return False
 
 
 @dataclass
@@ -57,22 +75,52 @@ class Element:
 
 @dataclass
 class Page:
-    """Text runs in page order, None standing for a block border, and the elements over them."""
+    """Text runs in page order, None standing for a block border, and the elements over them.
+
+    After ``index`` the size and hash of any stretch of runs are read from running
+    totals, so nested elements cost no more than others.
+    """
 
     runs: list[str | None] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
 
-    def text(self, first: int, last: int) -> str:
-        return " ".join(" ".join(r for r in self.runs[first:last] if r).split())
+    def index(self) -> None:
+        self.words, self.chars, self.count, self.hashes, self.powers = [0], [0], [0], [0], [1]
+        for run in self.runs:
+            words = run.split() if run else ()
+            self.words.append(self.words[-1] + len(words))
+            self.chars.append(self.chars[-1] + sum(map(len, words)) + len(words))
+            self.count.append(self.count[-1] + bool(words))
+            if words:
+                self.hashes.append((self.hashes[-1] * HASH_BASE + _hash(" ".join(words))) % HASH_PRIME)
+                self.powers.append(self.powers[-1] * HASH_BASE % HASH_PRIME)
+            else:
+                self.hashes.append(self.hashes[-1])
+
+    def size(self, first: int, last: int) -> int:
+        """Characters between two runs, white space counted once."""
+        return self.chars[last] - self.chars[first]
+
+    def stretch_hash(self, first: int, last: int) -> int:
+        return (self.hashes[last] - self.hashes[first] * self.powers[self.count[last] - self.count[first]]) % HASH_PRIME
 
     def subtree_hash(self, e: Element, site: str = "") -> int | None:
         """64 bits of an element's site, tag, class and text below it; None for elements that can't be a template."""
         if e.tag not in BLOCKS or e.tag in ("html", "body", "main") or e.in_article and e.tag in SMALL_PARTS:
             return None
-        text = self.text(e.first, e.last)
-        if not text or e.in_article and not e.label and text.count(" ") < 4:  # short lines recur by chance
+        words = self.words[e.last] - self.words[e.first]
+        if not words or e.in_article and not e.label and words < 5:  # short lines recur by chance
             return None
-        return _hash(f"{site} {e.tag} {e.label} {text}")
+        return _hash(f"{site} {e.tag} {e.label} {self.stretch_hash(e.first, e.last)}")
+
+    def covered(self, elements: Iterable[Element]) -> bytearray:
+        """Which runs lie in one of the elements, given in page order."""
+        marks, end = bytearray(len(self.runs) + 1), 0
+        for e in elements:
+            if e.last > end:
+                start = max(e.first, end)
+                marks[start:e.last], end = b"\1" * (e.last - start), e.last
+        return marks
 
     def recurring_candidates(self, site: str) -> dict[int, int]:
         """Hashes of elements, each with a hash of the longest block of text beside it, which tells stories apart.
@@ -81,29 +129,30 @@ class Page:
         of an article only the articles' blocks count, and a whole article counts
         only beside a longer block.
         """
-        dropped, articles = bytearray(len(self.runs)), bytearray(len(self.runs))
-        for e in self.elements:
-            if e.furniture:
-                dropped[e.first:e.last] = b"\1" * (e.last - e.first)
-            elif e.tag in ARTICLE:
-                articles[e.first:e.last] = b"\1" * (e.last - e.first)
-        borders = [-1, *(i for i, run in enumerate(self.runs) if run is None), len(self.runs)]
-        blocks = sorted(((len(text), a + 1, b, text) for a, b in zip(borders, borders[1:])
-                         if b > a + 1 and not dropped[a + 1] and (text := self.text(a + 1, b))), reverse=True)
+        n = len(self.runs)
+        dropped = self.covered(e for e in self.elements if e.furniture)
+        articles = self.covered(e for e in self.elements if e.tag in ARTICLE and not e.furniture)
+        borders = [-1, *(i for i, run in enumerate(self.runs) if run is None), n]
+        blocks = [(self.size(a + 1, b), a + 1, b) for a, b in zip(borders, borders[1:])
+                  if self.size(a + 1, b) and not dropped[a + 1]]
+        longest = {}
+        for inside in (False, True):  # the longest block that ends up to each run, and that starts from it on
+            before, after = [(0, 0, 0)] * (n + 1), [(0, 0, 0)] * (n + 1)
+            for block in blocks:
+                if articles[block[1]] or not inside:
+                    before[block[2]] = after[block[1]] = block
+            longest[inside] = list(accumulate(before, max)), list(accumulate(reversed(after), max))[::-1]
         found: dict[int, int] = {}
-        hashes: dict[int, int] = {}
         for e in self.elements:
             if e.furniture or e.first < e.last and dropped[e.first]:
                 continue  # removed anyway
-            beside = next((b for b in blocks if (b[2] <= e.first or b[1] >= e.last)
-                           and (articles[b[1]] or not e.in_article)), None)
-            if beside is None or e.tag == "article" and beside[0] <= len(self.text(e.first, e.last)):
+            before, after = longest[e.in_article]
+            size, first, last = max(before[e.first], after[e.last])
+            if not size or e.tag == "article" and size <= self.size(e.first, e.last):
                 continue
             own = self.subtree_hash(e, site)
             if own is not None:
-                if beside[1] not in hashes:
-                    hashes[beside[1]] = _hash(beside[3])
-                found[own] = hashes[beside[1]]
+                found[own] = self.stretch_hash(first, last)
         return found
 
 
@@ -114,10 +163,12 @@ def _hash(text: str) -> int:
 def parse_page(source: str) -> Page:
     """Elements and text runs of a page; open elements end where their parent does, stray end tags are ignored."""
     page, stack, at = Page(), [], 0
+    opened: Counter[str] = Counter()
 
     def close(position: int) -> None:
         while len(stack) > position:
             e = stack.pop()
+            opened[e.tag] -= 1
             if e.tag in BLOCKS:
                 page.runs.append(None)
             e.last = len(page.runs)
@@ -136,28 +187,28 @@ def parse_page(source: str) -> Page:
             continue
         tag = found[3].lower()
         if found[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
-            if depth is not None:
-                close(depth)
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
             continue
-        if tag in BLOCKS and tag not in CLOSES:  # a paragraph ends where the next block starts
+        if opened["p"] and tag in BLOCKS and tag not in CLOSES:  # a paragraph ends where the next block starts
             inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in BLOCKS), None)
             if inner is not None and stack[inner].tag == "p":
                 close(inner)
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i].tag in CLOSES.get(tag, ()):
+        for i in range(len(stack) - 1, -1, -1) if any(opened[t] for t in CLOSES.get(tag, ())) else ():
+            if stack[i].tag in CLOSES[tag]:
                 close(i)
             elif stack[i].tag in ("ul", "ol", "dl", "table"):
                 break
         if tag in EMPTY:
-            page.runs.append(None if tag == "hr" else " ")
+            if tag != "wbr":
+                page.runs.append(None if tag == "hr" else " ")
             continue
         values = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[4])} if "=" in found[4] else {}
         label = f"{values.get('class', '')} {values.get('id', '')}".strip()
         in_article = bool(stack) and (stack[-1].in_article or stack[-1].tag in ARTICLE)
         holds_page = tag in ("html", "body", "main") or tag == "article" and not in_article
         furniture = tag in DROPPED or not holds_page and (
-            values.get("role", "").lower() in ROLES or bool(label and FURNITURE.search(label)))
+            values.get("role", "").lower() in ROLES or bool(label) and is_furniture(label))
         if tag in BLOCKS:
             page.runs.append(None)
         e = Element(tag, furniture, in_article, len(page.runs), label=label)
@@ -167,7 +218,9 @@ def parse_page(source: str) -> Page:
             e.last, at = len(page.runs), end.end() if end else len(source)
         else:
             stack.append(e)
+            opened[tag] += 1
     close(0)
+    page.index()
     return page
 
 
@@ -185,28 +238,29 @@ def main_text(source: str, template: frozenset[int] = frozenset(), site: str = "
     lost, total, end = 0, 0, 0
     for e, found in zip(page.elements, recurs):
         if e.tag in ARTICLE and not e.in_article and not e.furniture:
-            total += len(page.text(e.first, e.last))
+            total += page.size(e.first, e.last)
         elif found and e.in_article and e.first >= end:
-            lost, end = lost + len(page.text(e.first, e.last)), e.last
+            lost, end = lost + page.size(e.first, e.last), e.last
     if 2 * lost > total:
         recurs = [found and not e.in_article for e, found in zip(page.elements, recurs)]
     keep = [True] * len(page.runs)
-    headers = []
+    # Where these end: the last removed element, article header, heading kept in a header, and element removed from that.
+    gone, header, heading, cut = 0, 0, 0, 0
     for e, found in zip(page.elements, recurs):  # parents come before their children
         if e.furniture or found:
-            if e.tag == "header" and e.in_article and any(keep[e.first:e.last]):
-                headers.append((e.first, e.last))
-            keep[e.first:e.last] = [False] * (e.last - e.first)
-        elif e.tag in HEADINGS and any(a <= e.first and e.last <= b for a, b in headers):
+            if e.tag == "header" and e.in_article and e.first >= gone:
+                header = e.last
+            if e.last > gone or e.first < heading and e.last > cut:
+                keep[e.first:e.last] = [False] * (e.last - e.first)
+                gone, cut = max(gone, e.last), e.last
+        elif e.tag in HEADINGS and heading < e.last <= header:
             keep[e.first:e.last] = [True] * (e.last - e.first)
-    inside = [False] * len(page.runs)
-    for e in page.elements:
-        if e.tag in ARTICLE and not e.furniture:
-            inside[e.first:e.last] = [True] * (e.last - e.first)
+            heading, cut = e.last, e.first
+    inside = page.covered(e for e in page.elements if e.tag in ARTICLE and not e.furniture)
     sizes = [len(run.strip()) if run and kept else 0 for run, kept in zip(page.runs, keep)]
     in_articles = sum(n for n, i in zip(sizes, inside) if i)
     if in_articles and 2 * in_articles >= sum(sizes):
-        keep = [kept and i for kept, i in zip(keep, inside)]
+        keep = [kept and bool(i) for kept, i in zip(keep, inside)]
     blocks: list[list[str]] = [[]]
     for run, kept in zip(page.runs, keep):
         if run is None:
@@ -242,7 +296,7 @@ def site_templates(pages: DataFrame, min_stories: int = 5) -> DataFrame:
         .filter(F.col("page_id").isNotNull() & F.col("hash").isNotNull()).repartition("hash", "story")
     recurring = elements.groupBy("hash", "story").agg(F.min("page_id").alias("page")) \
         .groupBy("hash").agg(F.count("page").alias("n")).filter(F.col("n") >= min_stories).select("hash")
-    return elements.join(recurring, "hash").groupBy("page_id").agg(F.collect_set("hash").alias("template"))
+    return spread_join(elements, recurring, ["hash"], ["story", "page_id"], "inner").groupBy("page_id").agg(F.collect_set("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import ascii_lower
+from kiln.llm.common import ascii_lower, spread_join
 from kiln.tables import read_table
 
 # Verdict, host and start of the path: a rule covers its host and all subdomains, and the longest one wins.
@@ -24,8 +24,6 @@ RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 FIXED_SHARE, FIXED_PAGES = 0.05, 3
 # A page without a verdict, and so many pages that nobody saw, count as half unwanted; a template goes at this purity.
 UNSEEN_PAGES, UNKNOWN, REJECTED = 4, 0.5, 0.9
-# A busy host's pages are dealt to so many tasks.
-SPREAD = 64
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -60,20 +58,13 @@ def fixed_segments(pages: DataFrame) -> DataFrame:
     return kept.groupBy("host").agg(F.collect_list(F.struct("pos", F.col("t.item").alias("segment"))).alias("fixed"))
 
 
-def spread_join(pages: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join with a table of one row per key; each row is copied so that a busy key's pages spread out."""
-    copies = facts.withColumn("_task", F.explode(F.lit(list(range(SPREAD)))))
-    dealt = pages.withColumn("_task", F.pmod(F.hash("path", "page_id"), F.lit(SPREAD)))
-    return dealt.join(copies, [*keys, "_task"], "left").drop("_task")
-
-
 def with_template(pages: DataFrame) -> DataFrame:
     """``pages`` with ``template``: the path with nothing between the slashes where a segment varies."""
     def fixed_or_empty(segment: Column, pos: Column) -> Column:
         known = F.exists("fixed", lambda f: (f["pos"] == pos) & (f["segment"] == segment))
         return F.concat(F.lit("/"), F.when(known, segment).otherwise(F.lit("")))
 
-    found = spread_join(pages, fixed_segments(pages), ["host"])
+    found = spread_join(pages, fixed_segments(pages), ["host"], ["path", "page_id"])
     return found.withColumn("template", F.array_join(F.transform("segments", fixed_or_empty), "")).drop("fixed", "segments")
 
 
@@ -123,7 +114,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, unwa
         F.coalesce(F.col("found.verdict") == "block", "known").alias("is_blocked"),
         F.filter(F.split("path", "/", -1), lambda s: s != "").alias("segments"))
     placed = with_template(parts)
-    judged = spread_join(placed, rejected_templates(placed), ["host", "template"])
+    judged = spread_join(placed, rejected_templates(placed), ["host", "template"], ["path", "page_id"])
     verdict = F.coalesce("ruled", F.when(F.col("purity").isNotNull(), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"),
                          F.regexp_replace("template", "/(?=/|$)", "/*").alias("template"))
