@@ -1,8 +1,9 @@
 """Winnowing fingerprints of documents.
 
-Every run of ``gram`` words is hashed, and of each ``window`` consecutive hashes
-the smallest is kept, the rightmost on ties, together with its word position. Two
-texts that share a run of ``gram + window - 1`` words share a kept hash.
+Every run of ``gram`` units is hashed, and of each ``window`` consecutive hashes the
+smallest is kept, the rightmost on ties, together with its position. Two texts that
+share a run of ``gram + window - 1`` units share a kept hash. A unit is a word; in
+scripts that put no blanks between words, and in very short texts, it is a character.
 """
 
 from __future__ import annotations
@@ -15,16 +16,28 @@ from kiln.tables import read_table
 
 GRAM = 5
 WINDOW = 4
+# Texts with fewer words are compared by their characters.
+FEW_WORDS = 8
+# Characters that are units of their own: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+SOLID_SCRIPTS = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+
+
+def units(text: Column) -> Column:
+    """Words of a text, or characters where words can't tell enough; none for null and blank texts."""
+    def chosen(w):
+        return F.when(F.size(w) < FEW_WORDS, F.filter(F.split(F.array_join(w, " "), ""), lambda c: c != "")).otherwise(w)
+
+    return let(words(F.when(text.rlike(SOLID_SCRIPTS), F.regexp_replace(text, SOLID_SCRIPTS, " $0 ")).otherwise(text)), chosen)
 
 
 def gram_hashes(text: Column, gram: int = GRAM) -> Column:
-    """One 64-bit hash for each run of ``gram`` words; a shorter text is one run, an empty text none."""
+    """One 64-bit hash for each run of ``gram`` units; a shorter text is one run, an empty text none."""
     def hashes(w):
         runs = F.greatest(F.size(w) - gram + 1, F.least(F.size(w), F.lit(1)))
         return F.transform(F.slice(w, 1, runs), lambda first, i: F.xxhash64(
             first, *[F.get(w, i + j) for j in range(1, gram)]))
 
-    return let(words(text), hashes)
+    return let(units(text), hashes)
 
 
 def winnow(hashes: Column, window: int = WINDOW) -> Column:
