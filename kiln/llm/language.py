@@ -21,9 +21,7 @@ from kiln.tables import read_table
 DIMENSIONS = 1024
 ROWS_PER_LANGUAGE = 3_000
 UNKNOWN = "und"
-# Fractions, Roman and circled numbers and the like, which patterns take for parts of words.
-NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 class LetterSpace:
@@ -59,7 +57,7 @@ class LetterSpace:
         runs, counts, owner = [], [], []
         for i, text in enumerate(texts):
             letters = NO_LETTERS.sub(" ", text.lower()).strip()
-            if letters:
+            if any(map(str.isalpha, letters)):  # fractions and circled numbers alone are no letters
                 code = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
                 found, n = np.unique(code[:-2] << 42 | code[1:-1] << 21 | code[2:], return_counts=True)
                 runs.append(found)
