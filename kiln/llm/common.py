@@ -46,7 +46,8 @@ def spread_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], deal_by:
     each of them gets its own copy of the key's one row.
     """
     copied = facts.withColumn("_task", F.explode(F.lit(list(range(copies)))))
-    dealt = rows.withColumn("_task", F.pmod(F.hash(*deal_by), F.lit(copies)))
+    # Never null, so that no filter on it keeps Spark from reading a shuffle of ``rows`` again.
+    dealt = rows.withColumn("_task", F.coalesce(F.pmod(F.hash(*deal_by), F.lit(copies)), F.lit(0)))
     return dealt.join(copied, [*keys, "_task"], how).drop("_task")
 
 
