@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.joins import join_null_safe
+from kiln.operators.scans import Running, running
 
 READ_GAP_US = 1_000_000
 IDLE_GAP_US = 600_000_000
@@ -273,3 +274,32 @@ def catalog_load_audit(events: DataFrame) -> DataFrame:
                        "db_name", "tbl_name")
     return _sorted_runs(runs, keys).mapInPandas(
         lambda it: _fold_sorted(it, keys, CatalogSpans, load_rows), LOAD_SCHEMA)
+
+
+def metadata_age(reads: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per audited table read, when the catalog last loaded that table's metadata, and their age in milliseconds.
+
+    ``reads`` are rows of the access audit and ``loads`` of the load audit. Both are
+    laid on one time line, where a read finds the latest finished load of its table
+    and the latest invalidation, which discards the metadata of all tables. Something
+    in the same millisecond as the read comes before it. The scans go minute by
+    minute, so neither a busy table nor the invalidations gather in one task.
+    """
+    table, none = ["db_name", "tbl_name"], F.lit(None)
+    steps = reads.filter(F.col("cmd_type") == 1).select(
+        *table, "ugi", F.unix_millis("load_time").alias("at"), F.lit(1).alias("is_read"),
+        none.cast("bigint").alias("loaded"), none.cast("bigint").alias("dropped"))
+    known = F.col("db_name").isNotNull() & F.col("tbl_name").isNotNull()
+    loaded = (F.col("cmd_type") == 1) & F.col("end_load").isNotNull() & known
+    dropped = F.col("cmd_type") == 0
+    at = F.unix_millis(F.when(dropped, F.col("start_load")).otherwise(F.col("end_load")))
+    changes = loads.filter(loaded | dropped).select(
+        *table, none.cast("string").alias("ugi"), at.alias("at"), F.lit(0).alias("is_read"),
+        F.when(~dropped, at).alias("loaded"), F.when(dropped, at).alias("dropped"))
+    line = steps.unionByName(changes).withColumn("place", F.col("at") * 2 + F.col("is_read"))
+    seen = running(line, "place", F.floor(F.col("at") / 60_000), {
+        "last_load": Running(table, "max", F.col("loaded")), "last_drop": Running([], "max", F.col("dropped"))})
+    valid = F.when(F.col("last_drop").isNull() | (F.col("last_drop") <= F.col("last_load")), F.col("last_load"))
+    return seen.filter(F.col("is_read") == 1).select(
+        "ugi", *table, F.timestamp_millis("at").alias("read_time"), F.timestamp_millis(valid).alias("loaded_at"),
+        (F.col("at") - valid).alias("age_ms"))

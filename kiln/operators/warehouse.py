@@ -182,3 +182,21 @@ def storage_growth(reports: DataFrame) -> DataFrame:
     return both.select("day", "prev_day", "tbl_id", named["db_name"].alias("db_name"), named["tbl_name"].alias("tbl_name"),
                        F.col("then.disk_usage_kb").alias("prev_kb"), F.col("now.disk_usage_kb").alias("disk_usage_kb"),
                        (counted("now") - counted("then")).cast("decimal(20,3)").alias("change_kb"))
+
+
+def storage_forecast(reports: DataFrame, ahead: int = 30) -> DataFrame:
+    """Each table's size ``ahead`` days after the latest report, on the straight line that fits its reports best.
+
+    Reports without a size don't count. A table with one report keeps that size, and
+    a falling line ends at 0. The regression sums are built before the shuffle, so a
+    table costs one row per task whatever its history.
+    """
+    sized = reports.filter(F.col("disk_usage_kb").isNotNull())
+    target = F.date_add(sized.agg(F.max("day")).scalar(), ahead)
+    size, day = F.col("disk_usage_kb").cast("double"), F.unix_date("day").cast("double")
+    trends = sized.groupBy("tbl_id").agg(
+        F.max("day").alias("last_day"), F.max_by("disk_usage_kb", "day").alias("last_kb"),
+        F.avg(size).alias("mean_kb"), F.avg(day).alias("mean_day"), F.regr_slope(size, day).alias("slope"))
+    forecast = F.col("mean_kb") + F.coalesce("slope", F.lit(0.0)) * (F.unix_date("target_day") - F.col("mean_day"))
+    return trends.withColumn("target_day", target).select(
+        "tbl_id", "last_day", "last_kb", "target_day", F.greatest(forecast, F.lit(0.0)).alias("forecast_kb"))

@@ -283,3 +283,8 @@ def table_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max(F.when(finished, F.col("load_dura"))).alias("max_load_ms"),
                  F.sum(F.when(finished, F.col("load_dura"))).alias("total_load_ms"),
                  F.sum("fetch_dura").alias("total_fetch_ms")))
+
+
+def metadata_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the catalog's metadata of a table were at each audited read of it; null where it had none."""
+    return audit.metadata_age(metastore_access_audit(spark, data_dir), catalog_load_audit(spark, data_dir))

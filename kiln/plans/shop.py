@@ -14,6 +14,7 @@ from kiln.operators.mining import recommendations
 from kiln.operators.ranking import top_n, top_n_distinct_totals, top_n_totals, with_global_position
 from kiln.operators.relational import (keyed_sample, map_batches, partition_and_sort, resize_partitions,
                                        with_partition_index)
+from kiln.operators.retention import weekly_retention
 from kiln.operators.similarity import jaccard_pairs
 from kiln.tables import purchase_lines, read_table, user_homes
 
@@ -533,3 +534,23 @@ SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC
        product_id, score
 FROM s QUALIFY rank <= 10
 """
+
+
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the buyers who first bought in a given week, how many bought again in each later week; returns don't count."""
+    bought = read_table(spark, data_dir, "purchases").filter(F.col("user_id").isNotNull() & (F.col("amount") > 0))
+    return weekly_retention(bought, "user_id", "purchase_ts")
+
+
+BUYER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', purchase_ts) AS DATE) AS week FROM purchases
+           WHERE user_id IS NOT NULL AND amount > 0),
+c AS (SELECT user_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size FROM a GROUP BY user_id),
+g AS (SELECT cohort_week, any_value(cohort_size) AS cohort_size,
+             unnest(generate_series(cohort_week, (SELECT max(week) FROM a), INTERVAL 7 DAY)) AS week
+      FROM c GROUP BY cohort_week)
+SELECT g.cohort_week, CAST(g.week AS DATE) AS week, g.cohort_size, count(a.user_id) AS buyers,
+       count(a.user_id) / g.cohort_size AS retention
+FROM g JOIN c ON c.cohort_week = g.cohort_week LEFT JOIN a ON a.user_id = c.user_id AND a.week = g.week
+GROUP BY g.cohort_week, g.week, g.cohort_size
+"""

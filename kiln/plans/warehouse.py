@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators import compaction
 from kiln.operators import warehouse as W
 from kiln.session import new_work_dir
 from kiln.sources.snapshots import read_snapshots, replace_day
@@ -236,3 +237,24 @@ SELECT coalesce(c.day, p.day) AS day, coalesce(c.prev_day, p.prev_day) AS prev_d
        - CASE WHEN p.tbl_id IS NULL THEN 0 ELSE p.disk_usage_kb END AS change_kb
 FROM c FULL JOIN p ON p.day = c.day AND p.tbl_id = c.tbl_id
 """
+
+
+def storage_forecast(spark: SparkSession, data_dir: str, ahead: int = 30) -> DataFrame:
+    """Capacity planning: each table's storage ``ahead`` days after the latest report, by the trend of its reports."""
+    return W.storage_forecast(_t(spark, data_dir, "storage_reports"), ahead)
+
+
+STORAGE_FORECAST_SQL = """
+WITH r AS (SELECT * FROM storage_reports WHERE disk_usage_kb IS NOT NULL),
+t AS (SELECT max(day) + 30 AS target_day FROM r),
+x AS (SELECT r.*, t.target_day, day - t.target_day AS x, CAST(disk_usage_kb AS DOUBLE) AS y FROM r, t)
+SELECT tbl_id, max(day) AS last_day, arg_max(disk_usage_kb, day) AS last_kb, any_value(target_day) AS target_day,
+       greatest(0, CASE WHEN count(*) = 1 THEN max(y) ELSE
+         (sum(y) * sum(x * x) - sum(x) * sum(x * y)) / (count(*) * sum(x * x) - sum(x) * sum(x)) END) AS forecast_kb
+FROM x GROUP BY tbl_id
+"""
+
+
+def compaction_plan(spark: SparkSession, data_dir: str, target: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Which small files of each folder to rewrite together as one file of at most ``target`` bytes."""
+    return compaction.compaction_plan(_t(spark, data_dir, "fs_files").select("path", "length"), target)

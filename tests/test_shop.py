@@ -14,7 +14,7 @@ ORACLES = [
     "location_product_grid", "user_id_union", "common_user_ids", "distinct_user_homes", "similar_buyers",
     "top_lines_by_amount", "top_distinct_product_totals", "top_product_totals", "monthly_amounts_sorted",
     "ranked_lines", "product_totals", "line_counts_by_user", "amounts_by_day", "user_distinct_products",
-    "product_daily_peak_sum", "product_return_percent", "priced_lines", "itemset_counts",
+    "product_daily_peak_sum", "product_return_percent", "priced_lines", "itemset_counts", "buyer_retention",
 ]
 
 
