@@ -26,9 +26,13 @@ def left_join_default(left: DataFrame, right: DataFrame, on: str | Sequence[str]
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Rows of ``left`` whose key is null or absent from ``right``."""
-    keys = right.select(on).filter(F.col(on).isNotNull()).distinct()
-    return left.join(keys, on=on, how="left_anti")
+    """Rows of ``left`` whose key is null or absent from ``right``.
+
+    The right keys are joined as they are. Made distinct first, they would tie both
+    sides to one partitioning, and adaptive execution could no longer split the
+    partition that holds all null keys or a busy one.
+    """
+    return left.join(right.select(on).filter(F.col(on).isNotNull()), on=on, how="left_anti")
 
 
 def cogroup(frames: Mapping[str, DataFrame], key: str, value: str) -> DataFrame:

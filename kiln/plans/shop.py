@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.text import percent_text
-from kiln.operators.joins import cogroup, cross_product, distinct_set, left_join_default
+from kiln.operators.joins import anti_join, cogroup, cross_product, distinct_set, left_join_default
 from kiln.operators.mining import association_rules as mining_rules
 from kiln.operators.mining import baskets_from_lines, default_min_count
 from kiln.operators.mining import itemset_counts as mining_itemsets
@@ -85,8 +85,7 @@ JOIN (SELECT DISTINCT user_id, location_id FROM user_homes) h ON p.user_id = h.u
 def purchases_without_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lines whose buyer is null or has no home row: a left anti join."""
     lines = purchase_lines(spark, data_dir)
-    known = read_table(spark, data_dir, "user_homes").select("user_id").distinct()
-    return lines.join(known, "user_id", "left_anti").select(
+    return anti_join(lines, read_table(spark, data_dir, "user_homes"), "user_id").select(
         "transaction_id", "line_no", "product_id", "user_id", "quantity", "amount", "purchase_ts")
 
 
