@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import BLANKS, labelled_sample, let, words
+from kiln.llm.common import BLANKS, let, words
 from kiln.tables import read_table
 
 # The most frequent function words of English, French, German and Spanish.
@@ -34,14 +34,12 @@ class QualityLimits:
     ``min_words``: shorter documents fail; no histogram is compared below it.
     ``max_repeat_percent``: allowed share of words inside repeated 3-word windows.
     ``max_class_distance``, ``max_word_distance``: allowed Jensen-Shannon distances.
-    ``reference_rows``: documents per language that a reference is fitted on.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.187
     max_word_distance: float = 0.42
-    reference_rows: int = 4_000
 
 
 def class_histogram(text: Column) -> Column:
@@ -116,16 +114,18 @@ def repeated_lines(text: Column) -> Column:
 def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> list[tuple]:
     """One ``(language, class histogram, word histogram)`` per language of the ``lang`` column.
 
-    Histograms hold the median share of each bin, which junk documents don't move, over up to ``reference_rows`` documents of the
-    language with at least ``min_words`` words. Without labelled rows the list is empty.
+    Histograms hold the median share of each bin, which junk documents don't move, over all documents of the
+    language with at least ``min_words`` words. Without labelled rows the list is empty. Medians come from a
+    sketch whose rank is off by at most a thousandth.
     """
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", limits.reference_rows)
-    rows = sample.select("lang", F.coalesce("text", F.lit("")).alias("text"), words(F.col("text")).alias("w")) \
-        .filter(F.size("w") >= limits.min_words) \
-        .select("lang", F.posexplode(F.concat(class_histogram(F.col("text")), word_histogram(F.col("w")))))
-    middle = rows.groupBy("lang", "pos").agg(F.median("col").alias("share")) \
-        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "share")))["share"].alias("h"))
     n = len(CHARACTER_CLASSES) + 1
+    size = n + len(COMMON_WORDS) + 1
+    shares = docs.filter(F.col("lang").isNotNull()) \
+        .select("lang", F.coalesce("text", F.lit("")).alias("text"), words(F.col("text")).alias("w")) \
+        .filter(F.size("w") >= limits.min_words) \
+        .select("lang", F.concat(class_histogram(F.col("text")), word_histogram(F.col("w"))).alias("h"))
+    middle = shares.groupBy("lang").agg(F.array(*[
+        F.percentile_approx(F.get("h", F.lit(i)), 0.5, 1000) for i in range(size)]).alias("h"))
     return [(r["lang"], *[[x / (sum(h) or 1.0) for x in h] for h in (r["h"][:n], r["h"][n:])])
             for r in middle.orderBy("lang").collect()]
 
