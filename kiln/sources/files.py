@@ -1,17 +1,24 @@
 """File readers and writers: delimited text, filtered and tagged text, whole files.
 
-Every reader is a Spark file scan, so files are listed once, packed into
+Readers of text tables are Spark file scans, so files are listed once, packed into
 splits by size (``spark.sql.files.maxPartitionBytes``) and read in parallel;
 the file path and size come from the scan's ``_metadata`` column, and filters
 on it prune files before they are opened.
+
+A file scan keeps the whole listing in the driver, which millions of small files
+would fill. The jobs for those (``lines_with_offsets``, ``compact_files`` and
+``pack_files``) therefore list folders and open files in tasks.
 """
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,42 +71,108 @@ def read_tagged(spark: SparkSession, paths: Sequence[str], tags: Mapping[str, st
             .filter(F.col("tag").isNotNull()))
 
 
+LISTING_SCHEMA = "path string, length bigint, is_folder boolean"
+LISTED_TOGETHER = 10_000
+# Rows read from files leave a task in groups of about this many bytes.
+GROUP_BYTES = 8 * 1024 * 1024
+
+
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+
+
+def _list_folders(folders: DataFrame, store: fs.FileSystem, recursive: bool) -> DataFrame:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = store.get_file_info(fs.FileSelector(folder, recursive=recursive))
+                for i in range(0, len(found), LISTED_TOGETHER):
+                    part = found[i:i + LISTED_TOGETHER]
+                    yield pa.record_batch({"path": pa.array([x.path for x in part], pa.string()),
+                                           "length": pa.array([x.size or 0 for x in part], pa.int64()),
+                                           "is_folder": pa.array([x.type == fs.FileType.Directory for x in part])})
+
+    return folders.select("path").mapInArrow(entries, LISTING_SCHEMA)
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def list_files(spark: SparkSession, path: str, hidden: bool = False) -> DataFrame:
+    """Path and length of every file under ``path``, at any depth; each folder in it is listed by a task.
+
+    Files and folders whose names start with '_' or '.' are left out unless ``hidden``.
+    """
+    store, root = _store(path)
+    top = _list_folders(spark.createDataFrame([(root,)], "path string"), store, recursive=False)
+    folders = top.filter("is_folder").repartition(_tasks(spark), "path")
+    found = top.unionByName(_list_folders(folders, store, recursive=True)).filter("NOT is_folder")
+    if not hidden:
+        found = found.filter(~F.substring("path", len(root) + 1, 1 << 30).rlike("(^|/)[_.]"))
+    return found.select("path", "length")
+
+
+def _read_files(spark: SparkSession, path: str, read: Callable[[fs.FileSystem, str], Iterator[tuple]],
+                schema: pa.Schema, ddl: str, hidden: bool = False) -> DataFrame:
+    """The rows that ``read`` finds in each file under ``path``; the last field of a row is its bytes."""
+    store = _store(path)[0]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def group():
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+        held, size = [], 0
+        for batch in batches:
+            for file in batch.column("path").to_pylist():
+                for row in read(store, file):
+                    held.append(row)
+                    size += len(row[-1]) + 100
+                    if size > GROUP_BYTES:
+                        yield group()
+                        held, size = [], 0
+        if held:
+            yield group()
+
+    return list_files(spark, path, hidden).repartition(_tasks(spark)).mapInArrow(rows, ddl)
+
+
+def _lines_of(store: fs.FileSystem, path: str) -> Iterator[tuple[str, int, bytes]]:
+    name, offset = path.rsplit("/", 1)[-1], 0
+    with store.open_input_stream(path) as stream:
+        for line in io.BufferedReader(stream):
+            yield name, offset, line.removesuffix(b"\n")
+            offset += len(line)
+
+
 def lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file with the byte offset of its start in its own file.
 
     Lines are the pieces between line feeds; the empty piece after a final
-    line feed is not a line, so an empty file has none. Each file is read
-    whole (many small files), split into lines, and offsets are running sums
-    of line lengths in bytes plus one for each line feed.
+    line feed is not a line, so an empty file has none. Files are read line by
+    line, so neither their number nor their size has to fit in memory.
     """
-    from pyspark.sql import Window
-
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file"), "value")
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select("file_path", "file", F.posexplode(lines).alias("pos", "line"))
-    before = Window.partitionBy("file_path").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("line") + 1).over(before), F.lit(0))
-    return exploded.select("file", offset.cast("bigint").alias("offset"), "line")
+    schema = pa.schema({"file": pa.string(), "offset": pa.int64(), "line": pa.binary()})
+    found = _read_files(spark, path, _lines_of, schema, "file string, offset bigint, line binary")
+    return found.withColumn("line", F.col("line").cast("string"))
 
 
 def input_size(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` as the file scan sees them."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    total = sizes.agg(F.sum("length")).first()[0]
-    return int(total or 0)
+    """Total bytes of the files under ``path``."""
+    return int(list_files(spark, path).agg(F.sum("length")).first()[0] or 0)
 
 
 def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite the lines of many small files as about size/target files of at most ~target bytes.
+    """Rewrite the lines of many small files as about size/target files of about ``target_bytes`` each.
 
     Lines are read at line feeds and written back with one line feed each, so
-    every record survives once; ``coalesce`` merges scan splits without a
-    shuffle. Returns the number of output files requested.
+    every record survives once. All tasks read, however few files are written.
+    Returns the number of output files requested.
     """
     n = max(1, math.ceil(input_size(spark, src) / target_bytes))
-    _lines(spark, src).coalesce(n).write.mode("errorifexists").option("lineSep", "\n").text(dst)
+    (lines_with_offsets(spark, src).select("line").repartition(n)
+     .write.mode("errorifexists").option("lineSep", "\n").text(dst))
     return n
 
 
@@ -107,68 +180,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _lines(spark, path).select(F.col("value").alias("line"))
 
 
-def _listing(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
-    """(path, name, length) of every file under ``path``, hidden and empty ones included.
+def _content_of(store: fs.FileSystem, path: str) -> Iterator[tuple[str, bytes]]:
+    with store.open_input_stream(path, compression=None) as stream:
+        yield path.rsplit("/", 1)[-1], stream.read()
 
-    Listing is metadata only. ``pyarrow.fs`` lists local, S3, GCS and HDFS
-    folders in bulk; where it cannot open the path, the Hadoop file system of
-    the session is walked instead.
-    """
-    try:
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
-        infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-        return [(i.path, i.base_name, int(i.size)) for i in infos if i.type == pafs.FileType.File]
-    except (ImportError, OSError, ValueError):
-        pass
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    it = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        out.append((st.getPath().toString(), st.getPath().getName(), int(st.getLen())))
-    return out
-
-
-def _skipped_by_scans(name: str, length: int) -> bool:
-    return length == 0 or name.startswith("_") or name.startswith(".")
-
-
-def pack_files(spark: SparkSession, src: str, dst: str, max_skipped_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Pack every file under ``src`` into one Parquet container of (name, content) at ``dst``.
-
-    File contents are read by a distributed ``binaryFile`` scan. File scans
-    skip empty files and names starting with '_' or '.', so those are taken
-    from a listing of the folder: empty ones need no read, and the few
-    hidden marker files are read through the file system API, refusing
-    (never truncating) more than ``max_skipped_bytes`` of them.
-    """
-    listing = _listing(spark, src)
-    skipped = [(uri, name, n) for uri, name, n in listing if _skipped_by_scans(name, n)]
-    hidden_bytes = sum(n for _, _, n in skipped)
-    if hidden_bytes > max_skipped_bytes:
-        raise ValueError(f"{hidden_bytes} bytes of hidden files exceed the limit of {max_skipped_bytes}")
-    scanned = (spark.read.format("binaryFile").load(src)
-               .select(F.element_at(F.split("path", "/"), -1).alias("name"), "content"))
-    extra = []
-    if skipped:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for uri, name, n in skipped:
-            data = b""
-            if n:
-                p = jvm.org.apache.hadoop.fs.Path(uri if "://" in uri else "file://" + uri)
-                stream = p.getFileSystem(conf).open(p)
-                try:
-                    data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-                finally:
-                    stream.close()
-            extra.append((name, bytearray(data)))
-    packed = scanned
-    if extra:
-        packed = scanned.unionByName(spark.createDataFrame(extra, "name string, content binary"))
+
+def pack_files(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Pack every file under ``src``, empty and hidden ones too, into one Parquet container of (name, content)."""
+    schema = pa.schema({"name": pa.string(), "content": pa.binary()})
+    packed = _read_files(spark, src, _content_of, schema, "name string, content binary", hidden=True)
     packed.write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
