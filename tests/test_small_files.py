@@ -23,3 +23,10 @@ def test_compaction_takes_files_of_all_folders(spark, folder, tmp_path):
     assert files.compact_files(spark, folder, out, target_bytes=10) == 3
     assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 3
     assert sorted(r.line for r in files.read_lines(spark, out).collect()) == ["", "deep", "last", "one", "two", "é"]
+
+
+def test_container_holds_files_of_all_folders(spark, folder, tmp_path):
+    packed = files.pack_files(spark, folder, str(tmp_path / "out"))
+    assert {r.name: bytes(r.content) for r in packed.collect()} == {
+        "a.txt": b"one\ntwo", "b.txt": b"\xc3\xa9\n\nlast\n", "c.txt": b"deep\n", "empty.txt": b"",
+        "_marker": b"hidden\n"}
