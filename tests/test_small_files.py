@@ -30,3 +30,9 @@ def test_container_holds_files_of_all_folders(spark, folder, tmp_path):
     assert {r.name: bytes(r.content) for r in packed.collect()} == {
         "a.txt": b"one\ntwo", "b.txt": b"\xc3\xa9\n\nlast\n", "c.txt": b"deep\n", "empty.txt": b"",
         "_marker": b"hidden\n"}
+
+
+def test_offsets_in_files_of_all_folders(spark, folder):
+    assert sorted(map(tuple, files.lines_with_offsets(spark, folder).collect())) == [
+        ("a.txt", 0, "one"), ("a.txt", 4, "two"), ("b.txt", 0, "é"), ("b.txt", 3, ""), ("b.txt", 4, "last"),
+        ("c.txt", 0, "deep")]
