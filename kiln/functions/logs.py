@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.values import computed_once
+
 # Markers of metastore audit lines.
 AUDIT_MARKER = "HiveMetaStore.audit:"
 LIST_DATABASES = "get_all_databases"
@@ -65,22 +67,29 @@ def _followed_by(text: Column, first: str, later: str) -> Column:
 
 def metastore_event(text: Column, excluded_db_prefix: str = EXCLUDED_DB_PREFIX) -> Column:
     """Struct (cmd_type, ugi, db_name, tbl_name, event_time) or null for other lines."""
-    norm = F.regexp_replace(text, "\t", " ")
-    parts = fields(norm)
-    event_time = strict_time(F.concat_ws(" ", field(parts, 1), field(parts, 2)), METASTORE_TIME_FORMAT)
-    is_list = norm.contains(AUDIT_MARKER) & norm.contains(LIST_DATABASES)
-    is_read = _followed_by(norm, AUDIT_MARKER, GET_TABLE) & ~_followed_by(norm, AUDIT_MARKER, excluded_db_prefix)
-    is_part = _followed_by(norm, SERVICE_MARKER, NOT_ADDING_PARTITION)
-    cmd_type = F.when(is_list, 0).when(is_read, 1).when(is_part, 2)
     null = F.lit(None).cast("string")
-    ugi = F.when(cmd_type == 1, last_field_after(parts, "ugi=")).otherwise(null)
-    db = (F.when(cmd_type == 1, last_field_after(parts, "db="))
-          .when(cmd_type == 2, F.regexp_replace(last_field_after(parts, "dbName:"), ",", "")).otherwise(null))
-    tbl = (F.when(cmd_type == 1, last_field_after(parts, "tbl="))
-           .when(cmd_type == 2, F.regexp_replace(last_field_after(parts, "tableName:"), ",", "")).otherwise(null))
-    return F.when(cmd_type.isNotNull() & event_time.isNotNull(),
-                  F.struct(cmd_type.alias("cmd_type"), ugi.alias("ugi"), db.alias("db_name"),
-                           tbl.alias("tbl_name"), event_time.alias("event_time")))
+
+    def event(line: Column) -> Column:
+        cmd_type, parts = line["cmd_type"], line["parts"]
+        event_time = strict_time(F.concat_ws(" ", field(parts, 1), field(parts, 2)), METASTORE_TIME_FORMAT)
+        ugi = F.when(cmd_type == 1, last_field_after(parts, "ugi=")).otherwise(null)
+        db = (F.when(cmd_type == 1, last_field_after(parts, "db="))
+              .when(cmd_type == 2, F.regexp_replace(last_field_after(parts, "dbName:"), ",", "")).otherwise(null))
+        tbl = (F.when(cmd_type == 1, last_field_after(parts, "tbl="))
+               .when(cmd_type == 2, F.regexp_replace(last_field_after(parts, "tableName:"), ",", "")).otherwise(null))
+        return F.struct(cmd_type.alias("cmd_type"), ugi.alias("ugi"), db.alias("db_name"), tbl.alias("tbl_name"),
+                        event_time.alias("event_time"))
+
+    def audited(norm: Column) -> Column:
+        is_list = norm.contains(AUDIT_MARKER) & norm.contains(LIST_DATABASES)
+        is_read = _followed_by(norm, AUDIT_MARKER, GET_TABLE) & ~_followed_by(norm, AUDIT_MARKER, excluded_db_prefix)
+        is_part = _followed_by(norm, SERVICE_MARKER, NOT_ADDING_PARTITION)
+        line = F.struct(F.when(is_list, 0).when(is_read, 1).when(is_part, 2).alias("cmd_type"),
+                        fields(norm).alias("parts"))
+        return computed_once(line, event)
+
+    found = computed_once(F.regexp_replace(text, "\t", " "), audited)
+    return computed_once(found, lambda e: F.when(e["cmd_type"].isNotNull() & e["event_time"].isNotNull(), e))
 
 
 def catalog_event(text: Column, as_of: dt.date) -> Column:
@@ -89,23 +98,36 @@ def catalog_event(text: Column, as_of: dt.date) -> Column:
     Catalog lines carry no year: it is that of ``as_of``, or the year before
     when the month and day would fall after ``as_of``.
     """
-    parts = fields(text)
-    kind = None
-    cmd = None
-    for phrase, k, c in CATALOG_PHRASES:
-        hit = text.contains(phrase)
-        kind = F.when(hit, F.lit(k)) if kind is None else kind.when(hit, F.lit(k))
-        cmd = F.when(hit, F.lit(c)) if cmd is None else cmd.when(hit, F.lit(c))
-    mmdd = F.substring(field(parts, 1), -4, 4)
-    this_year = F.try_to_date(F.concat(F.lit(str(as_of.year)), mmdd), "yyyyMMdd")
-    year = F.when(this_year > F.lit(as_of), F.lit(as_of.year - 1)).otherwise(F.lit(as_of.year))
-    stamp = F.concat(year.cast("string"), mmdd, F.lit(" "), field(parts, 2))
-    event_time = strict_time(stamp, CATALOG_TIME_FORMAT)
-    last = F.try_element_at(parts, F.lit(-1))
     null = F.lit(None).cast("string")
-    db = F.when(cmd == 1, F.substring_index(last, ".", 1)).otherwise(null)
-    tbl = F.when((cmd == 1) & last.contains("."),
-                 F.regexp_extract(last, r"(?s)^[^.]*\.(.*)$", 1)).otherwise(null)
-    return F.when(kind.isNotNull() & event_time.isNotNull(),
-                  F.struct(field(parts, 3).alias("thread_id"), cmd.alias("cmd_type"), kind.alias("kind"),
-                           db.alias("db_name"), tbl.alias("tbl_name"), event_time.alias("event_time")))
+
+    def event(line: Column) -> Column:
+        parts, cmd, mmdd = line["parts"], line["phrase"]["cmd_type"], F.substring(field(line["parts"], 1), -4, 4)
+        this_year = F.try_to_date(F.concat(F.lit(str(as_of.year)), mmdd), "yyyyMMdd")
+        year = F.when(this_year > F.lit(as_of), F.lit(as_of.year - 1)).otherwise(F.lit(as_of.year))
+        stamp = F.concat(year.cast("string"), mmdd, F.lit(" "), field(parts, 2))
+        last = F.try_element_at(parts, F.lit(-1))
+        db = F.when(cmd == 1, F.substring_index(last, ".", 1)).otherwise(null)
+        tbl = F.when((cmd == 1) & last.contains("."),
+                     F.regexp_extract(last, r"(?s)^[^.]*\.(.*)$", 1)).otherwise(null)
+        return F.struct(field(parts, 3).alias("thread_id"), cmd.alias("cmd_type"), line["phrase"]["kind"].alias("kind"),
+                        db.alias("db_name"), tbl.alias("tbl_name"),
+                        computed_once(stamp, lambda s: strict_time(s, CATALOG_TIME_FORMAT)).alias("event_time"))
+
+    def phrase(line: Column) -> Column:
+        found = None
+        for words, kind, cmd in CATALOG_PHRASES:
+            named = F.struct(F.lit(kind).alias("kind"), F.lit(cmd).alias("cmd_type"))
+            found = F.when(line.contains(words), named) if found is None else found.when(line.contains(words), named)
+        return F.struct(found.alias("phrase"), fields(line).alias("parts"))
+
+    found = computed_once(computed_once(text, phrase), event)
+    return computed_once(found, lambda e: F.when(e["kind"].isNotNull() & e["event_time"].isNotNull(), e))
+
+
+def parsed(records: DataFrame, event: Column, *columns: str) -> DataFrame:
+    """``columns`` and the fields of ``event`` for each record that has one.
+
+    As rows of a generator the events are computed once, whatever is filtered or selected later.
+    """
+    found = F.filter(F.array(event), lambda e: e.isNotNull())
+    return records.select(*columns, F.explode(found).alias("_event")).select(*columns, "_event.*")

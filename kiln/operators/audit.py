@@ -36,6 +36,8 @@ from kiln.operators.scans import Running, running
 
 READ_GAP_US = 1_000_000
 IDLE_GAP_US = 600_000_000
+# numpy's number for a missing time.
+NO_TIME = -(1 << 63)
 
 ACCESS_COLUMNS = ["cmd_type", "ugi", "db_name", "tbl_name", "load_time", "day"]
 ACCESS_SCHEMA = ("cmd_type int, ugi string, db_name string, tbl_name string, load_time timestamp, "
@@ -129,36 +131,39 @@ class CatalogSpans:
         return self.span is not None
 
 
-def _ts(t_us):
-    return pd.NaT if t_us is None else pd.Timestamp(int(t_us), unit="us")
+def _times(values: Sequence[int | None]) -> pd.Series:
+    """Microseconds since the epoch as times; None gives none."""
+    return pd.Series(pd.array(values, dtype="Int64").to_numpy("int64", na_value=NO_TIME).view("datetime64[us]"))
 
 
 def access_rows(emitted: list[dict]) -> pd.DataFrame:
+    at = _times([e["t"] for e in emitted])
     return pd.DataFrame({
         "cmd_type": pd.Series([e["cmd_type"] for e in emitted], dtype="int32"),
         "ugi": pd.Series([e["ugi"] for e in emitted], dtype="object"),
         "db_name": pd.Series([e["db_name"] for e in emitted], dtype="object"),
         "tbl_name": pd.Series([e["tbl_name"] for e in emitted], dtype="object"),
-        "load_time": pd.Series([_ts(e["t"]) for e in emitted], dtype="datetime64[ns]"),
-        "day": pd.Series([_ts(e["t"]).date() for e in emitted], dtype="object"),
+        "load_time": at,
+        "day": at.dt.date.astype("object"),
     })
 
 
 def load_rows(spans: list[dict]) -> pd.DataFrame:
     spans = [s for s in spans if s["start_load"] is not None]
+    start = _times([s["start_load"] for s in spans])
     return pd.DataFrame({
         "thread_id": pd.Series([s["thread_id"] for s in spans], dtype="object"),
         "cmd_type": pd.Series([s["cmd_type"] for s in spans], dtype="int32"),
         "db_name": pd.Series([s["db_name"] for s in spans], dtype="object"),
         "tbl_name": pd.Series([s["tbl_name"] for s in spans], dtype="object"),
-        "start_load": pd.Series([_ts(s["start_load"]) for s in spans], dtype="datetime64[ns]"),
-        "end_load": pd.Series([_ts(s["end_load"]) for s in spans], dtype="datetime64[ns]"),
+        "start_load": start,
+        "end_load": _times([s["end_load"] for s in spans]),
         "load_dura": pd.Series([_ms(s["end_load"]) - _ms(s["start_load"]) if s["end_load"] is not None else 0
                                 for s in spans], dtype="int64"),
-        "start_fetch": pd.Series([_ts(s["start_fetch"]) for s in spans], dtype="datetime64[ns]"),
-        "end_fetch": pd.Series([_ts(s["end_fetch"]) for s in spans], dtype="datetime64[ns]"),
+        "start_fetch": _times([s["start_fetch"] for s in spans]),
+        "end_fetch": _times([s["end_fetch"] for s in spans]),
         "fetch_dura": pd.Series([s["fetch_dura"] for s in spans], dtype="int64"),
-        "day": pd.Series([_ts(s["start_load"]).date() for s in spans], dtype="object"),
+        "day": start.dt.date.astype("object"),
     })
 
 
@@ -182,10 +187,11 @@ CHUNK_US = 3_600_000_000
 
 
 def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], time_us: Column,
-              gap_us: int, chunk_us: int = CHUNK_US) -> DataFrame:
+              gap_us: int, chunk_us: int = CHUNK_US, starts: Column | None = None) -> DataFrame:
     """Add ``t`` and ``run_start``: the time of the first event of the event's run.
 
-    A new run starts at a key's first event and after every gap > ``gap_us``.
+    A new run starts at a key's first event and after every gap > ``gap_us``. Events
+    for which ``starts`` holds start one too if they are later than the event before.
     The window over events is partitioned by (key, time chunk), never by key
     alone, so a key holding a large share of all events still spreads over
     many tasks. Only a one-row-per-chunk summary is ordered per key: it says
@@ -193,17 +199,23 @@ def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], t
     non-empty chunk's last event) and which run is still open when the chunk
     begins.
     """
-    ev = events.withColumn("t", time_us).withColumn("_chunk", F.floor(F.col("t") / chunk_us))
+    ev = events.withColumn("t", time_us).withColumns({
+        "_chunk": F.floor(F.col("t") / chunk_us), "_starts": F.lit(False) if starts is None else starts})
+
+    def opens(t: Column, before: Column, starting: Column) -> Column:
+        return (t - before > gap_us) | (starting & (t > before))
+
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     prev = F.lag("t").over(in_chunk)
-    ev = ev.withColumn("_inner", F.when(prev.isNotNull() & (F.col("t") - prev > gap_us), F.col("t")))
+    ev = ev.withColumn("_inner", F.when(prev.isNotNull() & opens(F.col("t"), prev, F.col("_starts")), F.col("t")))
     ev = ev.withColumn("_run_in", F.max("_inner").over(in_chunk.rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)))
     chunks = ev.groupBy(*keys, "_chunk").agg(F.min("t").alias("_first"), F.max("t").alias("_last"),
-                                             F.max("_inner").alias("_inner_max"))
+                                             F.max("_inner").alias("_inner_max"),
+                                             F.min(F.struct(*order, "_starts"))["_starts"].alias("_begins"))
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
     carry_t = F.lag("_last").over(by_chunk)
-    chunks = chunks.withColumn("_first_opens", carry_t.isNull() | (F.col("_first") - carry_t > gap_us))
+    chunks = chunks.withColumn("_first_opens", carry_t.isNull() | opens(F.col("_first"), carry_t, F.col("_begins")))
     chunks = chunks.withColumn("_best", F.greatest(F.col("_inner_max"),
                                                    F.when(F.col("_first_opens"), F.col("_first"))))
     chunks = chunks.withColumn("_carry_run", F.max("_best").over(by_chunk.rowsBetween(Window.unboundedPreceding,
@@ -212,7 +224,7 @@ def with_runs(events: DataFrame, keys: Sequence[str], order: Sequence[Column], t
     summary = chunks.select(*keys, "_chunk", lead_run.alias("_lead_run"))
     ev = join_null_safe(ev, summary, [*keys, "_chunk"])
     return (ev.withColumn("run_start", F.coalesce(F.col("_run_in"), F.col("_lead_run")))
-            .drop("_chunk", "_inner", "_run_in", "_lead_run"))
+            .drop("_chunk", "_starts", "_inner", "_run_in", "_lead_run"))
 
 
 def _fold_sorted(batches, keys: Sequence[str], make_machine, to_rows):
@@ -247,33 +259,73 @@ def _sorted_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
             .sortWithinPartitions(*keys, "run_start", "t", "kafka_partition", "kafka_offset"))
 
 
+READ_KEYS = ["db_name", "tbl_name"]
+SPAN_KEYS = ["thread_id"]
+ORDER = ["event_time", "kafka_partition", "kafka_offset"]
+
+
+def read_runs(events: DataFrame) -> DataFrame:
+    """The reads and partition events of each table in runs that can be folded on their own."""
+    return with_runs(events.filter(F.col("cmd_type").isin(1, 2)), READ_KEYS, [F.col(c) for c in ORDER],
+                     F.unix_micros("event_time"), READ_GAP_US)
+
+
+def span_runs(events: DataFrame) -> DataFrame:
+    """The catalog events of each thread in runs that can be folded on their own.
+
+    A load start ends whatever was open before it, so a thread that never rests has many runs.
+    """
+    return with_runs(events, SPAN_KEYS, [F.col(c) for c in ORDER], F.unix_micros("event_time"), IDLE_GAP_US,
+                     starts=F.col("kind") == "start_load")
+
+
+def folded_reads(runs: DataFrame) -> DataFrame:
+    """Audited reads of whole runs."""
+    runs = runs.select(*READ_KEYS, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "ugi")
+    return _sorted_runs(runs, READ_KEYS).mapInPandas(
+        lambda it: _fold_sorted(it, READ_KEYS, MetastoreReads, access_rows), ACCESS_SCHEMA)
+
+
+def folded_spans(runs: DataFrame) -> DataFrame:
+    """Load spans of whole runs."""
+    runs = runs.select(*SPAN_KEYS, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "kind",
+                       "db_name", "tbl_name")
+    return _sorted_runs(runs, SPAN_KEYS).mapInPandas(
+        lambda it: _fold_sorted(it, SPAN_KEYS, CatalogSpans, load_rows), LOAD_SCHEMA)
+
+
+def listings(events: DataFrame) -> DataFrame:
+    """List-database events as they are."""
+    return events.filter(F.col("cmd_type") == 0).select(
+        "cmd_type", "ugi", "db_name", "tbl_name", F.col("event_time").alias("load_time"), "day")
+
+
 def metastore_access_audit(events: DataFrame) -> DataFrame:
     """Audited metastore accesses from parsed metastore events.
 
     List-database events pass through; reads and partition events are folded
     per (db_name, tbl_name).
     """
-    listing = events.filter(F.col("cmd_type") == 0).select(
-        "cmd_type", "ugi", "db_name", "tbl_name", F.col("event_time").alias("load_time"), "day")
-    table_events = events.filter(F.col("cmd_type").isin(1, 2))
-    order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    keys = ["db_name", "tbl_name"]
-    runs = with_runs(table_events, keys, order, F.unix_micros("event_time"), READ_GAP_US)
-    runs = runs.select(*keys, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "ugi")
-    folded = _sorted_runs(runs, keys).mapInPandas(
-        lambda it: _fold_sorted(it, keys, MetastoreReads, access_rows), ACCESS_SCHEMA)
-    return listing.unionByName(folded)
+    return listings(events).unionByName(folded_reads(read_runs(events)))
 
 
 def catalog_load_audit(events: DataFrame) -> DataFrame:
     """Catalog load spans per thread from parsed catalog events."""
-    order = [F.col("event_time"), F.col("kafka_partition"), F.col("kafka_offset")]
-    keys = ["thread_id"]
-    runs = with_runs(events, keys, order, F.unix_micros("event_time"), IDLE_GAP_US)
-    runs = runs.select(*keys, "run_start", "t", "kafka_partition", "kafka_offset", "cmd_type", "kind",
-                       "db_name", "tbl_name")
-    return _sorted_runs(runs, keys).mapInPandas(
-        lambda it: _fold_sorted(it, keys, CatalogSpans, load_rows), LOAD_SCHEMA)
+    return folded_spans(span_runs(events))
+
+
+def settled(runs: DataFrame, keys: Sequence[str], gap_us: int, until_us: int) -> DataFrame:
+    """``runs`` with ``is_settled``: no event later than ``until_us`` can still change the event's run.
+
+    That holds for all runs of a key but the last that started by then, and for
+    that one too when it has been silent for ``gap_us``.
+    """
+    latest = runs.filter(F.col("run_start") <= until_us).groupBy(*keys).agg(
+        F.max(F.struct("run_start", "t")).alias("_latest"))
+    begun, silent = F.col("_latest.run_start"), F.col("_latest.t") + gap_us <= until_us
+    is_settled = (F.col("run_start") < begun) | ((F.col("run_start") == begun) & silent)
+    return (join_null_safe(runs, latest, list(keys), "left").withColumn("is_settled", F.coalesce(is_settled, F.lit(False)))
+            .drop("_latest"))
 
 
 def metadata_age(reads: DataFrame, loads: DataFrame) -> DataFrame:

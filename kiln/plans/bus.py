@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from kiln.functions import dates as D
 from kiln.functions.hashing import key_partition
-from kiln.functions.logs import METASTORE_TIME_FORMAT, catalog_event, metastore_event, strict_time
+from kiln.functions.logs import METASTORE_TIME_FORMAT, catalog_event, metastore_event, parsed, strict_time
 from kiln.functions.text import is_clean_text, substring_count, text_lines, word_count, words
 from kiln.operators import audit
 from kiln.operators.relational import java_split
 from kiln.session import new_work_dir
-from kiln.tables import bus_records, decoded
+from kiln.tables import RECORD_KEY, bus_records, decoded
 
 CATALOG_AS_OF = dt.date(2024, 4, 1)
 # Epoch milliseconds of the years 1 to 9999.
@@ -23,20 +23,14 @@ CLICK_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 def metastore_events(records: DataFrame) -> DataFrame:
     """Typed metastore events from de-duplicated bus records."""
-    ev = records.select("topic", "kafka_partition", "kafka_offset",
-                        metastore_event(decoded("value")).alias("e"))
-    return (ev.filter(F.col("e").isNotNull())
-            .select("topic", "kafka_partition", "kafka_offset", "e.cmd_type", "e.ugi", "e.db_name",
-                    "e.tbl_name", "e.event_time", F.to_date("e.event_time").alias("day")))
+    return (parsed(records, metastore_event(decoded("value")), *RECORD_KEY)
+            .select(*RECORD_KEY, "cmd_type", "ugi", "db_name", "tbl_name", "event_time",
+                    F.to_date("event_time").alias("day")))
 
 
 def catalog_events(records: DataFrame, as_of: dt.date = CATALOG_AS_OF) -> DataFrame:
     """Typed catalog events from de-duplicated bus records."""
-    ev = records.select("topic", "kafka_partition", "kafka_offset",
-                        catalog_event(decoded("value"), as_of).alias("e"))
-    return (ev.filter(F.col("e").isNotNull())
-            .select("topic", "kafka_partition", "kafka_offset", "e.thread_id", "e.cmd_type", "e.kind",
-                    "e.db_name", "e.tbl_name", "e.event_time"))
+    return parsed(records, catalog_event(decoded("value"), as_of), *RECORD_KEY)
 
 
 def parse_metastore_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +54,11 @@ def metastore_access_audit(spark: SparkSession, data_dir: str, table: str | None
 
     It is written to the folder ``table``, by default a new one.
     """
-    rows = audit.metastore_access_audit(parse_metastore_log(spark, data_dir))
-    return written_table(rows, table or new_work_dir(spark, "access-audit"))
+    events = parse_metastore_log(spark, data_dir).persist()
+    try:
+        return written_table(audit.metastore_access_audit(events), table or new_work_dir(spark, "access-audit"))
+    finally:
+        events.unpersist()
 
 
 def catalog_load_audit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -69,8 +66,11 @@ def catalog_load_audit(spark: SparkSession, data_dir: str, table: str | None = N
 
     It is written to the folder ``table``, by default a new one.
     """
-    rows = audit.catalog_load_audit(parse_catalog_log(spark, data_dir))
-    return written_table(rows, table or new_work_dir(spark, "load-audit"))
+    events = parse_catalog_log(spark, data_dir).persist()
+    try:
+        return written_table(audit.catalog_load_audit(events), table or new_work_dir(spark, "load-audit"))
+    finally:
+        events.unpersist()
 
 
 def normalize_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
