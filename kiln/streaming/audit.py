@@ -1,167 +1,86 @@
 """Streaming audit of warehouse service logs from the message bus.
 
 Records of topics starting with 'hive' or 'impala' are parsed into metastore
-and catalog events, de-duplicated per record within the watermark, and fed
-to one stateful operator keyed by (machine, key): metastore reads per table,
-catalog spans per thread, and list-database events, which pass straight
-through. Each key's state holds the machine's state and the events not yet
-applied; events are applied in event-time order once the watermark (24 hours
-behind the greatest event time seen) has passed them, and a key that stays
-silent for 600 s of event time emits what is pending. Each micro-batch writes
-its access and load rows to one folder per batch id, overwritten on replay,
-so a restart from the checkpoint neither loses nor duplicates rows.
+and catalog events, each record once. Events are put into runs that can be
+folded on their own, as in the batch audits. A run is folded once the watermark
+(24 hours behind the greatest event time seen) shows that no event can join it
+any more; until then its events are held in a table, one folder per batch.
+List-database events pass straight through. Each micro-batch writes its access
+and load rows to one folder per batch id, overwritten on replay, so a restart
+from the checkpoint neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kiln.functions.logs import catalog_event, metastore_event
-from kiln.operators.audit import (ACCESS_COLUMNS, ACCESS_SCHEMA, IDLE_GAP_US, LOAD_COLUMNS, LOAD_SCHEMA,
-                                  CatalogSpans, MetastoreReads, access_rows, events_of, load_rows)
-from kiln.tables import decoded
+from kiln.operators import audit
+from kiln.operators.audit import ACCESS_SCHEMA, IDLE_GAP_US, LOAD_SCHEMA, READ_GAP_US, READ_KEYS, SPAN_KEYS
+from kiln.plans.bus import CATALOG_AS_OF, catalog_events, metastore_events
+from kiln.streaming.batches import run_once_each
 
-LATENESS = "24 hours"
+LATENESS_US = 24 * 3_600_000_000
 ACCESS_SCHEMA_TEXT = ACCESS_SCHEMA
 LOAD_SCHEMA_TEXT = LOAD_SCHEMA
-CATALOG_AS_OF = dt.date(2024, 4, 1)
-OUTPUT_SCHEMA = ("machine string, cmd_type int, ugi string, db_name string, tbl_name string, "
-                 "load_time timestamp, thread_id string, start_load timestamp, end_load timestamp, "
-                 "load_dura bigint, start_fetch timestamp, end_fetch timestamp, fetch_dura bigint, day date")
-STATE_SCHEMA = "machine string, buffer string, last_t bigint"
-EVENT_COLUMNS = ["t", "kafka_partition", "kafka_offset", "cmd_type", "ugi", "db_name", "tbl_name", "kind",
-                 "thread_id"]
+EVENT_SCHEMA = ("is_load boolean, kafka_partition int, kafka_offset bigint, cmd_type int, ugi string, db_name string, "
+                "tbl_name string, kind string, thread_id string, event_time timestamp, day date")
+EVENT_COLUMNS = [c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]
+NEWEST_SCHEMA = "newest bigint"
 
 
 def audit_events(records: DataFrame, as_of: dt.date = CATALOG_AS_OF) -> DataFrame:
-    """Parsed, keyed, de-duplicated events of both logs, watermarked on event time."""
-    hive = records.filter(F.col("topic").startswith("hive")).select(
-        "topic", "kafka_partition", "kafka_offset", metastore_event(decoded("value")).alias("m"))
-    hive = hive.filter(F.col("m").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset",
-        F.when(F.col("m.cmd_type") == 0, F.lit("list")).otherwise(F.lit("read")).alias("machine"),
-        F.when(F.col("m.cmd_type") == 0, F.lit("")).otherwise(
-            F.concat_ws(".", F.col("m.db_name"), F.col("m.tbl_name"))).alias("key"),
-        F.col("m.cmd_type").alias("cmd_type"), F.col("m.ugi").alias("ugi"), F.col("m.db_name").alias("db_name"),
-        F.col("m.tbl_name").alias("tbl_name"), F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("string").alias("thread_id"), F.col("m.event_time").alias("event_time"))
-    impala = records.filter(F.col("topic").startswith("impala")).select(
-        "topic", "kafka_partition", "kafka_offset", catalog_event(decoded("value"), as_of).alias("c"))
-    impala = impala.filter(F.col("c").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", F.lit("load").alias("machine"),
-        F.col("c.thread_id").alias("key"), F.col("c.cmd_type").alias("cmd_type"),
-        F.lit(None).cast("string").alias("ugi"), F.col("c.db_name").alias("db_name"),
-        F.col("c.tbl_name").alias("tbl_name"), F.col("c.kind").alias("kind"),
-        F.col("c.thread_id").alias("thread_id"), F.col("c.event_time").alias("event_time"))
-    events = hive.unionByName(impala).withWatermark("event_time", LATENESS)
-    events = events.dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"])
-    return events.withColumn("t", F.unix_micros("event_time"))
-
-
-def _restore(machine: str, blob: str | None):
-    data = json.loads(blob) if blob else {}
-    if machine == "read":
-        return MetastoreReads(data.get("pending"))
-    return CatalogSpans(data.get("span"), data.get("last_t"))
-
-
-def _save(m) -> str:
-    if isinstance(m, MetastoreReads):
-        return json.dumps({"pending": m.pending})
-    return json.dumps({"span": m.span, "last_t": m.last_t})
-
-
-def _output(machine: str, emitted: list[dict]) -> pd.DataFrame:
-    cols = OUTPUT_SCHEMA_COLUMNS
-    if machine == "load":
-        rows = load_rows(emitted)
-    else:
-        rows = access_rows(emitted)
-    rows.insert(0, "machine", machine)
-    for c in cols:
-        if c not in rows:
-            rows[c] = pd.Series([None] * len(rows), dtype="object")
-    return rows[cols]
-
-
-OUTPUT_SCHEMA_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-
-
-def advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply a key's buffered events up to the watermark; flush it after an idle gap."""
-    machine_name = key[0]
-    if machine_name == "list":
-        for pdf in batches:
-            yield _output("list", events_of(pdf))
-        return
-    if state.exists:
-        saved_machine, blob, last_t = state.get
-        saved = json.loads(blob)
-        buffer = saved["buffer"]
-        machine = _restore(machine_name, saved_machine)
-    else:
-        buffer, machine, last_t = [], _restore(machine_name, None), None
-    if not state.hasTimedOut:
-        for pdf in batches:
-            buffer += events_of(pdf[EVENT_COLUMNS])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    buffer.sort(key=lambda e: (e["t"], e["kafka_partition"], e["kafka_offset"]))
-    ready = [e for e in buffer if e["t"] <= watermark_us]
-    buffer = [e for e in buffer if e["t"] > watermark_us]
-    emitted = []
-    for e in ready:
-        emitted += machine.step(e)
-        last_t = e["t"]
-    if not buffer and machine.busy() and last_t is not None and last_t + IDLE_GAP_US <= watermark_us:
-        emitted += machine.flush()
-    if buffer or machine.busy():
-        state.update((_save(machine), json.dumps({"buffer": buffer}), last_t))
-        wake_us = buffer[0]["t"] if buffer else last_t + IDLE_GAP_US
-        state.setTimeoutTimestamp(max(wake_us // 1000, state.getCurrentWatermarkMs()))
-    else:
-        state.remove()
-    if emitted:
-        yield _output(machine_name, emitted)
-
-
-def audit_stream(records: DataFrame, as_of: dt.date = CATALOG_AS_OF) -> DataFrame:
-    """Unified stream of emitted access ('list', 'read') and load ('load') rows."""
-    events = audit_events(records, as_of).select("machine", "key", *EVENT_COLUMNS, "event_time")
-    return events.groupBy("machine", "key").applyInPandasWithState(
-        advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def write_batch(access_dir: str, load_dir: str):
-    """foreachBatch sink: one overwritten folder per batch id in each table (idempotent on replay)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    """Parsed events of both logs side by side."""
+    reads = metastore_events(records.filter(F.col("topic").startswith("hive"))).withColumn("is_load", F.lit(False))
+    loads = catalog_events(records.filter(F.col("topic").startswith("impala")), as_of).withColumn(
+        "is_load", F.lit(True))
+    return reads.unionByName(loads, allowMissingColumns=True).select(*EVENT_COLUMNS)
+
+
+def audit_batch(access_dir: str, load_dir: str, held_dir: str, as_of: dt.date = CATALOG_AS_OF):
+    """Handler of a batch: writes the rows of settled runs, and holds the events of the others for the next batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        held = spark.read.schema(EVENT_SCHEMA).parquet(f"{held_dir}/events/batch={batch_id - 1}")
+        newest = spark.read.schema(NEWEST_SCHEMA).parquet(f"{held_dir}/newest/batch={batch_id - 1}").first()[0]
+        events = audit_events(batch, as_of)
+        if newest is not None:
+            events = events.filter(F.unix_micros("event_time") > newest - LATENESS_US)
+        events = events.persist()
+        kept = []
         try:
-            access = batch.filter(F.col("machine").isin("list", "read")).select(*ACCESS_COLUMNS)
-            load = batch.filter(F.col("machine") == "load").select(*LOAD_COLUMNS)
+            seen = events.agg(F.max(F.unix_micros("event_time"))).first()[0]
+            newest = max((t for t in (newest, seen) if t is not None), default=None)
+            until = (newest or 0) - LATENESS_US
+            rows = events.unionByName(held)
+            reads = audit.settled(audit.read_runs(rows.filter("NOT is_load")), READ_KEYS, READ_GAP_US, until).persist()
+            loads = audit.settled(audit.span_runs(rows.filter("is_load")), SPAN_KEYS, IDLE_GAP_US, until).persist()
+            kept = [reads, loads]
+            access = audit.listings(events.filter("NOT is_load")).unionByName(
+                audit.folded_reads(reads.filter("is_settled")))
             access.write.mode("overwrite").parquet(f"{access_dir}/batch={batch_id}")
-            load.write.mode("overwrite").parquet(f"{load_dir}/batch={batch_id}")
+            audit.folded_spans(loads.filter("is_settled")).write.mode("overwrite").parquet(
+                f"{load_dir}/batch={batch_id}")
+            (reads.unionByName(loads).filter("NOT is_settled").select(*EVENT_COLUMNS)
+             .write.mode("overwrite").parquet(f"{held_dir}/events/batch={batch_id}"))
+            spark.createDataFrame([(newest,)], NEWEST_SCHEMA).write.mode("overwrite").parquet(
+                f"{held_dir}/newest/batch={batch_id}")
         finally:
-            batch.unpersist()
-    return sink
+            for rows in (events, *kept):
+                rows.unpersist()
+    return handle
 
 
 def run_log_audit(records: DataFrame, checkpoint: str, access_dir: str, load_dir: str,
                   available_now: bool = True, as_of: dt.date = CATALOG_AS_OF):
     """Start (or resume from ``checkpoint``) the audit stream; with ``available_now`` run to the end."""
-    writer = (audit_stream(records, as_of).writeStream.foreachBatch(write_batch(access_dir, load_dir))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    spark, held = records.sparkSession, f"{checkpoint}/held"
+    spark.createDataFrame([], EVENT_SCHEMA).write.mode("ignore").parquet(f"{held}/events/batch=-1")
+    spark.createDataFrame([(None,)], NEWEST_SCHEMA).write.mode("ignore").parquet(f"{held}/newest/batch=-1")
+    return run_once_each(records, audit_batch(access_dir, load_dir, held, as_of), checkpoint,
+                         available_now=available_now)
 
 
 def read_table_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -50,9 +50,12 @@ def seen_ranges(ordered: DataFrame, reach: int = REACH) -> DataFrame:
             .agg(F.min("kafka_offset").alias("first_offset"), F.max("until").alias("last_offset")).drop("range"))
 
 
-def run_once_each(records: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, reach: int = REACH):
+def run_once_each(records: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, reach: int = REACH,
+                  available_now: bool = True):
     """Read a stream to its end; ``handle(batch, batch_id)`` gets every record once, also after a restart.
 
+    Without ``available_now`` the stream goes on in the background, with a batch each second.
+
     ``handle`` must overwrite what it wrote for the same batch id. The seen ranges lie
     in the checkpoint folder, one small table per batch. Records may come late and in
     any order within ``reach`` offsets; a bus that keeps the order of each partition
@@ -70,9 +73,10 @@ def run_once_each(records: DataFrame, handle: Callable[[DataFrame, int], None],
         finally:
             ordered.unpersist()
 
-    query = (records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+    if available_now:
+        query.awaitTermination()
     return query
 
 
