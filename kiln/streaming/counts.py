@@ -24,21 +24,31 @@ def messages(records: DataFrame) -> DataFrame:
                           decoded("value").alias("text"))
 
 
-def _windowed(msgs: DataFrame, pattern: str, size: str, slide: str | None) -> DataFrame:
-    w = F.window("produced_ts", size, slide) if slide else F.window("produced_ts", size)
-    words = msgs.select("produced_ts", F.explode(java_split(F.col("text"), pattern)).alias("word"))
-    counted = words.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
-
-
 def tumbling_word_count(msgs: DataFrame, size: str = "1 second") -> DataFrame:
     """Words split at single spaces, counted per tumbling event-time window."""
-    return _windowed(msgs, " ", size, None)
+    words = msgs.select("produced_ts", F.explode(java_split(F.col("text"), " ")).alias("word"))
+    counted = words.groupBy(F.window("produced_ts", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
 
 
 def sliding_word_count(msgs: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
-    """Words split at single white-space characters, counted per sliding window."""
-    return _windowed(msgs, WHITESPACE, size, slide)
+    """Words split at single white-space characters, counted per sliding window.
+
+    Each word is sent once to the task of every hour in which a window of it starts,
+    not once for each window, and is counted there.
+    """
+    length, step = F.expr(f"INTERVAL {size}"), F.expr(f"INTERVAL {slide}")
+    slot = F.window("produced_ts", slide)["start"]
+    hours = F.sequence(F.date_trunc("hour", F.col("slot") - length), F.date_trunc("hour", "slot"),
+                       F.expr("INTERVAL 1 hour"))
+    words = (msgs.select("produced_ts", "text", slot.alias("slot"))
+             .select("produced_ts", "text", "slot", F.explode(hours).alias("hour"))
+             .select("produced_ts", "slot", "hour", F.explode(java_split(F.col("text"), WHITESPACE)).alias("word")))
+    starts = F.filter(F.sequence(F.col("slot"), F.col("slot") - length, -step),
+                      lambda start: (start + length > F.col("produced_ts")) & (F.date_trunc("hour", start) == F.col("hour")))
+    counted = (words.repartition("hour", "word").select("hour", "word", F.explode(starts).alias("window_start"))
+               .groupBy("hour", "window_start", "word").agg(F.count(F.lit(1)).alias("n")))
+    return counted.select("window_start", (F.col("window_start") + length).alias("window_end"), "word", "n")
 
 
 def running_match_count(msgs: DataFrame, target: str) -> DataFrame:
