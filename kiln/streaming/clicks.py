@@ -13,6 +13,16 @@ SESSIONS_SCHEMA = "uid string, session_start timestamp, session_end timestamp, n
 SESSION_GAP = "30 minutes"
 
 
+def typed_clicks(records: DataFrame) -> DataFrame:
+    """The clicks among bus records, typed, with the topic, partition and offset that number them.
+
+    Typing comes before the records are put in order: it is the costliest step, and
+    a batch is read by many tasks but put in order by one for each topic partition.
+    """
+    topic = "app_click"
+    return click_columns(records.filter(F.col("topic") == topic)).withColumn("topic", F.lit(topic))
+
+
 def totals_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, TOTALS_SCHEMA, lambda rows: rows.groupBy("uid").agg(
         F.sum("total_clicks").alias("total_clicks"), F.sum("n_events").alias("n_events")))
@@ -21,8 +31,8 @@ def totals_table(spark: SparkSession, path: str) -> MergedTable:
 def run_click_totals(records: DataFrame, totals_dir: str, checkpoint: str):
     """Add each batch's clicks to the stored totals of their users."""
     table = totals_table(records.sparkSession, totals_dir)
-    return run_once_each(records.filter(F.col("topic") == "app_click"),
-                         lambda batch, batch_id: table.add(click_totals(click_columns(batch)), batch_id), checkpoint)
+    return run_once_each(typed_clicks(records),
+                         lambda batch, batch_id: table.add(click_totals(batch), batch_id), checkpoint)
 
 
 def stored_totals(spark: SparkSession, totals_dir: str) -> DataFrame:

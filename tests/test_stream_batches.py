@@ -45,6 +45,13 @@ def test_late_click_joins_two_sessions(spark, tmp_path):
     assert stored(spark, out) == [("u", 0, 60, 3), ("v", 0, 0, 1)]
 
 
+@pytest.mark.parametrize("run", [clicks.run_click_totals])
+def test_clicks_are_typed_before_they_are_put_in_order(spark, tmp_path, monkeypatch, run):
+    monkeypatch.setattr(clicks, "run_once_each", lambda records, handle, checkpoint: records)
+    records = run(spark.createDataFrame([click(0, 0, "u", 0)], bus.BUS_SCHEMA), str(tmp_path / "out"), "")
+    assert {"topic", "uid"} <= set(records.columns) and "value" not in records.columns
+
+
 def test_sessions_split_just_beyond_the_gap(spark):
     t = [NOON, NOON + dt.timedelta(minutes=30), NOON + dt.timedelta(minutes=60, microseconds=1)]
     rows = [(f"u{i}", a, a, 1, 1.0) for i in range(1) for a in t]
