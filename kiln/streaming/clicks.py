@@ -76,8 +76,8 @@ def sessions_table(spark: SparkSession, path: str, gap: str = SESSION_GAP) -> Me
 def run_click_sessions(records: DataFrame, sessions_dir: str, checkpoint: str, gap: str = SESSION_GAP):
     """Add each batch's clicks to the stored sessions, in whatever order the clicks arrive."""
     table = sessions_table(records.sparkSession, sessions_dir, gap)
-    return run_once_each(records.filter(F.col("topic") == "app_click"),
-                         lambda batch, batch_id: table.add(single_clicks(click_columns(batch)), batch_id), checkpoint)
+    return run_once_each(typed_clicks(records),
+                         lambda batch, batch_id: table.add(single_clicks(batch), batch_id), checkpoint)
 
 
 def stored_sessions(spark: SparkSession, sessions_dir: str, gap: str = SESSION_GAP) -> DataFrame:

@@ -45,7 +45,7 @@ def test_late_click_joins_two_sessions(spark, tmp_path):
     assert stored(spark, out) == [("u", 0, 60, 3), ("v", 0, 0, 1)]
 
 
-@pytest.mark.parametrize("run", [clicks.run_click_totals])
+@pytest.mark.parametrize("run", [clicks.run_click_totals, clicks.run_click_sessions])
 def test_clicks_are_typed_before_they_are_put_in_order(spark, tmp_path, monkeypatch, run):
     monkeypatch.setattr(clicks, "run_once_each", lambda records, handle, checkpoint: records)
     records = run(spark.createDataFrame([click(0, 0, "u", 0)], bus.BUS_SCHEMA), str(tmp_path / "out"), "")
