@@ -10,6 +10,7 @@ from kiln.operators.aggregates import (frequency_list, merge_sum_maps, pick_vali
                                        sum_to_map)
 from kiln.operators.audience import hourly_ratings, peak_audience
 from kiln.operators.segments import segments
+from kiln.session import new_work_dir
 from kiln.tables import read_table
 
 # Eleven channels of the monthly viewing vector, in slot order.
@@ -344,6 +345,12 @@ def viewing_shares(vectors: DataFrame) -> DataFrame:
 
 
 def viewer_segments(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Boxes and months in ``k`` segments with similar viewing; null where nothing was watched on the fixed channels."""
-    points = viewing_shares(channel_month_vector(spark, data_dir))
+    """Boxes and months in ``k`` segments with similar viewing; null where nothing was watched on the fixed channels.
+
+    The shares are stored first. Otherwise every filter and join on them would compute
+    the month maps behind them again, once for each channel.
+    """
+    stored = new_work_dir(spark, "viewing-shares")
+    viewing_shares(channel_month_vector(spark, data_dir)).write.parquet(stored)
+    points = spark.read.schema("mac string, month string, shares array<double>").parquet(stored)
     return points.join(segments(points, "shares", k), "shares", "left").select("mac", "month", "segment")

@@ -60,6 +60,11 @@ def test_viewer_segments_are_tight(spark, sf):
     assert mine.sum() <= 1.2 * lowest_cost(points, 8)
 
 
+def test_viewer_segments_use_stored_shares(spark, small, capsys):
+    viewing.viewer_segments(spark, small).explain(True)
+    assert "map_from_arrays" not in capsys.readouterr().out
+
+
 def test_few_points_are_segments_of_their_own(spark):
     points = spark.createDataFrame([([1.0, 0.0],), ([1.0, 0.0],), ([0.0, 1.0],), (None,)], "p array<double>")
     assert sorted(tuple(r) for r in segments(points, "p", 8).collect()) == [([0.0, 1.0], 0), ([1.0, 0.0], 1)]
